@@ -354,7 +354,8 @@ def latest_export_rows(deliveries: DataFrame) -> DataFrame:
         "file_date", file_name_date("source_file"))
     newest = files.orderBy(F.col("file_date").desc_nulls_last(),
                            F.col("source_file").desc()).limit(1).select("source_file")
-    return deliveries.join(F.broadcast(newest), "source_file", "left_semi")
+    return (deliveries.join(F.broadcast(newest), "source_file", "left_semi")
+            .select(*deliveries.columns))
 
 
 def run_latest_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
