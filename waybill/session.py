@@ -41,12 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must write extracts or cut lineage use this folder, never a
-    machine-local temporary folder. It must be set on the session (or the
-    SparkContext checkpoint directory must be set).
+    machine-local temporary folder. On a cluster it must be set on the
+    session; only a local-mode session (a single machine, as in tests) gets a
+    fresh temporary folder when it is unset.
     """
     directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         directory = spark.conf.get("spark.checkpoint.dir", None)
+    if not directory and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        directory = tempfile.mkdtemp(prefix="waybill-")
     if not directory:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
