@@ -138,9 +138,12 @@ def earliest_delivery_per_shipment(deliveries: DataFrame) -> DataFrame:
     An aggregate of an ordered struct, so a repeated shipment is reduced on
     the map side instead of sorted in one window partition."""
     other = [c for c in deliveries.columns if c not in ("shipment_id", "due_date")]
+    # Remaining ties: a fixed order of the other columns, nulls last.
+    rest = [x for c in other for x in (F.col(c).isNull().alias("n_" + c),
+                                       F.col(c).alias("c_" + c))]
     order = F.struct(F.col("delivered_at").isNull().alias("undelivered"),
                      F.col("delivered_at").alias("at"), F.col("source_file").alias("sf"),
-                     F.col("file_row").alias("fr"), *[F.col(c).alias("c_" + c) for c in other])
+                     F.col("file_row").alias("fr"), *rest)
     best = (deliveries.select(F.trim("shipment_id").alias("shipment_id"), "due_date",
                               order.alias("o"))
             .groupBy("shipment_id", "due_date").agg(F.min("o").alias("o")))
@@ -157,7 +160,7 @@ SELECT trim(shipment_id) AS shipment_id, base, regional, driver, city, due_date,
        on_time_flag, shift, product, source_file, file_row FROM (
   SELECT *, row_number() OVER (PARTITION BY trim(shipment_id), due_date
       ORDER BY delivered_at IS NULL, delivered_at, source_file, file_row, base, regional, driver,
-               city, on_time_flag, shift, product, shipment_id) AS r
+               city, delivered_at, on_time_flag, shift, product, source_file, file_row) AS r
   FROM deliveries) WHERE r = 1
 """
 
