@@ -156,13 +156,15 @@ DELIVERY_HEADER_ALIASES = {
 
 
 def resolve_headers(df: DataFrame, aliases: dict[str, list[str]], required: list[str],
-                    substring: bool = False, duplicates: str = "first") -> tuple[DataFrame, DataFrame]:
+                    substring: bool = False, duplicates: str = "first",
+                    passthrough: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Map drifting export headers to contract names.
 
     Each contract column is matched by exact name, then normalised name, then
     normalised alias, then (opt-in) substring. Repeated headers keep the first
     match (``duplicates='first'``) or get ``__2``, ``__3`` suffixes. Missing
-    optional columns become typed nulls. Returns the conformed frame and a
+    optional columns become typed nulls; ``passthrough`` columns are kept as
+    they are. Returns the conformed frame and a
     resolution report (contract column, source header, how it matched). This
     is metadata work on the schema only; rows stay on the executors.
     """
@@ -190,6 +192,7 @@ def resolve_headers(df: DataFrame, aliases: dict[str, list[str]], required: list
     positional = df.toDF(*[f"_c{i}" for i in range(len(cols))])
     out = [F.col(f"_c{chosen[t][0]}").alias(t) if t in chosen
            else F.lit(None).cast("string").alias(t) for t in aliases]
+    out += [F.col(f"_c{cols.index(name)}").alias(name) for name in passthrough]
     if duplicates == "suffix":
         seen: dict[str, int] = {}
         for t, (i, _) in chosen.items():
