@@ -22,34 +22,41 @@ def delivery_daily(deliveries: DataFrame, cutoff_hour: int = 15) -> DataFrame:
     """Daily parcel counts per (day, base_key, product, shift).
 
     Per parcel: attempts are its distinct export files; a first-attempt
-    delivery is delivered with one attempt; on time when any row's flag is
+    delivery is delivered in a single export file; on time when any row's flag is
     ``Y``; late when delivered and not on time; signed by the cut-off when
     its earliest delivery is on the due date before ``cutoff_hour``.
     Undelivered parcels are split by cause: no driver on any row, a failed
-    attempt (more than one attempt), or still open."""
+    attempt (more than one export file), or still open.
+
+    Only "one file" versus "several files" matters, so the attempt count is
+    the comparison of the smallest and largest file name: a plain partial
+    aggregate instead of a distinct count, which would expand every row."""
     d = delivery_facts(deliveries)
     has_driver = F.coalesce(F.trim("driver") != "", F.lit(False))
     first = F.struct(F.col("delivered_at").isNull().alias("u"), F.col("delivered_at").alias("at"),
                      F.col("source_file").alias("sf"), F.col("file_row").alias("fr"),
                      "base_key", "product", "shift")
     parcel = d.groupBy("ship", "due_date").agg(
-        F.min(first).alias("p"), F.count_distinct("source_file").alias("attempts"),
+        F.min(first).alias("p"), F.min("source_file").alias("f_min"),
+        F.max("source_file").alias("f_max"),
         F.max(F.col("is_on_time").cast("int")).alias("ot"),
         F.max(has_driver.cast("int")).alias("drv"),
         F.min("delivered_at").alias("first_delivery"))
     delivered = F.col("first_delivery").isNotNull()
+    single_file = F.coalesce(F.col("f_min") == F.col("f_max"), F.lit(False))
+    many_files = F.coalesce(F.col("f_min") != F.col("f_max"), F.lit(False))
     signed = (delivered & (F.to_date("first_delivery") == F.col("due_date"))
               & (F.hour("first_delivery") < cutoff_hour))
     p = parcel.select(
         F.col("due_date").alias("day"), "p.base_key", "p.product", "p.shift",
         F.lit(1).alias("due"),
-        (delivered & (F.col("attempts") == 1)).cast("int").alias("first_attempt"),
+        (delivered & single_file).cast("int").alias("first_attempt"),
         (F.col("ot") == 1).cast("int").alias("on_time"),
         (delivered & (F.col("ot") == 0)).cast("int").alias("late"),
         (~delivered & (F.col("drv") == 0)).cast("int").alias("undelivered_no_driver"),
-        (~delivered & (F.col("drv") == 1) & (F.col("attempts") > 1)).cast("int")
+        (~delivered & (F.col("drv") == 1) & many_files).cast("int")
         .alias("undelivered_failed_attempt"),
-        (~delivered & (F.col("drv") == 1) & (F.col("attempts") <= 1)).cast("int")
+        (~delivered & (F.col("drv") == 1) & ~many_files).cast("int")
         .alias("undelivered_open"),
         signed.cast("int").alias("signed_by_15h"))
     return p.groupBy("day", "base_key", "product", "shift").agg(
