@@ -19,8 +19,10 @@ def format_int(c) -> Column:
 
 
 def format_brl(c) -> Column:
-    """Money as ``R$ 1.234,56`` (``R$ -5,00`` for negatives)."""
-    return F.concat(F.lit("R$ "), _swap_separators(F.format_number(_col(c).cast("double"), 2)))
+    """Money as ``R$ 1.234,56`` (``R$ -5,00`` for negatives). Formatted from
+    the exact decimal, so large amounts keep their cents."""
+    return F.concat(F.lit("R$ "),
+                    _swap_separators(F.format_number(_col(c).cast("decimal(38,2)"), 2)))
 
 
 def format_pct(ratio, places: int = 2) -> Column:

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from waybill.functions.keys import base_key
 
-# A dimension is broadcast only when it is proven to be at most this many rows;
-# beyond that the join falls back to a shuffle join (and AQE may still convert
-# it at run time from measured sizes).
-BROADCAST_MAX_ROWS = 2_000_000
+# A dimension is broadcast only when it is proven to be at most this many rows
+# (a registry row of a few short strings is well under 100 bytes, so the bound
+# keeps a broadcast near 20 MB per executor); beyond that the join falls back
+# to a shuffle join, and AQE may still convert it at run time from measured
+# sizes.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
