@@ -87,3 +87,32 @@ def test_load_reconciliation(spark):
     assert issues == [("column_mismatch", "col_entregas"), ("empty_table", "col_extra"),
                       ("missing_table", "col_custos"), ("table_without_folder", "col_extra")]
     assert qa.slug("Devolução 2024") == "devolucao_2024"
+
+
+def test_reconcile_loads_lists_every_issue_kind(spark, tmp_path):
+    root = tmp_path / "exports"
+    (root / "Entregas Realizadas").mkdir(parents=True)
+    (root / "Entregas Realizadas" / "a.csv").write_text("Remessa;Base;Observação\n1;X;ok\n",
+                                                         encoding="utf-8")
+    (root / "Entregas Realizadas" / "b.csv").write_text("Remessa;Base\n2;Y\n", encoding="utf-8")
+    (root / "Devolução").mkdir()
+    (root / "Devolução" / "d.csv").write_text("Remessa,Estado\n3,ok\n", encoding="latin-1")
+    (root / "Custos").mkdir()
+    (root / "Custos" / "c.csv").write_text("Remessa;Valor\n4;1,50\n", encoding="utf-8")
+    loaded = {}
+    for name, rows, schema in [("col_entregas_realizadas", [("1", "X")], "remessa string, base string"),
+                               ("col_custos", [], "remessa string, valor string"),
+                               ("col_antigo", [("9",)], "remessa string")]:
+        path = str(tmp_path / f"{name}.parquet")
+        spark.createDataFrame(rows, schema).write.parquet(path)
+        loaded[name] = path
+    out = qa.reconcile_loads(spark, str(root), loaded).collect()
+    issues = sorted((r.issue, r.folder, r.table_name, r.detail) for r in out)
+    assert issues == [
+        ("column_mismatch", "Entregas Realizadas", "col_entregas_realizadas",
+         "missing=observacao;extra="),
+        ("empty_table", "Custos", "col_custos", None),
+        ("missing_table", "Devolução", "col_devolucao", None),
+        ("table_without_folder", None, "col_antigo", None),
+    ]
+    assert {r.issues for r in out} == {4}

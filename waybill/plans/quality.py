@@ -245,3 +245,55 @@ def load_reconciliation(folders: DataFrame, tables: DataFrame,
                      F.array_join("adds", ",")).alias("detail"))
         out = out.unionByName(mism)
     return out
+
+
+def slug_column(c) -> F.Column:
+    """``slug`` as a Spark expression: accents folded, lower case, every run
+    of other characters as ``_``, no ``_`` at the ends."""
+    from waybill.operators.cleaning import strip_accents
+    x = F.regexp_replace(F.lower(strip_accents(c)), "[^a-z0-9]+", "_")
+    return F.regexp_replace(x, "^_+|_+$", "")
+
+
+def export_folders(spark: SparkSession, root: str, table_prefix: str = "col_",
+                   glob: str = "*.csv") -> DataFrame:
+    """One row per sub-folder of an export root: folder name, file count,
+    the expected ``table_name`` (``table_prefix`` + slug of the folder) and
+    the slugged header of its first file.
+
+    Only the listing and the first file of each folder are touched: the
+    header is sniffed on the executors from the first bytes of that file."""
+    from waybill.sources.exports import list_exports, sniff_dialects
+    inner = re.escape(root.rstrip("/").split(":", 1)[-1]) + "/([^/]+)/"
+    files = list_exports(spark, root, glob).withColumn(
+        "folder", F.regexp_extract("path", inner, 1)).where(F.col("folder") != "")
+    per_folder = files.groupBy("folder").agg(F.count(F.lit(1)).alias("files"),
+                                             F.min("path").alias("path"))
+    headers = sniff_dialects(per_folder.select("path")).select(
+        "path", F.transform("header", slug_column).alias("columns"))
+    return per_folder.join(headers, "path").select(
+        "folder", F.concat(F.lit(table_prefix), slug_column("folder")).alias("table_name"),
+        "files", "columns")
+
+
+def loaded_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Name, row count and slugged column names of each loaded table
+    (``{name: parquet path}``). The loop runs over the catalogue, not the
+    data: each count is a Spark job that mostly reads Parquet footers."""
+    rows = []
+    for name, path in sorted(tables.items()):
+        df = spark.read.parquet(path)
+        rows.append((name, df.count(), list(df.columns)))
+    out = spark.createDataFrame(rows, "table_name string, rows long, columns array<string>")
+    return out.withColumn("columns", F.transform("columns", slug_column))
+
+
+def reconcile_loads(spark: SparkSession, export_root: str, tables: dict[str, str],
+                    table_prefix: str = "col_") -> DataFrame:
+    """Audit an export root against loaded tables: folders without a table,
+    tables without a folder, empty tables, and tables whose columns differ
+    from the header of their folder's exports, with the issue count."""
+    folders = export_folders(spark, export_root, table_prefix)
+    issues = load_reconciliation(folders, loaded_tables(spark, tables),
+                                 folders.select("table_name", "columns"))
+    return issues.withColumn("issues", F.count(F.lit(1)).over(Window.partitionBy()))

@@ -48,6 +48,19 @@ def _sniff(head: bytes) -> tuple[str, str, str]:
     return encoding, sep, line
 
 
+def arrow_uri(path: str) -> str:
+    """A Spark listing path as a URI pyarrow can open: Spark lists paths
+    decoded (spaces and accents as they are), so the path part is
+    percent-encoded, and Hadoop's ``s3a``/``s3n`` schemes become ``s3``."""
+    from urllib.parse import quote
+    scheme, sep, rest = path.partition(":")
+    if not sep:
+        return quote(path, safe="/")
+    if scheme in ("s3a", "s3n"):
+        scheme = "s3"
+    return f"{scheme}:{quote(rest, safe='/@')}"
+
+
 def sniff_dialects(files: DataFrame) -> DataFrame:
     """Per file: encoding, delimiter and header columns, read on the
     executors (only the first bytes of each file are opened)."""
@@ -58,7 +71,7 @@ def sniff_dialects(files: DataFrame) -> DataFrame:
         for pdf in batches:
             out = []
             for p in pdf["path"]:
-                fs, inner = pafs.FileSystem.from_uri(p)
+                fs, inner = pafs.FileSystem.from_uri(arrow_uri(p))
                 with fs.open_input_stream(inner) as stream:
                     head = stream.read(HEAD_BYTES)
                 enc, sep, line = _sniff(head)
