@@ -45,6 +45,9 @@ def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000) -> DataFr
     single-task window over the data. ``chunk = position // max_rows + 1``;
     every chunk is written by one task, whose size the cap bounds. File scans
     split deterministically, so recomputed partitions get the same positions.
+    The input's partition sizes must not change between evaluations (true
+    for file scans, filters and hash shuffles); checkpoint an input that ends
+    in a range or round-robin repartition first.
     """
     spark = df.sparkSession
     tagged = df.select("*", F.spark_partition_id().alias("_pid"),
