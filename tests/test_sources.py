@@ -55,3 +55,23 @@ def test_workbooks_inventory_and_rows(spark, tmp_path):
                            ("Entregas", None, "Y"), ("Planilha1", "9", None)], key=str)
     every = scan_workbooks(ok, sheets="*").count()
     assert every == 5
+
+
+def test_newest_export_by_priority_time_and_month(spark, tmp_path):
+    from waybill.sources.exports import list_exports, newest_export
+    d = tmp_path / "listing"
+    d.mkdir()
+    for i, name in enumerate(["custo_04_2024.xlsx", "custo_05_2024.xlsx", "Custo_05_2024_final.xlsx",
+                              "resumo_2024-05.csv", "~$custo_05_2024.xlsx"]):
+        write(d / name, "x")
+        os.utime(d / name, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    files = list_exports(spark, str(d))
+
+    def pick(**kw):
+        return [r["name"] for r in newest_export(files, **kw).collect()]
+
+    assert pick() == ["resumo_2024-05.csv"]
+    assert pick(month="2024-05") == ["resumo_2024-05.csv"]
+    assert pick(month="2024-05", priority_terms=["final", "custo"]) == ["Custo_05_2024_final.xlsx"]
+    assert pick(month="2024-04", priority_terms=["final", "custo"]) == ["custo_04_2024.xlsx"]
+    assert pick(month="2023-12") == []

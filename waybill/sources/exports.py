@@ -121,3 +121,27 @@ def scan_csv_exports(spark: SparkSession, path: str, aliases: dict[str, list[str
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)
     return rows, report_df
+
+
+def newest_export(files: DataFrame, priority_terms=(), month: str | None = None) -> DataFrame:
+    """The one export to read from a listing (``list_exports``): among files
+    whose name carries the month (``YYYY-MM``: month and year both appear in
+    the name, as ``MM_YYYY``, ``YYYY-MM``, ``MMYYYY`` and similar) when a
+    month is given, the file whose name holds the earliest of
+    ``priority_terms`` (case-insensitive; files with none rank last), then
+    the newest modification time, then the greatest name. Empty when nothing
+    matches. The choice is a top-1 over the listing, never over rows."""
+    name = F.lower(F.col("name"))
+    ranked = files
+    if month:
+        year, mon = month.split("-")[:2]
+        ranked = ranked.where(
+            name.rlike(f"(^|[^0-9]){mon}[-_. ]?{year}([^0-9]|$)")
+            | name.rlike(f"(^|[^0-9]){year}[-_. ]?{mon}([^0-9]|$)"))
+    rank = F.lit(len(priority_terms))
+    for i, term in reversed(list(enumerate(priority_terms))):
+        rank = F.when(name.contains(term.lower()), F.lit(i)).otherwise(rank)
+    return (ranked.withColumn("priority", rank)
+            .orderBy(F.col("priority").asc(), F.col("modificationTime").desc(),
+                     F.col("name").desc())
+            .limit(1))
