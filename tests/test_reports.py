@@ -7,6 +7,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from waybill.plans import digest, parcels, retained
 
 TS = dt.datetime
@@ -143,3 +145,57 @@ def test_retained_quantity_from_buckets_orders_or_rows(spark):
 
     plain = _retained_rows(spark, "", [(), (), (), ()])
     assert [r.quantity for r in retained.retained_quantity(plain).collect()] == [1, 1, 1]
+
+
+LEAD_ROWS = [
+    # shipment, base, month, transit, processing, last_leg
+    ("1", "A", "2024-05", 1.0, 10.0, 2.0),
+    ("1", "A", "2024-05", 3.0, None, 0.0),
+    ("2", "A", "2024-05", None, 14.0, 1.0),
+    ("3", "A", "2024-06", 0.0, 9.0, None),
+    ("4", "B", "2024-05", 2.0, 8.0, 1.0),
+    ("5", None, "2024-06", 4.0, 12.0, 3.0),
+]
+LEAD_SCHEMA = ("shipment_id string, base string, month string, transit double, "
+               "processing double, last_leg double")
+
+
+def _brute_force_lead(rows, null_as_zero):
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[1], []).append(r)
+    out = {}
+    for base, rs in groups.items():
+        means = []
+        for i in (3, 4, 5):
+            vals = [(r[i] if r[i] is not None else 0.0) if null_as_zero else r[i] for r in rs]
+            vals = [v for v in vals if v is not None]
+            means.append(sum(vals) / len(vals) if vals else None)
+        out[base] = (len({r[0] for r in rs}), *means, sum(m or 0.0 for m in means))
+    return out
+
+
+def test_stage_lead_times_match_brute_force(spark):
+    from waybill.plans.leadtimes import stage_lead_times
+    df = spark.createDataFrame(LEAD_ROWS, LEAD_SCHEMA)
+    for null_as_zero in (False, True):
+        got = {r.base: (r.parcels, r.mean_transit, r.mean_processing, r.mean_last_leg, r.mean_total)
+               for r in stage_lead_times(df, null_as_zero=null_as_zero).collect()}
+        want = _brute_force_lead(LEAD_ROWS, null_as_zero)
+        assert set(got) == set(want)
+        for base, w in want.items():
+            assert got[base][0] == w[0]
+            for g, x in zip(got[base][1:], w[1:]):
+                assert (g is None and x is None) or g == pytest.approx(x), (base, null_as_zero)
+
+
+def test_lead_time_compare_full_outer_with_deltas(spark):
+    from waybill.plans.leadtimes import lead_time_compare
+    df = spark.createDataFrame(LEAD_ROWS, LEAD_SCHEMA)
+    got = {r.base: r for r in lead_time_compare(df, "month", "2024-05", "2024-06").collect()}
+    assert set(got) == {"A", "B", None}
+    a = got["A"]
+    assert (a.parcels_a, a.parcels_b, a.delta_parcels) == (2, 1, -1)
+    assert a.mean_transit_a == pytest.approx(2.0) and a.delta_mean_transit == pytest.approx(-2.0)
+    assert got["B"].parcels_b is None and got["B"].delta_mean_total is None
+    assert got[None].parcels_a is None and got[None].parcels_b == 1
