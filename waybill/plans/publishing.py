@@ -213,20 +213,26 @@ def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
     * Exact copies collapse to one row; a per-file ledger counts rows read,
       copies dropped, rows rejected and rows loaded.
     * The typed table is written partitioned by due month.
+
+    The deduplicated, tagged rows feed three outputs (rejects, the typed
+    table, the ledger), so they are checkpointed once in the shared folder:
+    the fact-sized aggregate runs once instead of once per output.
     """
+    from waybill.operators.dims import checked_broadcast
+    from waybill.session import cut_lineage
     spark = raw.sparkSession
     counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_file = raw.groupBy("source_file").agg(*[F.count(c).alias(f"_n_{c}") for c in REQUIRED])
     missing_col = F.concat_ws(",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED])
     bad_files = per_file.select("source_file", missing_col.alias("_missing")).where(
         F.col("_missing") != "")
-    tagged = counted.join(F.broadcast(bad_files), "source_file", "left")
+    tagged = counted.join(checked_broadcast(bad_files), "source_file", "left")
     row_reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"missing_{c}"))
                                     for c in REQUIRED])
     reason = (F.when(F.col("_missing").isNotNull(), F.concat(F.lit("missing_column:"),
                                                             F.col("_missing")))
               .when(row_reason != "", row_reason))
-    tagged = tagged.withColumn("_reason", reason)
+    tagged = cut_lineage(tagged.withColumn("_reason", reason))
     rejects = tagged.where(F.col("_reason").isNotNull())
     write_table(rejects.select(*raw.columns, F.col("_reason").alias("reason"),
                                F.col("_copies").alias("copies")), f"{out_dir}/rejects")
