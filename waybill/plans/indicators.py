@@ -60,6 +60,7 @@ def upsert_history(batch: DataFrame, history_path: str) -> DataFrame:
     merged_input = new
     try:
         existing = spark.read.parquet(history_path)
+        # Distinct days of one batch: bounded by the calendar, not the data.
         days = new.select("day").distinct()
         touched = existing.join(F.broadcast(days), "day", "left_semi").select(*HISTORY_COLUMNS)
         merged_input = touched.unionByName(new)

@@ -136,6 +136,7 @@ def day_over_day(counts: DataFrame) -> DataFrame:
         .alias("base_key"),
         F.coalesce("parcels", F.lit(0)).cast("long").alias("parcels"),
         F.coalesce("previous", F.lit(0)).cast("long").alias("previous"))
+    # Distinct snapshot days: bounded by the calendar, not the data.
     days = counts.select("snapshot_day").distinct()
     return (out.join(F.broadcast(days), "snapshot_day", "left_semi")
             .withColumn("delta", F.col("parcels") - F.col("previous")))
