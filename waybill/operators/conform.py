@@ -54,3 +54,23 @@ def sla_columns(total: str = "total", on_time_col: str = "on_time"):
     """``late`` and ``sla`` from total and on-time counts."""
     return [(F.col(total) - F.col(on_time_col)).alias("late"),
             (F.col(on_time_col) / F.col(total)).alias("sla")]
+
+
+def normalized_counts(d: DataFrame, counts: dict, keys=(), normalized=None) -> DataFrame:
+    """Row counts per group, with normalised keys computed once per raw value
+    instead of once per row.
+
+    ``counts`` maps an output name to a boolean Column (rows where it is true
+    are counted) or None (every row). ``keys`` are grouping columns kept as
+    they are; ``normalized`` maps an output key name to ``(raw column,
+    function)`` -- by default the base key of ``base``. Rows are first
+    counted per raw value (a cheap hash key, combined on the map side); the
+    regex normalisation then runs on those grouped rows, whose number is
+    bounded by spellings x keys rather than by rows, and the counts are
+    summed per normalised key."""
+    normalized = normalized or {"base_key": ("base", base_key)}
+    raw_cols = [raw for raw, _ in normalized.values()]
+    raw = d.groupBy(*keys, *raw_cols).agg(*[
+        (F.count(F.lit(1)) if c is None else F.count_if(c)).alias(n) for n, c in counts.items()])
+    return raw.groupBy(*keys, *[fn(raw).alias(name) for name, (raw, fn) in normalized.items()]).agg(
+        *[F.sum(n).cast("long").alias(n) for n in counts])

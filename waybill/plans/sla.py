@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import is_special_day
 from waybill.functions.dates import iso_week_label
 from waybill.functions.flags import late_flag
-from waybill.operators.conform import (delivery_facts, in_range, month_bounds, prior_month,
-                                       sla_columns)
+from waybill.functions.keys import base_key, driver_key
+from waybill.operators.conform import (delivery_facts, in_range, month_bounds,
+                                       normalized_counts, prior_month, sla_columns)
 from waybill.operators.dims import checked_broadcast, coordinator_by_key
 from waybill.plans import sqlparts as q
 from waybill.sources.tables import read_table
@@ -29,11 +30,20 @@ def _counts(total="total", on_time="on_time"):
     return [F.count(F.lit(1)).alias(total), F.count_if("is_on_time").alias(on_time)]
 
 
+def _count_spec(total="total", on_time="on_time"):
+    """Total and on-time row counts for ``normalized_counts``."""
+    return {total: None, on_time: F.col("is_on_time")}
+
+
+# Driver and base keys, each normalised once per raw spelling.
+_DRIVER_AND_BASE = {"driver_key": ("driver", driver_key), "base_key": ("base", base_key)}
+
+
 # ---------------------------------------------------------------- summaries
 
 def sla_summary(deliveries: DataFrame) -> DataFrame:
     """Rows, on-time rows, late rows and on-time rate per base key, all rows."""
-    agg = delivery_facts(deliveries).groupBy("base_key").agg(*_counts())
+    agg = normalized_counts(delivery_facts(deliveries), _count_spec())
     return agg.select("base_key", "total", "on_time", *sla_columns())
 
 
@@ -54,10 +64,7 @@ def sla_from_dates(deliveries: DataFrame) -> DataFrame:
     d = delivery_facts(deliveries)
     delivered = F.col("delivered_at").isNotNull()
     in_time = delivered & (F.to_date("delivered_at") <= F.col("due_date"))
-    agg = d.groupBy("base_key").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(delivered).alias("delivered"),
-        F.count_if(in_time).alias("on_time"))
+    agg = normalized_counts(d, {"total": None, "delivered": delivered, "on_time": in_time})
     return agg.select(
         "base_key", "total", "delivered", "on_time",
         (F.col("delivered") - F.col("on_time")).alias("late"),
@@ -110,7 +117,7 @@ def sla_sunday_split(deliveries: DataFrame) -> DataFrame:
     """Monday-to-Saturday and Sunday summaries per base key."""
     d = delivery_facts(deliveries).withColumn(
         "day_type", F.when(F.dayofweek("due_date") == 1, "sunday").otherwise("mon_sat"))
-    agg = d.groupBy("base_key", "day_type").agg(*_counts())
+    agg = normalized_counts(d, _count_spec(), keys=["day_type"])
     return agg.select("base_key", "day_type", "total", "on_time", *sla_columns())
 
 
@@ -135,7 +142,7 @@ def base_day_counts(deliveries: DataFrame, exclude_shift: bool = True) -> DataFr
     d = delivery_facts(deliveries)
     if exclude_shift:
         d = d.where(~F.col("is_excluded"))
-    return d.groupBy("due_date", "base_key").agg(*_counts())
+    return normalized_counts(d, _count_spec(), keys=["due_date"])
 
 
 def sla_vs_target(deliveries: DataFrame, target: int = 95, special_target: int = 70,
@@ -244,17 +251,14 @@ def month_base_sla(deliveries: DataFrame, month: str, with_prior: bool = False,
     if exclude_shift:
         d = d.where(~F.col("is_excluded"))
     if not with_prior:
-        agg = d.where(in_range("due_date", first, last)).groupBy("base_key").agg(*_counts())
+        agg = normalized_counts(d.where(in_range("due_date", first, last)), _count_spec())
         return agg.select("base_key", "total", "on_time",
                           (F.col("on_time") / F.col("total")).alias("sla"))
     p_first, p_last = month_bounds(prior_month(month))
     cur = in_range("due_date", first, last)
-    agg = (d.where(in_range("due_date", p_first, last))
-           .groupBy("base_key").agg(
-               F.count_if(cur).alias("total"),
-               F.count_if(cur & F.col("is_on_time")).alias("on_time"),
-               F.count_if(~cur).alias("p_total"),
-               F.count_if(~cur & F.col("is_on_time")).alias("p_on_time")))
+    agg = normalized_counts(d.where(in_range("due_date", p_first, last)), {
+        "total": cur, "on_time": cur & F.col("is_on_time"),
+        "p_total": ~cur, "p_on_time": ~cur & F.col("is_on_time")})
     return (agg.where(F.col("total") > 0)
             .select("base_key", "total", "on_time",
                     (F.col("on_time") / F.col("total")).alias("sla"),
@@ -419,13 +423,13 @@ def below_target(deliveries: DataFrame, month: str = "2024-05", target: float =
     first, last = month_bounds(month)
     d = delivery_facts(deliveries).where(in_range("due_date", first, last))
     sla = F.col("on_time") / F.col("total")
-    bases = (d.groupBy("base_key").agg(*_counts()).where(sla < target)
+    bases = (normalized_counts(d, _count_spec()).where(sla < target)
              .select(F.lit("base").alias("level"), "base_key",
                      F.lit(None).cast("string").alias("driver_key"), "total", "on_time",
                      sla.alias("sla")))
     with_driver = d.where(F.col("driver_key").isNotNull())
     # One pass per (driver, base); the driver's overall figures are sums over it.
-    pairs = with_driver.groupBy("driver_key", "base_key").agg(*_counts("t", "o"))
+    pairs = normalized_counts(with_driver, _count_spec("t", "o"), normalized=_DRIVER_AND_BASE)
     drivers = (pairs.groupBy("driver_key")
                .agg(F.sum("t").alias("total"), F.sum("o").alias("on_time"))
                .where(sla < target))
@@ -467,15 +471,15 @@ def worst_per_coordinator(deliveries: DataFrame, registry: DataFrame, month: str
     d = (delivery_facts(deliveries)
          .where(in_range("due_date", first, last) & ~F.col("is_excluded")))
     sla = F.col("on_time") / F.col("total")
-    bases = (d.groupBy("base_key").agg(*_counts())
+    bases = (normalized_counts(d, _count_spec())
              .join(checked_broadcast(coordinator_by_key(registry)), "base_key", "left")
              .where(F.col("coordinator").isNotNull())
              .select("coordinator", "base_key", sla.alias("base_sla")))
     bw = Window.partitionBy("coordinator").orderBy("base_sla", "base_key")
     top_bases = (bases.withColumn("base_rank", F.row_number().over(bw).cast("int"))
                  .where(F.col("base_rank") <= k_bases))
-    drivers = (d.where(F.col("driver_key").isNotNull())
-               .groupBy("base_key", "driver_key").agg(*_counts())
+    drivers = (normalized_counts(d.where(F.col("driver_key").isNotNull()), _count_spec(),
+                                 normalized=_DRIVER_AND_BASE)
                .select("base_key", "driver_key", sla.alias("driver_sla")))
     dw = Window.partitionBy("base_key").orderBy("driver_sla", "driver_key")
     top_drivers = (drivers.withColumn("driver_rank", F.row_number().over(dw).cast("int"))
@@ -525,9 +529,10 @@ def sla_grid(deliveries: DataFrame, month: str = "2024-05", last_n: int = 7) ->
     (days of the month only), and the month's last ``last_n`` dates with data."""
     first, last = month_bounds(month)
     p_first, p_last = month_bounds(prior_month(month))
-    daily = (delivery_facts(deliveries)
-             .where(~F.col("is_excluded") & in_range("due_date", p_first, last))
-             .groupBy("due_date", "base_key").agg(*_counts()))
+    daily = normalized_counts(
+        delivery_facts(deliveries).where(~F.col("is_excluded")
+                                         & in_range("due_date", p_first, last)),
+        _count_spec(), keys=["due_date"])
     # The latest dates with data: at most one row per day of the month.
     latest_days = (daily.where(in_range("due_date", first, last)).select("due_date").distinct()
                    .withColumn("r", F.row_number().over(Window.orderBy(F.col("due_date").desc())))
@@ -597,9 +602,9 @@ def volume_matrix(deliveries: DataFrame, as_of: str = "2024-06-20") -> DataFrame
     aggregate over the facts (no cross join), then unpivoted to long form."""
     periods = volume_periods(as_of)
     d = delivery_facts(deliveries)
-    aggs = [F.count_if(F.col("due_date").between(F.lit(f).cast("date"), F.lit(t).cast("date")))
-            .alias(f"p{i}") for i, (_, f, t) in enumerate(periods)]
-    wide = d.groupBy("base_key").agg(*aggs)
+    wide = normalized_counts(d, {
+        f"p{i}": F.col("due_date").between(F.lit(f).cast("date"), F.lit(t).cast("date"))
+        for i, (_, f, t) in enumerate(periods)})
     stacked = F.explode(F.array(*[
         F.struct(F.lit(label).alias("period"), F.col(f"p{i}").alias("parcels"))
         for i, (label, _, _) in enumerate(periods)]))
@@ -673,10 +678,8 @@ def period_over_period(deliveries: DataFrame, start: str = "2024-06-01",
                 & (F.col("due_date") < F.lit(end).cast("date")))
     d = slice_filter(d, bases, cities, products)
     cur = F.col("due_date") >= F.lit(start).cast("date")
-    agg = d.groupBy("base_key").agg(
-        F.count_if(cur).alias("total"), F.count_if(cur & F.col("is_on_time")).alias("on_time"),
-        F.count_if(~cur).alias("prev_total"),
-        F.count_if(~cur & F.col("is_on_time")).alias("prev_on_time"))
+    agg = normalized_counts(d, {"total": cur, "on_time": cur & F.col("is_on_time"),
+                                "prev_total": ~cur, "prev_on_time": ~cur & F.col("is_on_time")})
     sla = F.when(F.col("total") > 0, F.col("on_time") / F.col("total"))
     prev = F.when(F.col("prev_total") > 0, F.col("prev_on_time") / F.col("prev_total"))
     return agg.select("base_key", "total", "on_time", sla.alias("sla"), "prev_total",
