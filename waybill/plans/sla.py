@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from waybill.functions.calendar import is_special_day
 from waybill.functions.dates import iso_week_label
 from waybill.functions.flags import late_flag
-from waybill.functions.keys import base_key, driver_key
+from waybill.functions.keys import base_key, driver_key, shipment_key
 from waybill.operators.conform import (delivery_facts, in_range, month_bounds,
                                        normalized_counts, prior_month, sla_columns)
 from waybill.operators.dims import checked_broadcast, coordinator_by_key
@@ -809,13 +809,21 @@ FROM deliveries WHERE dayofweek(CAST(delivered_at AS DATE)) = 0 GROUP BY 1
 
 # ---------------------------------------------------------------- approximate
 
-def approx_distinct_shipments(deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and a HyperLogLog++ estimate of distinct shipments per base
-    key: constant memory per group, mergeable across partitions."""
-    d = delivery_facts(deliveries)
-    return d.groupBy("base_key").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("ship", rsd).cast("double").alias("shipments_est"))
+def approx_distinct_shipments(deliveries: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact rows and an estimate of distinct shipments per base key.
+
+    One HyperLogLog sketch is built per raw base spelling (constant memory
+    per group, combined on the map side); the sketches of the spellings of a
+    base key are then unioned, so the base key is normalised once per
+    spelling rather than per row. ``lg_config_k`` 14 gives about 0.8%
+    relative standard error; small counts are exact. The same sketches can
+    be stored and unioned again for any roll-up a dashboard needs."""
+    d = deliveries.select("base", shipment_key("shipment_id").alias("ship"))
+    per_spelling = d.groupBy("base").agg(
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("ship", lg_config_k).alias("sketch"))
+    return per_spelling.groupBy(base_key("base").alias("base_key")).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("shipments_est"))
 
 
 def run_approx_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
