@@ -807,7 +807,7 @@ FROM deliveries WHERE dayofweek(CAST(delivered_at AS DATE)) = 0 GROUP BY 1
 """
 
 
-# ---------------------------------------------------------------- approximate
+# ---------------------------------------------------------------- estimates and quantiles
 
 def approx_distinct_shipments(deliveries: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact rows and an estimate of distinct shipments per base key.
@@ -830,15 +830,33 @@ def run_approx_distinct_shipments(spark: SparkSession, data_dir: str) -> DataFra
     return approx_distinct_shipments(read_table(spark, data_dir, "deliveries"))
 
 
-def delivery_delay_quantiles(deliveries: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of delivery delay (days, negative
-    when early) per base key, with a mergeable quantile sketch."""
-    d = (delivery_facts(deliveries).where(F.col("delivered_at").isNotNull())
-         .withColumn("delay", F.datediff(F.to_date("delivered_at"), F.col("due_date"))))
-    return d.groupBy("base_key").agg(
-        F.count(F.lit(1)).alias("delivered"),
-        F.percentile_approx("delay", 0.5, accuracy).cast("int").alias("p50"),
-        F.percentile_approx("delay", 0.9, accuracy).cast("int").alias("p90"))
+def delivery_delay_quantiles(deliveries: DataFrame) -> DataFrame:
+    """Median and 90th percentile of delivery delay (days, negative when
+    early) per base key, computed exactly from a delay histogram.
+
+    Delays are whole days, so delivered rows are counted per (raw base
+    spelling, delay): a table bounded by spellings x distinct delays, never
+    by rows, and combined on the map side. Per base key the quantile is the
+    smallest delay whose running count reaches the quantile's share of the
+    rows (the lower quantile), so the result is exact -- within any rank
+    error an approximate sketch would allow -- and the running count only
+    spans a base's distinct delays."""
+    d = deliveries.where(F.col("delivered_at").isNotNull()).select(
+        "base", F.datediff(F.to_date("delivered_at"), F.col("due_date")).alias("delay"))
+    hist = normalized_counts(d, {"n": None}, keys=["delay"])
+    running = Window.partitionBy("base_key").orderBy("delay").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hist = (hist.withColumn("cum", F.sum("n").over(running))
+            .withColumn("delivered", F.sum("n").over(Window.partitionBy("base_key"))))
+
+    def lower_quantile(num: int, den: int):
+        # Integer comparison: cum / delivered >= num / den.
+        return F.min(F.when(F.col("cum") * den >= F.col("delivered") * num, F.col("delay")))
+
+    return hist.groupBy("base_key").agg(
+        F.first("delivered").cast("long").alias("delivered"),
+        lower_quantile(1, 2).cast("int").alias("p50"),
+        lower_quantile(9, 10).cast("int").alias("p90"))
 
 
 def run_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
