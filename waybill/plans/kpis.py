@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waybill.operators.conform import delivery_facts
+from waybill.operators.conform import delivery_facts, normalized_counts
 from waybill.sources.tables import read_table
 
 COUNTS = ["due", "first_attempt", "on_time", "late", "undelivered_no_driver",
@@ -35,7 +35,7 @@ def delivery_daily(deliveries: DataFrame, cutoff_hour: int = 15) -> DataFrame:
     has_driver = F.coalesce(F.trim("driver") != "", F.lit(False))
     first = F.struct(F.col("delivered_at").isNull().alias("u"), F.col("delivered_at").alias("at"),
                      F.col("source_file").alias("sf"), F.col("file_row").alias("fr"),
-                     "base_key", "product", "shift")
+                     "base", "product", "shift")
     parcel = d.groupBy("ship", "due_date").agg(
         F.min(first).alias("p"), F.min("source_file").alias("f_min"),
         F.max("source_file").alias("f_max"),
@@ -47,20 +47,22 @@ def delivery_daily(deliveries: DataFrame, cutoff_hour: int = 15) -> DataFrame:
     many_files = F.coalesce(F.col("f_min") != F.col("f_max"), F.lit(False))
     signed = (delivered & (F.to_date("first_delivery") == F.col("due_date"))
               & (F.hour("first_delivery") < cutoff_hour))
-    p = parcel.select(
-        F.col("due_date").alias("day"), "p.base_key", "p.product", "p.shift",
-        F.lit(1).alias("due"),
-        (delivered & single_file).cast("int").alias("first_attempt"),
-        (F.col("ot") == 1).cast("int").alias("on_time"),
-        (delivered & (F.col("ot") == 0)).cast("int").alias("late"),
-        (~delivered & (F.col("drv") == 0)).cast("int").alias("undelivered_no_driver"),
-        (~delivered & (F.col("drv") == 1) & many_files).cast("int")
-        .alias("undelivered_failed_attempt"),
-        (~delivered & (F.col("drv") == 1) & ~many_files).cast("int")
-        .alias("undelivered_open"),
-        signed.cast("int").alias("signed_by_15h"))
-    return p.groupBy("day", "base_key", "product", "shift").agg(
-        *[F.sum(c).cast("long").alias(c) for c in COUNTS])
+    p = parcel.select(F.col("due_date").alias("day"), "p.base", "p.product", "p.shift",
+                      delivered.alias("delivered"), single_file.alias("single_file"),
+                      many_files.alias("many_files"), (F.col("ot") == 1).alias("on_time"),
+                      (F.col("drv") == 1).alias("driver"), signed.alias("signed"))
+    dlv, drv = F.col("delivered"), F.col("driver")
+    # The base key is normalised per (day, spelling, product, shift), not per row.
+    return normalized_counts(p, {
+        "due": None,
+        "first_attempt": dlv & F.col("single_file"),
+        "on_time": F.col("on_time"),
+        "late": dlv & ~F.col("on_time"),
+        "undelivered_no_driver": ~dlv & ~drv,
+        "undelivered_failed_attempt": ~dlv & drv & F.col("many_files"),
+        "undelivered_open": ~dlv & drv & ~F.col("many_files"),
+        "signed_by_15h": F.col("signed"),
+    }, keys=["day", "product", "shift"]).select("day", "base_key", "product", "shift", *COUNTS)
 
 
 def delivery_kpis(daily: DataFrame, dims=("base_key",)) -> DataFrame:
