@@ -199,3 +199,23 @@ def test_lead_time_compare_full_outer_with_deltas(spark):
     assert a.mean_transit_a == pytest.approx(2.0) and a.delta_mean_transit == pytest.approx(-2.0)
     assert got["B"].parcels_b is None and got["B"].delta_mean_total is None
     assert got[None].parcels_a is None and got[None].parcels_b == 1
+
+
+def test_supplied_stop_order_applies_only_when_it_fits(spark):
+    from waybill.plans.routes import apply_stop_order, prepare_stops
+    # Made-up planned stops for the test: route 1 gets a full new order,
+    # route 2 an order missing a stop, route 3 an order naming a stranger.
+    stops = spark.createDataFrame(
+        [(1, 1, "a1", "Rua A, 1", "Recife", None), (1, 2, "a2", "Rua B, 2", "Recife", "Entregue"),
+         (1, 3, "a3", "Rua C, 3", None, ""), (2, 1, "b1", "Rua D, 4", "Natal", None),
+         (2, 2, "b2", "Rua E, 5", "Natal", None), (3, 1, "c1", "Rua F, 6", "Natal", None),
+         (3, 2, "c2", "  ", "Natal", None)],
+        "route_id long, seq int, order_ref string, address string, city string, stop_status string")
+    order = spark.createDataFrame(
+        [(1, "a3", 1), (1, "a1", 2), (1, "a2", 3), (2, "b2", 1), (3, "zz", 1)],
+        "route_id long, order_ref string, position int")
+    got = {r.order_ref: (r.stop_no, r.label) for r in
+           apply_stop_order(prepare_stops(stops), order).collect()}
+    assert got == {"a3": (1, "1. Rua C, 3"), "a1": (2, "2. Rua A, 1, Recife"),
+                   "a2": (3, "3. Rua B, 2, Recife"), "b1": (1, "1. Rua D, 4, Natal"),
+                   "b2": (2, "2. Rua E, 5, Natal"), "c1": (1, "1. Rua F, 6, Natal")}

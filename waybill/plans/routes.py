@@ -63,6 +63,32 @@ def prepare_stops(stops: DataFrame) -> DataFrame:
                                             F.col("full_address")))
 
 
+def apply_stop_order(prepared: DataFrame, new_order: DataFrame) -> DataFrame:
+    """Apply a supplied stop order -- ``(route_id, order_ref, position)``,
+    for example from a route optimiser -- to prepared stops.
+
+    A route takes the new order only when the order lists exactly its stops
+    (as many entries as stops, every stop matched once); other routes keep
+    their numbering. Accepted routes are renumbered 1..n by position (ties by
+    order_ref) with the skew-safe numbering, and their labels rebuilt. The
+    check is one aggregate per route, so no route's stops meet in one task."""
+    order = new_order.select("route_id", "order_ref", "position")
+    entries = order.groupBy("route_id").agg(F.count(F.lit(1)).alias("_entries"))
+    joined = prepared.join(order, ["route_id", "order_ref"], "left")
+    fits = (joined.groupBy("route_id")
+            .agg(F.count(F.lit(1)).alias("_stops"), F.count("position").alias("_matched"))
+            .join(entries, "route_id")
+            .where((F.col("_stops") == F.col("_entries")) & (F.col("_matched") == F.col("_stops")))
+            .select("route_id", F.lit(True).alias("_fits")))
+    tagged = joined.join(fits, "route_id", "left")
+    kept = tagged.where(F.col("_fits").isNull()).select(*prepared.columns)
+    reordered = spread_row_number(tagged.where(F.col("_fits")).drop("stop_no", "label"),
+                                  ["route_id"], ["position", "order_ref"], "stop_no")
+    reordered = reordered.withColumn(
+        "label", F.concat(F.col("stop_no").cast("string"), F.lit(". "), F.col("full_address")))
+    return kept.unionByName(reordered.select(*prepared.columns))
+
+
 def run_prepare_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_stops(read_table(spark, data_dir, "route_stops"))
 
