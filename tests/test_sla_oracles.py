@@ -3,10 +3,14 @@
 import pytest
 
 from conftest import assert_same, duck
+from waybill.plans import calendar as business_calendar
 from waybill.plans import deliveries as dl
 from waybill.plans import sla
 
 CASES = {
+    "business_calendar": (business_calendar.run_business_calendar,
+                          business_calendar.BUSINESS_CALENDAR_SQL,
+                          ["day", "day_of_week", "iso_week", "is_holiday", "day_type"]),
     "sla_summary": (sla.run_sla_summary, sla.SLA_SUMMARY_SQL,
                     ["base_key", "total", "on_time", "late", "sla"]),
     "sla_from_dates": (sla.run_sla_from_dates, sla.SLA_FROM_DATES_SQL,

@@ -73,3 +73,28 @@ def calendar_for(deliveries: DataFrame, profile: str = "full") -> DataFrame:
     return days.select(
         "day", F.dayofweek("day").alias("day_of_week"), iso_week_label("day").alias("iso_week"),
         is_holiday("day", profile).alias("is_holiday"), day_type("day", profile).alias("day_type"))
+
+
+def run_business_calendar(spark: SparkSession, data_dir: str, profile: str = "full") -> DataFrame:
+    """The business calendar over the due dates of the delivery exports: the
+    dimension daily reports join to for weekday, ISO week and special days."""
+    from waybill.sources.tables import read_table
+    return calendar_for(read_table(spark, data_dir, "deliveries"), profile)
+
+
+def _business_calendar_sql() -> str:
+    from waybill.plans import sqlparts as q
+    return f"""
+WITH s AS (SELECT min(due_date) AS s, max(due_date) AS e FROM deliveries),
+d AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT day, CAST(dayofweek(day) + 1 AS INTEGER) AS day_of_week, strftime(day, '%G-W%V') AS iso_week,
+       day IN {q.holidays_2024()} AS is_holiday,
+       CASE WHEN day IN {q.holidays_2024()} THEN 'holiday' WHEN dayofweek(day) = 0 THEN 'sunday'
+            ELSE 'weekday' END AS day_type
+FROM d
+"""
+
+
+# Reference SQL for exports whose due dates lie in the first half of 2024
+# (the holiday list is spelled out for that span).
+BUSINESS_CALENDAR_SQL = _business_calendar_sql()
