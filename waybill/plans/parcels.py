@@ -18,6 +18,7 @@ from waybill.operators.events import last_return_state, problem_summary
 from waybill.operators.rules import (fine_expression, return_override_expression,
                                      status_expression, transit_expression)
 from waybill.plans import sqlparts as q
+from waybill.session import cut_lineage
 from waybill.sources.tables import read_table
 
 AS_OF = "2024-07-01 00:00:00"
@@ -195,8 +196,15 @@ def fines_summary(parcels: DataFrame, registry: DataFrame, as_of: str = AS_OF,
     """Fine totals per unit; per unit its ``top`` costliest bases; parcels
     over ``overdue`` days and their fines per coordinator."""
     f = assess_fines(parcels, as_of).withColumn("base_key", base_key("latest_base"))
-    per_base = f.groupBy("unit", "base_key").agg(
-        F.count(F.lit(1)).alias("parcels"), F.sum("fine").cast("long").alias("fines"))
+    # One aggregate of the parcels at (unit, base key), overdue parcels as
+    # extra columns; every part of the summary is derived from it. It is
+    # checkpointed (bounded by units x bases) so the parcels are scanned
+    # once, not once per part.
+    overdue_rows = F.col("age") > overdue
+    per_base = cut_lineage(f.groupBy("unit", "base_key").agg(
+        F.count(F.lit(1)).alias("parcels"), F.sum("fine").cast("long").alias("fines"),
+        F.count_if(overdue_rows).alias("late_parcels"),
+        F.sum(F.when(overdue_rows, F.col("fine"))).cast("long").alias("late_fines")))
     unit = per_base.groupBy("unit").agg(F.sum("parcels").alias("parcels"),
                                         F.sum("fines").alias("fines")).select(
         F.lit("unit").alias("part"), "unit", F.lit(None).cast("string").alias("base_key"),
@@ -205,8 +213,8 @@ def fines_summary(parcels: DataFrame, registry: DataFrame, as_of: str = AS_OF,
     unit_base = (per_base.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
                  .select(F.lit("unit_base").alias("part"), "unit", "base_key",
                          F.lit(None).cast("string").alias("coordinator"), "parcels", "fines"))
-    late = (f.where(F.col("age") > overdue).groupBy("base_key")
-            .agg(F.count(F.lit(1)).alias("parcels"), F.sum("fine").cast("long").alias("fines"))
+    late = (per_base.where(F.col("late_parcels") > 0).groupBy("base_key")
+            .agg(F.sum("late_parcels").alias("parcels"), F.sum("late_fines").alias("fines"))
             .join(checked_broadcast(coordinator_by_key(registry)), "base_key", "left")
             .groupBy("coordinator").agg(F.sum("parcels").alias("parcels"),
                                         F.sum("fines").alias("fines"))

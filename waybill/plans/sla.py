@@ -23,6 +23,7 @@ from waybill.operators.conform import (delivery_facts, in_range, month_bounds,
                                        normalized_counts, prior_month, sla_columns)
 from waybill.operators.dims import checked_broadcast, coordinator_by_key
 from waybill.plans import sqlparts as q
+from waybill.session import cut_lineage
 from waybill.sources.tables import read_table
 
 
@@ -385,13 +386,15 @@ def top_bottom_bases(deliveries: DataFrame, month: str = "2024-05", n_worst: int
     ranked = base.select("base_key", "total", "sla",
                          F.row_number().over(worst).alias("w"),
                          F.row_number().over(best).alias("b"))
-    w = ranked.where(F.col("w") <= n_worst).select(
-        F.lit("worst").alias("side"), F.col("w").cast("int").alias("position"),
-        "base_key", "total", "sla")
-    b = ranked.where(F.col("b") <= n_best).select(
-        F.lit("best").alias("side"), F.col("b").cast("int").alias("position"),
-        "base_key", "total", "sla")
-    return w.unionByName(b)
+    # One pass: a base lists the sides it is on, exploded to one row each.
+    sides = F.filter(F.array(
+        F.when(F.col("w") <= n_worst, F.struct(F.lit("worst").alias("side"),
+                                               F.col("w").cast("int").alias("position"))),
+        F.when(F.col("b") <= n_best, F.struct(F.lit("best").alias("side"),
+                                              F.col("b").cast("int").alias("position")))),
+        lambda x: x.isNotNull())
+    return (ranked.select("base_key", "total", "sla", F.explode(sides).alias("x"))
+            .select("x.side", "x.position", "base_key", "total", "sla"))
 
 
 def run_top_bottom_bases(spark: SparkSession, data_dir: str, month: str = "2024-05") -> DataFrame:
@@ -423,13 +426,20 @@ def below_target(deliveries: DataFrame, month: str = "2024-05", target: float =
     first, last = month_bounds(month)
     d = delivery_facts(deliveries).where(in_range("due_date", first, last))
     sla = F.col("on_time") / F.col("total")
-    bases = (normalized_counts(d, _count_spec()).where(sla < target)
+    # One aggregate of the month's rows per (driver key, base key), null
+    # drivers included; base figures and drivers' overall figures are sums
+    # over it. The pair table (bounded by drivers x bases) is checkpointed:
+    # Catalyst plans each use of it separately, which would scan the month
+    # once per use.
+    all_pairs = cut_lineage(normalized_counts(d, _count_spec("t", "o"),
+                                              normalized=_DRIVER_AND_BASE))
+    bases = (all_pairs.groupBy("base_key").agg(F.sum("t").alias("total"),
+                                                F.sum("o").alias("on_time"))
+             .where(sla < target)
              .select(F.lit("base").alias("level"), "base_key",
                      F.lit(None).cast("string").alias("driver_key"), "total", "on_time",
                      sla.alias("sla")))
-    with_driver = d.where(F.col("driver_key").isNotNull())
-    # One pass per (driver, base); the driver's overall figures are sums over it.
-    pairs = normalized_counts(with_driver, _count_spec("t", "o"), normalized=_DRIVER_AND_BASE)
+    pairs = all_pairs.where(F.col("driver_key").isNotNull())
     drivers = (pairs.groupBy("driver_key")
                .agg(F.sum("t").alias("total"), F.sum("o").alias("on_time"))
                .where(sla < target))
@@ -471,15 +481,18 @@ def worst_per_coordinator(deliveries: DataFrame, registry: DataFrame, month: str
     d = (delivery_facts(deliveries)
          .where(in_range("due_date", first, last) & ~F.col("is_excluded")))
     sla = F.col("on_time") / F.col("total")
-    bases = (normalized_counts(d, _count_spec())
+    # One checkpointed aggregate per (driver key, base key), null drivers
+    # included, feeds both rankings: the month is scanned once.
+    pairs = cut_lineage(normalized_counts(d, _count_spec(), normalized=_DRIVER_AND_BASE))
+    bases = (pairs.groupBy("base_key").agg(F.sum("total").alias("total"),
+                                           F.sum("on_time").alias("on_time"))
              .join(checked_broadcast(coordinator_by_key(registry)), "base_key", "left")
              .where(F.col("coordinator").isNotNull())
              .select("coordinator", "base_key", sla.alias("base_sla")))
     bw = Window.partitionBy("coordinator").orderBy("base_sla", "base_key")
     top_bases = (bases.withColumn("base_rank", F.row_number().over(bw).cast("int"))
                  .where(F.col("base_rank") <= k_bases))
-    drivers = (normalized_counts(d.where(F.col("driver_key").isNotNull()), _count_spec(),
-                                 normalized=_DRIVER_AND_BASE)
+    drivers = (pairs.where(F.col("driver_key").isNotNull())
                .select("base_key", "driver_key", sla.alias("driver_sla")))
     dw = Window.partitionBy("base_key").orderBy("driver_sla", "driver_key")
     top_drivers = (drivers.withColumn("driver_rank", F.row_number().over(dw).cast("int"))
@@ -715,11 +728,13 @@ def sla_alerts(deliveries: DataFrame, start: str = "2024-06-01", end: str = "202
     """Bases under the floor, and bases whose rate fell against the previous
     window. A missing previous rate never counts as zero."""
     pop = period_over_period(deliveries, start, end)
-    below = pop.where(F.col("sla") < floor).select(
-        "base_key", F.lit("below_floor").alias("alert"), "sla", "prev_sla")
-    falling = pop.where(F.col("prev_sla").isNotNull() & (F.col("sla") < F.col("prev_sla"))).select(
-        "base_key", F.lit("falling").alias("alert"), "sla", "prev_sla")
-    return below.unionByName(falling)
+    # Both alerts come from one pass: each base carries the list of alerts
+    # it raises, exploded to one row per alert.
+    alerts = F.filter(F.array(
+        F.when(F.col("sla") < floor, F.lit("below_floor")),
+        F.when(F.col("prev_sla").isNotNull() & (F.col("sla") < F.col("prev_sla")),
+               F.lit("falling"))), lambda a: a.isNotNull())
+    return pop.select("base_key", F.explode(alerts).alias("alert"), "sla", "prev_sla")
 
 
 def run_sla_alerts(spark: SparkSession, data_dir: str, start: str = "2024-06-01",
