@@ -12,10 +12,17 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run on the executors (inside Arrow-batched
+# map functions); pickling them by value lets the workers run them without
+# the package being importable there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENCODINGS = ("utf-8-sig", "latin-1")
 SEPARATORS = ";,\t|"
 HEAD_BYTES = 65536

@@ -12,12 +12,19 @@ from __future__ import annotations
 
 import io
 import posixpath
-import zipfile
+import sys
 import xml.etree.ElementTree as ET
+import zipfile
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions of this module run on the executors (inside Arrow-batched
+# map functions); pickling them by value lets the workers run them without
+# the package being importable there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
