@@ -14,6 +14,7 @@ from waybill.operators.conform import DELIVERY_COLUMNS, delivery_facts, month_bo
 from waybill.operators.dims import checked_broadcast, registry_by_key
 from waybill.plans import sqlparts as q
 from waybill.plans.calendar import report_day_candidates
+from waybill.session import cut_lineage
 from waybill.sources.tables import read_table
 
 COLS = ", ".join(DELIVERY_COLUMNS)
@@ -385,7 +386,9 @@ def fallback_period(deliveries: DataFrame, start: str = "2024-07-01",
     due date not after ``end`` (or the overall latest), same length."""
     span = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
     s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    days = daily_counts(deliveries)
+    # Rows per day (one row per day) are used twice; checkpointed so the
+    # facts are scanned once.
+    days = cut_lineage(daily_counts(deliveries))
     pick = days.agg(
         F.sum(F.when(F.col("due_date").between(s, e), F.col("rows"))).alias("in_window"),
         F.max(F.when(F.col("due_date") <= e, F.col("due_date"))).alias("last_le"),
@@ -430,8 +433,10 @@ def report_month(deliveries: DataFrame, mode: str = "previous", as_of: str = "20
     }
     if mode not in requested:
         raise ValueError(f"unknown mode {mode!r}")
-    months = (deliveries.groupBy(F.trunc("due_date", "month").alias("m"))
-              .agg(F.count(F.lit(1)).alias("rows")))
+    # Rows per month (one row per month) are used twice; checkpointed so the
+    # facts are scanned once.
+    months = cut_lineage(deliveries.groupBy(F.trunc("due_date", "month").alias("m"))
+                         .agg(F.count(F.lit(1)).alias("rows")))
     if requested[mode] is None:
         chosen = F.max("m")
     else:

@@ -17,6 +17,7 @@ from waybill.functions.keys import base_key
 from waybill.functions.money import parse_amount
 from waybill.operators.dims import checked_broadcast, coordinator_by_key
 from waybill.plans.sla import month_base_sla
+from waybill.session import cut_lineage
 from waybill.sources.tables import read_table
 
 
@@ -71,7 +72,10 @@ def run_recipient_digest(spark: SparkSession, data_dir: str, month: str = "2024-
             .groupBy(base_key("base").alias("base_key"))
             .agg(F.sum(F.coalesce(parse_amount("amount_text"), F.lit(0).cast("decimal(18,2)")))
                  .cast("decimal(18,2)").alias("amount")))
-    per_base = (month_base_sla(deliveries, month)
-                .join(checked_broadcast(coordinator_by_key(registry)), "base_key", "left")
-                .join(cost, "base_key", "left"))
+    # One row per base, used for both lines and totals: checkpointed so the
+    # month's deliveries and claims are scanned once.
+    per_base = cut_lineage(month_base_sla(deliveries, month)
+                           .join(checked_broadcast(coordinator_by_key(registry)), "base_key",
+                                 "left")
+                           .join(cost, "base_key", "left"))
     return recipient_digest(per_base, page_size)

@@ -30,8 +30,11 @@ def lead_time_compare(parcels: DataFrame, period_col: str, a, b, by=("base",), s
                       null_as_zero: bool = False, id_col: str = "shipment_id") -> DataFrame:
     """Two periods side by side per group with volume and stage deltas; a
     group missing from one side has nulls there and null deltas."""
-    both = stage_lead_times(parcels.where(F.col(period_col).isin(a, b)), (*by, period_col),
-                            stages, null_as_zero, id_col)
+    from waybill.session import cut_lineage
+    # Both sides come from one aggregate (groups x 2 rows), checkpointed so
+    # the parcels are scanned once.
+    both = cut_lineage(stage_lead_times(parcels.where(F.col(period_col).isin(a, b)),
+                                        (*by, period_col), stages, null_as_zero, id_col))
     cols = ["parcels"] + [f"mean_{s}" for s in stages] + ["mean_total"]
     left = both.where(F.col(period_col) == a).select(
         *[F.col(k).alias(f"_ka_{k}") for k in by], *[F.col(c).alias(f"{c}_a") for c in cols])

@@ -546,12 +546,13 @@ def sla_grid(deliveries: DataFrame, month: str = "2024-05", last_n: int = 7) ->
         delivery_facts(deliveries).where(~F.col("is_excluded")
                                          & in_range("due_date", p_first, last)),
         _count_spec(), keys=["due_date"])
-    # The latest dates with data: at most one row per day of the month.
-    latest_days = (daily.where(in_range("due_date", first, last)).select("due_date").distinct()
-                   .withColumn("r", F.row_number().over(Window.orderBy(F.col("due_date").desc())))
-                   .where(F.col("r") <= last_n).select("due_date", F.lit(True).alias("recent")))
-    tagged = daily.join(F.broadcast(latest_days), "due_date", "left")
     in_month = in_range("due_date", first, last)
+    # The latest dates with data: a dense rank of the month's days over the
+    # small per-(day, base) table (bounded by days x bases), so the facts are
+    # not scanned again to find them.
+    day_rank = F.dense_rank().over(Window.orderBy(F.when(in_month, F.col("due_date"))
+                                                  .desc_nulls_last()))
+    tagged = daily.withColumn("recent", in_month & (day_rank <= last_n))
     periods = F.filter(F.array(
         F.when(~in_month, F.lit("prior_month")),
         F.when(in_month, F.lit("month")),
