@@ -1,7 +1,6 @@
 """Data-quality jobs: reference SQL where the result is fixed, and
 hand-built inputs for header resolution, drift and reconciliation."""
 
-
 import pytest
 
 from conftest import assert_same, duck
