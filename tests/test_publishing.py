@@ -75,3 +75,24 @@ def test_ingest_quarantines_rows_and_files(spark):
     assert reasons == ["missing_column:due_date", "missing_shipment_id"]
     ledger = {r["source_file"]: r for r in spark.read.parquet(f"{out}/ledger").collect()}
     assert ledger["a.csv"]["rows_read"] == 3 and ledger["a.csv"]["copies_dropped"] == 1
+
+
+def test_chunked_export_caps_every_chunk_and_writes_its_manifest(spark, sf01, tmp_path):
+    import glob
+
+    from waybill.sinks.writers import write_chunked
+    from waybill.sources.tables import read_table
+    d = read_table(spark, sf01, "deliveries")
+    n = d.count()
+    cap = 1000
+    manifest = {r.chunk: r.rows for r in
+                write_chunked(d, str(tmp_path / "chunks"), cap,
+                              manifest_path=str(tmp_path / "manifest")).collect()}
+    chunks = -(-n // cap)
+    assert sorted(manifest) == list(range(1, chunks + 1))
+    assert all(manifest[c] == cap for c in range(1, chunks)) and manifest[chunks] == n - (chunks - 1) * cap
+    for c in manifest:
+        assert len(glob.glob(str(tmp_path / "chunks" / f"chunk={c}" / "*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "manifest")).count() == chunks
+    written = spark.read.parquet(str(tmp_path / "chunks")).drop("chunk")
+    assert written.exceptAll(d).count() == 0 and d.exceptAll(written).count() == 0

@@ -514,11 +514,12 @@ SELECT coalesce(regexp_replace({q.bk('base')}, '[^A-Z0-9-]', '_', 'g'), 'SEM_BAS
 
 def run_chunked_export(spark: SparkSession, data_dir: str, max_rows: int = 1_000_000,
                        out_dir: str | None = None) -> DataFrame:
-    """Write the delivery export in files of at most ``max_rows`` rows and
-    return the chunk manifest."""
+    """Write the delivery export in files of at most ``max_rows`` rows, one
+    file per chunk, and write and return the chunk manifest."""
     from waybill.sinks.writers import write_chunked
     out = _out(spark, "chunked_export", out_dir)
-    return write_chunked(read_table(spark, data_dir, "deliveries"), f"{out}/chunks", max_rows)
+    return write_chunked(read_table(spark, data_dir, "deliveries"), f"{out}/chunks", max_rows,
+                         manifest_path=f"{out}/manifest")
 
 
 CHUNKED_EXPORT_SQL = """

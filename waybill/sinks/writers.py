@@ -35,9 +35,11 @@ def write_by_key(df: DataFrame, key_col: str, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000) -> DataFrame:
+def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000,
+                  manifest_path: str | None = None) -> DataFrame:
     """Split ``df`` into files of exactly ``max_rows`` rows (the last holds
-    the rest) and return the manifest ``(chunk, rows)``.
+    the rest) and return the manifest ``(chunk, rows)``, also written to
+    ``manifest_path`` when given.
 
     Each row gets a global position from its partition's offset plus its
     index inside the partition: a count per input partition (a table with one
@@ -62,5 +64,9 @@ def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000) -> DataFr
     out = positioned.select(*df.columns, chunk.alias("chunk"))
     out.repartition("chunk").write.mode("overwrite").partitionBy("chunk").parquet(path)
     written = spark.read.parquet(path)
-    return (written.groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.col("chunk").cast("int").alias("chunk"), "rows"))
+    manifest = (written.groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.col("chunk").cast("int").alias("chunk"), "rows"))
+    if manifest_path is None:
+        return manifest
+    write_table(manifest.coalesce(1), manifest_path)
+    return spark.read.parquet(manifest_path)
