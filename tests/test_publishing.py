@@ -1,5 +1,6 @@
 """Publishing, caching and ingest: reference SQL, reruns and cache reuse."""
 
+import os
 import tempfile
 
 import pytest
@@ -49,6 +50,11 @@ def test_cache_reuse_and_force(spark, sf001):
     def rows(df):
         return sorted(map(str, df.collect()))
     assert rows(a) == rows(b) == rows(c)
+    # Other input files invalidate the entry: the month is built again.
+    other = read_table(spark, os.path.join(os.path.dirname(sf001), "odd"), "deliveries")
+    _, reused_other = pb.cached_month_sla(other, "2024-05", root)
+    _, reused_again = pb.cached_month_sla(other, "2024-05", root)
+    assert (reused_other, reused_again) == (False, True)
 
 
 def test_delivery_export_ingest(spark, sf01, con):

@@ -15,7 +15,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import uuid
 
@@ -30,42 +29,6 @@ from waybill.sinks.writers import write_table
 from waybill.sources.tables import read_table
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    p, fs = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
 # ---------------------------------------------------------------- versioned publish
 
 def publish_report(tables: dict[str, DataFrame], store: str, run_date: str,
@@ -126,44 +89,57 @@ SELECT 'sla_all', DATE '2024-07-01', count(*) FROM (SELECT DISTINCT {q.bk('base'
 
 # ---------------------------------------------------------------- month cache
 
-def _fingerprint(df: DataFrame) -> list[str]:
-    """The input files of a DataFrame with their sizes and change times."""
+def input_fingerprint(df: DataFrame) -> str:
+    """One hash over the input files of ``df``: path, size and change time
+    of each, from a ``binaryFile`` listing (file contents are not read)."""
     spark = df.sparkSession
-    out = []
-    for f in sorted(df.inputFiles()):
-        p, fs = _fs(spark, f)
-        st = fs.getFileStatus(p)
-        out.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return out
+    files = (spark.read.format("binaryFile").load(sorted(df.inputFiles()))
+             .select(F.concat_ws("|", "path", "length", "modificationTime").alias("f")))
+    return files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list("f")), ","), 256)
+                     .alias("h")).first()["h"]
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when it does not exist (yet)."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
 
 
 def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
                      force: bool = False) -> tuple[DataFrame, bool]:
     """Per-base SLA of a closed month, read from the cache when a complete
     entry built from the same input files exists; else computed, stored as a
-    new entry and read back. Returns (result, reused)."""
+    new entry and read back. Returns (result, reused).
+
+    Each build writes its result to a new version folder, then appends one
+    row (month, version, input fingerprint) to the cache's entry table; an
+    entry is appended only after its data is written, so every entry points
+    at complete data. An entry whose data cannot be read counts as missing.
+    """
     spark = deliveries.sparkSession
-    month_dir = f"{cache_root}/month={month}"
-    fingerprint = _fingerprint(deliveries)
+    fingerprint = input_fingerprint(deliveries)
+    entries_path = f"{cache_root}/entries"
     if not force:
-        for version in reversed(_list_dirs(spark, month_dir)):
-            meta = _read_text(spark, f"{month_dir}/{version}/_entry.json")
-            if meta is None:
-                continue
-            try:
-                entry = json.loads(meta)
-            except ValueError:
-                continue
-            if entry.get("inputs") == fingerprint and entry.get("month") == month:
-                p, fs = _fs(spark, f"{month_dir}/{version}/data/_SUCCESS")
-                if fs.exists(p):
-                    return spark.read.parquet(f"{month_dir}/{version}/data"), True
+        entries = _read_or_none(spark, entries_path)
+        if entries is not None:
+            hits = (entries.where((F.col("month") == month)
+                                  & (F.col("fingerprint") == fingerprint))
+                    .orderBy(F.col("version").desc()).limit(1).collect())
+            for hit in hits:
+                cached = _read_or_none(spark, hit["path"])
+                if cached is not None:
+                    return cached, True
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{month_dir}/{version}"
-    write_table(month_base_sla(deliveries, month).coalesce(1), f"{target}/data")
-    _write_text(spark, f"{target}/_entry.json",
-                json.dumps({"month": month, "inputs": fingerprint}))
-    return spark.read.parquet(f"{target}/data"), False
+    target = f"{cache_root}/data/month={month}/{version}"
+    write_table(month_base_sla(deliveries, month).coalesce(1), target)
+    entry = spark.createDataFrame([(month, version, fingerprint, target)],
+                                  "month string, version string, fingerprint string, path string")
+    entry.write.mode("append").parquet(entries_path)
+    return spark.read.parquet(target), False
 
 
 def run_closed_month_sla_cache(spark: SparkSession, data_dir: str, month: str = "2024-05",

@@ -21,6 +21,16 @@ from waybill.functions.flags import excluded_shift, on_time
 from waybill.functions.keys import base_key
 
 
+def _is_single_file(spark: SparkSession, source: str) -> bool:
+    """True when ``source`` names one file rather than a folder or glob: a
+    ``binaryFile`` listing of it (contents not read) is that file itself."""
+    if any(ch in source for ch in "*?["):
+        return False
+    listed = spark.read.format("binaryFile").load(source).select("path").limit(2).collect()
+    name = source.rstrip("/").split(":", 1)[-1]
+    return len(listed) == 1 and listed[0]["path"].endswith(name)
+
+
 def stream_files(spark: SparkSession, source: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over ``source``: a folder (or glob) of export
@@ -29,11 +39,9 @@ def stream_files(spark: SparkSession, source: str, schema,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not any(ch in source for ch in "*?[") and fs.isFile(path):
-        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    if _is_single_file(spark, source):
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
