@@ -194,7 +194,6 @@ def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
     table, the ledger), so they are checkpointed once in the shared folder:
     the fact-sized aggregate runs once instead of once per output.
     """
-    from waybill.operators.dims import checked_broadcast
     from waybill.session import cut_lineage
     spark = raw.sparkSession
     counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
@@ -202,7 +201,10 @@ def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
     missing_col = F.concat_ws(",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED])
     bad_files = per_file.select("source_file", missing_col.alias("_missing")).where(
         F.col("_missing") != "")
-    tagged = counted.join(checked_broadcast(bad_files), "source_file", "left")
+    # A plain join: the per-file table is measured at run time by adaptive
+    # execution and broadcast when small; an up-front size check would scan
+    # the whole export once more.
+    tagged = counted.join(bad_files, "source_file", "left")
     row_reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"missing_{c}"))
                                     for c in REQUIRED])
     reason = (F.when(F.col("_missing").isNotNull(), F.concat(F.lit("missing_column:"),
