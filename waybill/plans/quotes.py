@@ -50,7 +50,12 @@ def quote_offers(responses: DataFrame, postcode_col: str = "postcode",
     price = F.when(_set(o["custom_price"]), o["custom_price"]).otherwise(o["price"])
     days = F.when(_set(o["custom_delivery_time"]), o["custom_delivery_time"]).otherwise(
         o["delivery_time"])
-    return (parsed.select(*keep, "postcode", F.posexplode("offers").alias("offer_no", "o"))
+    # The outer form keeps Spark from adding a non-empty-array filter below
+    # the parse, which would parse every response twice; responses without
+    # offers give one null position here and are dropped.
+    exploded = (parsed.select(*keep, "postcode", F.posexplode_outer("offers").alias("offer_no", "o"))
+                .where(F.col("offer_no").isNotNull()))
+    return (exploded
             .select(*keep, "postcode", (F.col("offer_no") + 1).alias("offer_no"),
                     o["company"]["name"].alias("carrier"), o["name"].alias("service"),
                     F.trim(price).try_cast("decimal(18,2)").alias("price"),
