@@ -68,7 +68,11 @@ def upsert_history(batch: DataFrame, history_path: str) -> DataFrame:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
     newest = F.struct(F.col("loaded_at").alias("_at"), *[F.col(c) for c in METRIC_COLUMNS])
-    merged = (merged_input.groupBy("day", "base_key").agg(F.max(newest).alias("_r"))
+    # A day holds one row per base and load, a bounded count: clustering the
+    # merge by day writes one file per day partition, and the per-key
+    # aggregate reuses that clustering instead of shuffling again.
+    merged = (merged_input.repartition("day").groupBy("day", "base_key")
+              .agg(F.max(newest).alias("_r"))
               .select("day", "base_key", *[F.col("_r." + c).alias(c) for c in METRIC_COLUMNS]))
     merged = cut_lineage(merged)
     write_table(merged, history_path, partition_by=["day"])
