@@ -102,3 +102,32 @@ def test_chunked_export_caps_every_chunk_and_writes_its_manifest(spark, sf01, tm
     assert spark.read.parquet(str(tmp_path / "manifest")).count() == chunks
     written = spark.read.parquet(str(tmp_path / "chunks")).drop("chunk")
     assert written.exceptAll(d).count() == 0 and d.exceptAll(written).count() == 0
+
+
+def test_per_key_extracts_split_a_hot_key_and_keep_small_keys_whole(spark, tmp_path):
+    import glob
+
+    from waybill.sinks.writers import write_by_key
+    # One key holds a third of the rows, one key is null, the rest are small;
+    # repeated rows are kept.
+    rows = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).when(F.col("id") % 97 == 1, F.lit(None))
+        .otherwise(F.concat(F.lit("K"), (F.col("id") % 40).cast("string"))).alias("key"),
+        (F.col("id") % 1000).alias("value"))
+    rows = rows.unionByName(rows.limit(500))
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        written = write_by_key(rows, "key", str(tmp_path / "by_key")).select(*rows.columns)
+        assert written.exceptAll(rows).count() == 0 and rows.exceptAll(written).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    # Far under the file cap, the hot key is still written by several tasks.
+    assert len(glob.glob(str(tmp_path / "by_key" / "key=HOT" / "*.parquet"))) >= 2
+    assert len(glob.glob(str(tmp_path / "by_key" / "key=K1" / "*.parquet"))) == 1
+
+    capped = write_by_key(rows, "key", str(tmp_path / "capped"), max_records_per_file=5_000)
+    assert capped.count() == rows.count()
+    hot_files = glob.glob(str(tmp_path / "capped" / "key=HOT" / "*.parquet"))
+    assert len(hot_files) >= 4
+    assert all(spark.read.parquet(f).count() <= 5_000 for f in hot_files)

@@ -25,14 +25,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
-def write_by_key(df: DataFrame, key_col: str, path: str) -> DataFrame:
-    """One folder per value of ``key_col`` (``key=<value>``). Rows are
-    clustered by key first so each task writes few files; a hot key is spread
-    over several tasks by a deterministic row hash (safe under task retries)."""
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
-    clustered = df.repartition(key_col, spread)
-    clustered.write.mode("overwrite").partitionBy(key_col).parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_by_key(df: DataFrame, key_col: str, path: str,
+                 max_records_per_file: int = 1_000_000) -> DataFrame:
+    """One folder per value of ``key_col`` (``key=<value>``).
+
+    Rows are rebalanced by key: with adaptive execution, small keys keep to
+    one task (one file per folder) and the partition of a hot key is split
+    to the advisory partition size, so a key holding a third of the rows is
+    written by many tasks in parallel. Files are capped at
+    ``max_records_per_file`` rows. Without adaptive execution a hot key is
+    spread over several tasks by a deterministic row hash instead (safe
+    under task retries)."""
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.enabled", "true") == "true":
+        clustered = df.hint("rebalance", key_col)
+    else:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(8))
+        clustered = df.repartition(key_col, spread)
+    (clustered.write.mode("overwrite").partitionBy(key_col)
+     .option("maxRecordsPerFile", max_records_per_file).parquet(path))
+    return spark.read.parquet(path)
 
 
 def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000,
