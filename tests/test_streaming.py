@@ -38,24 +38,34 @@ def _split_exports(spark, sf01, folder, parts):
 
 
 def test_restart_and_replay_do_not_double_count(spark, sf01, con):
+    import glob
     folder = tempfile.mkdtemp(prefix="waybill-stream-")
     d, parts = _split_exports(spark, sf01, folder, 4)
     src = f"{folder}/src"
     os.makedirs(src)
-    ck, log = f"{folder}/ck", f"{folder}/log"
+    ck, table_path = f"{folder}/ck", f"{folder}/current"
     # First run sees half of the files, in shuffled order, one per batch.
     for path, chunk in parts[:2]:
         chunk.write.parquet(path)
-    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, log, 1).awaitTermination()
+    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, table_path, 1).awaitTermination()
     # The rest arrives later; the restart resumes from the checkpoint.
     for path, chunk in parts[2:]:
         chunk.write.parquet(path)
-    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, log, 1).awaitTermination()
+    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, table_path, 1).awaitTermination()
     # A third run with nothing new changes nothing.
-    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, log, 1).awaitTermination()
-    table = rf.daily_sla_table(spark, log)
+    rf.refresh_daily_sla(spark, f"{src}/*", d.schema, ck, table_path, 1).awaitTermination()
+    table = rf.daily_sla_table(spark, table_path)
     assert_same(table, con, rf.INCREMENTAL_DELIVERY_REFRESH_SQL)
-    # Replaying a batch's write (same batch id) leaves the log unchanged.
-    batch = spark.read.parquet(log).where(F.col("batch_id") == 0).drop("batch_id")
-    rf._write_updates(log)(batch.cache(), 0)
-    assert_same(rf.daily_sla_table(spark, log), con, rf.INCREMENTAL_DELIVERY_REFRESH_SQL)
+    # Four batches ran, yet the table holds one row per key and one file per
+    # month partition.
+    stored = spark.read.parquet(table_path)
+    assert stored.agg(F.max("batch_id")).first()[0] == 3
+    assert stored.count() == stored.select("due_date", "base_key").distinct().count()
+    months = stored.select("month").distinct().count()
+    assert len(glob.glob(f"{table_path}/month=*/*.parquet")) == months
+    # Replaying the last batch's write (same batch id, same running totals)
+    # leaves the table unchanged.
+    last = stored.where(F.col("batch_id") == 3).drop("batch_id").select(
+        "due_date", "base_key", "total", "on_time")
+    rf._merge_updates(table_path, ["due_date", "base_key"], "due_date")(last.cache(), 3)
+    assert_same(rf.daily_sla_table(spark, table_path), con, rf.INCREMENTAL_DELIVERY_REFRESH_SQL)

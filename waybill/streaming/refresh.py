@@ -2,10 +2,12 @@
 
 New export files are read as a file stream; a stateful streaming aggregation
 keeps the running totals per key in the checkpointed state store, and each
-micro-batch's updated keys are written by ``foreachBatch`` into an update log
-partitioned by batch id. Writing a batch replaces only its own partition, so
-a replayed batch (after a failure between the write and the commit) leaves
-the log unchanged; the current table is the newest update of every key.
+micro-batch's updated keys are merged by ``foreachBatch`` into a current
+table partitioned by month. A batch rewrites only the month partitions it
+touches (dynamic partition overwrite), and the newest batch wins per key.
+Update-mode rows carry the full running totals, so a replayed batch (after a
+failure between the write and the commit) writes the same values again, and
+the table stays one row per key however many batches have run.
 
 The key space (days x bases) is bounded, so the state needs no watermark and
 late files are always counted, which keeps the result equal to a batch run.
@@ -45,30 +47,57 @@ def stream_files(spark: SparkSession, source: str, schema,
     return reader.parquet(source)
 
 
-def _write_updates(log_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+def _merge_updates(table_path: str, keys: list[str], day_col: str):
+    """A ``foreachBatch`` function merging a batch of updated keys into the
+    current table at ``table_path``, partitioned by the month of ``day_col``
+    (a batch of exports touches one or two months, and a month folder holds
+    at most one row per day and base)."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        from waybill.session import cut_lineage
         from waybill.sinks.writers import write_table
-        write_table(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path,
-                    partition_by=["batch_id"])
-    return write
-
-
-def current_from_log(spark: SparkSession, log_path: str, keys: list[str],
-                     values: list[str]) -> DataFrame:
-    """Newest value of every key in an update log (greatest batch id)."""
-    log = spark.read.parquet(log_path)
-    newest = F.max_by(F.struct(*values), "batch_id")
-    return log.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col("_v." + v).alias(v) for v in values])
-
-
-def start_upsert_stream(aggregated: DataFrame, checkpoint: str, log_path: str,
-                        available_now: bool = True,
+        spark = batch.sparkSession
+        updates = batch.select("*", F.lit(batch_id).cast("long").alias("batch_id"),
+                               F.trunc(day_col, "month").alias("month"))
+        try:
+            existing = spark.read.parquet(table_path)
+        except Exception as exc:  # no table yet: the batch is the table
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc) \
+                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            write_table(updates.repartition("month"), table_path, partition_by=["month"])
+            return
+        # The batch rows (one per updated key) are used twice below.
+        updates = updates.persist()
+        try:
+            # Distinct months of one batch: bounded by the calendar, not the data.
+            months = updates.select("month").distinct()
+            touched = existing.join(F.broadcast(months), "month", "left_semi")
+            values = [c for c in updates.columns if c not in keys and c != "month"]
+            newest = F.max_by(F.struct(*values), "batch_id")
+            current = (touched.unionByName(updates).repartition("month")
+                       .groupBy("month", *keys).agg(newest.alias("_v"))
+                       .select(*keys, *[F.col("_v." + v).alias(v) for v in values], "month"))
+            # The rows are read from the partitions about to be replaced: cut
+            # the lineage before overwriting them.
+            write_table(cut_lineage(current), table_path, partition_by=["month"])
+        finally:
+            updates.unpersist()
+    return merge
+
+
+def read_current(spark: SparkSession, table_path: str, keys: list[str],
+                 values: list[str]) -> DataFrame:
+    """The current table: one row per key, with the batch that last set it."""
+    return spark.read.parquet(table_path).select(*keys, *values)
+
+
+def start_upsert_stream(aggregated: DataFrame, checkpoint: str, table_path: str,
+                        keys: list[str], day_col: str, available_now: bool = True,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Run a streaming aggregate into an update log with a checkpoint."""
+    """Run a streaming aggregate into a current table with a checkpoint."""
     writer = (aggregated.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_write_updates(log_path)))
+              .foreachBatch(_merge_updates(table_path, keys, day_col)))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -87,16 +116,18 @@ def daily_sla_counts(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.count_if("ot").alias("on_time"))
 
 
-def refresh_daily_sla(spark: SparkSession, source: str, schema, checkpoint: str, log_path: str,
+def refresh_daily_sla(spark: SparkSession, source: str, schema, checkpoint: str, table_path: str,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume) the incremental daily base SLA refresh over the
-    Parquet export files under ``source``."""
+    Parquet export files under ``source``, into the current table at
+    ``table_path`` (partitioned by due month)."""
     stream = stream_files(spark, source, schema, max_files_per_trigger)
-    return start_upsert_stream(daily_sla_counts(stream), checkpoint, log_path)
+    return start_upsert_stream(daily_sla_counts(stream), checkpoint, table_path,
+                               ["due_date", "base_key"], "due_date")
 
 
-def daily_sla_table(spark: SparkSession, log_path: str) -> DataFrame:
-    cur = current_from_log(spark, log_path, ["due_date", "base_key"], ["total", "on_time"])
+def daily_sla_table(spark: SparkSession, table_path: str) -> DataFrame:
+    cur = read_current(spark, table_path, ["due_date", "base_key"], ["total", "on_time"])
     return cur.select("due_date", "base_key", "total", "on_time",
                       (F.col("on_time") / F.col("total")).alias("sla"))
 
@@ -110,9 +141,9 @@ def run_incremental_delivery_refresh(spark: SparkSession, data_dir: str,
     state = state_dir or run_dir(spark, "incremental_delivery_refresh")
     schema = read_table(spark, data_dir, "deliveries").schema
     query = refresh_daily_sla(spark, table_path(data_dir, "deliveries"), schema,
-                              f"{state}/checkpoint", f"{state}/updates")
+                              f"{state}/checkpoint", f"{state}/current")
     query.awaitTermination()
-    return daily_sla_table(spark, f"{state}/updates")
+    return daily_sla_table(spark, f"{state}/current")
 
 
 # ---------------------------------------------------------------- retained
@@ -124,9 +155,10 @@ def retained_counts(stream: DataFrame) -> DataFrame:
 
 
 def refresh_retained_counts(spark: SparkSession, source: str, schema, checkpoint: str,
-                            log_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            table_path: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = stream_files(spark, source, schema, max_files_per_trigger)
-    return start_upsert_stream(retained_counts(stream), checkpoint, log_path)
+    return start_upsert_stream(retained_counts(stream), checkpoint, table_path,
+                               ["snapshot_day", "base_key"], "snapshot_day")
 
 
 def day_over_day(counts: DataFrame) -> DataFrame:
@@ -159,10 +191,9 @@ def run_retained_stream_diff(spark: SparkSession, data_dir: str,
     state = state_dir or run_dir(spark, "retained_stream_diff")
     schema = read_table(spark, data_dir, "retained_parcels").schema
     query = refresh_retained_counts(spark, table_path(data_dir, "retained_parcels"), schema,
-                                    f"{state}/checkpoint", f"{state}/updates")
+                                    f"{state}/checkpoint", f"{state}/current")
     query.awaitTermination()
-    counts = current_from_log(spark, f"{state}/updates", ["snapshot_day", "base_key"],
-                              ["parcels"])
+    counts = read_current(spark, f"{state}/current", ["snapshot_day", "base_key"], ["parcels"])
     return day_over_day(counts)
 
 
