@@ -131,3 +131,16 @@ def test_per_key_extracts_split_a_hot_key_and_keep_small_keys_whole(spark, tmp_p
     hot_files = glob.glob(str(tmp_path / "capped" / "key=HOT" / "*.parquet"))
     assert len(hot_files) >= 4
     assert all(spark.read.parquet(f).count() <= 5_000 for f in hot_files)
+
+
+def test_input_fingerprint_follows_file_changes_not_order(spark, tmp_path):
+    import glob
+    folder = str(tmp_path / "exports")
+    spark.range(1000).repartition(4).write.parquet(folder)
+    files = sorted(glob.glob(f"{folder}/*.parquet"))
+    first = pb.input_fingerprint(spark.read.parquet(folder))
+    assert pb.input_fingerprint(spark.read.parquet(*reversed(files))) == first
+    stat = os.stat(files[0])
+    os.utime(files[0], ns=(stat.st_atime_ns, stat.st_mtime_ns + 5_000_000_000))
+    assert pb.input_fingerprint(spark.read.parquet(folder)) != first
+    assert pb.input_fingerprint(spark.read.parquet(*files[1:])) != first

@@ -91,12 +91,19 @@ SELECT 'sla_all', DATE '2024-07-01', count(*) FROM (SELECT DISTINCT {q.bk('base'
 
 def input_fingerprint(df: DataFrame) -> str:
     """One hash over the input files of ``df``: path, size and change time
-    of each, from a ``binaryFile`` listing (file contents are not read)."""
+    of each, from a ``binaryFile`` listing (file contents are not read).
+
+    Each file's descriptor is hashed twice (two seeds) and the hashes are
+    combined by XOR with the file count, an order-free aggregate that Spark
+    combines partially, so no task holds the list of files."""
     spark = df.sparkSession
     files = (spark.read.format("binaryFile").load(sorted(df.inputFiles()))
              .select(F.concat_ws("|", "path", "length", "modificationTime").alias("f")))
-    return files.agg(F.sha2(F.array_join(F.sort_array(F.collect_list("f")), ","), 256)
-                     .alias("h")).first()["h"]
+    combined = files.agg(F.count(F.lit(1)).alias("n"),
+                         F.bit_xor(F.xxhash64(F.lit(1), "f")).alias("a"),
+                         F.bit_xor(F.xxhash64(F.lit(2), "f")).alias("b"))
+    return combined.select(F.concat_ws("-", F.col("n").cast("string"), F.hex("a"), F.hex("b"))
+                           .alias("h")).first()["h"]
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
