@@ -14,7 +14,8 @@ from waybill.plans import probes, quotes
 
 # Made-up quote responses for the test: carriers, prices and postcodes are
 # invented; they include an error object, broken text, an empty answer,
-# numbers sent as numbers, and custom values that are zero or blank.
+# numbers sent as numbers, custom values that are zero or blank, and a
+# postcode longer than eight digits.
 RESPONSES = [
     ("01310-100", json.dumps([
         {"id": "1", "name": "PAC", "price": "25.10", "custom_price": "22.90",
@@ -28,6 +29,8 @@ RESPONSES = [
     ("20000-000", json.dumps({"error": "Token inválido"})),
     ("30100000", "<html>gateway timeout</html>"),
     ("40000000", "[]"),
+    ("123456789", json.dumps([{"name": "Mini", "price": "9.90", "company": {"name": "Loggi"},
+                               "delivery_time": "5"}])),
     (None, None),
 ]
 

@@ -20,9 +20,11 @@ OFFER_SCHEMA = ("array<struct<id:string, name:string, price:string, custom_price
 
 
 def postcode8(c) -> Column:
-    """Postcode as eight digits: non-digits dropped, left-padded with zeros."""
+    """Postcode digits left-padded with zeros to eight: non-digits dropped; a
+    longer value is kept whole (``lpad`` alone would cut it to eight)."""
     digits = F.regexp_replace(F.col(c) if isinstance(c, str) else c, "[^0-9]", "")
-    return F.when(digits != "", F.lpad(digits, 8, "0"))
+    return (F.when(digits == "", F.lit(None).cast("string"))
+            .when(F.length(digits) < 8, F.lpad(digits, 8, "0")).otherwise(digits))
 
 
 def _set(c: Column) -> Column:
