@@ -55,6 +55,11 @@ def test_workbooks_inventory_and_rows(spark, tmp_path):
                            ("Entregas", None, "Y"), ("Planilha1", "9", None)], key=str)
     every = scan_workbooks(ok, sheets="*").count()
     assert every == 5
+    # Rows leave the worker in small batches without loss or change.
+    def full(df):
+        return sorted(((r["path"], r["sheet"], r["row_number"], sorted(r["cells"].items(), key=str))
+                       for r in df.collect()), key=str)
+    assert full(scan_workbooks(ok, sheets="*", rows_per_batch=2)) == full(scan_workbooks(ok, sheets="*"))
 
 
 def test_newest_export_by_priority_time_and_month(spark, tmp_path):

@@ -128,17 +128,26 @@ def workbook_inventory(files: DataFrame, expected_first_sheet: str | None = None
 
 
 def scan_workbooks(files: DataFrame, sheets: str | list[str] | None = None,
-                   header_row: int = 0) -> DataFrame:
+                   header_row: int = 0, rows_per_batch: int = 10_000) -> DataFrame:
     """Long-form rows of the chosen sheets: ``None`` is the first sheet,
     ``'*'`` all sheets, else the named ones. The row at ``header_row`` holds
-    the headers; each later row becomes a header -> value map."""
+    the headers; each later row becomes a header -> value map. Rows leave the
+    Python worker in Arrow batches of at most ``rows_per_batch``, so a task's
+    memory holds its compressed files and one batch of rows, not every row
+    of every file it reads."""
     import pyarrow as pa
 
     schema = "path string, sheet string, row_number int, cells map<string,string>"
+    arrow_schema = pa.schema([("path", pa.string()), ("sheet", pa.string()),
+                              ("row_number", pa.int32()),
+                              ("cells", pa.map_(pa.string(), pa.string()))])
+
+    def empty():
+        return {"path": [], "sheet": [], "row_number": [], "cells": []}
 
     def read(batches):
+        out = empty()
         for batch in batches:
-            out = {"path": [], "sheet": [], "row_number": [], "cells": []}
             for p, content in zip(batch.column("path").to_pylist(),
                                   batch.column("content").to_pylist()):
                 with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -165,10 +174,11 @@ def scan_workbooks(files: DataFrame, sheets: str | list[str] | None = None,
                             out["sheet"].append(name)
                             out["row_number"].append(i)
                             out["cells"].append(cells)
-            yield pa.RecordBatch.from_pydict(
-                out, schema=pa.schema([("path", pa.string()), ("sheet", pa.string()),
-                                       ("row_number", pa.int32()),
-                                       ("cells", pa.map_(pa.string(), pa.string()))]))
+                            if len(out["path"]) >= rows_per_batch:
+                                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                                out = empty()
+        if out["path"]:
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return files.select("path", "content").mapInArrow(read, schema)
 
