@@ -69,3 +69,30 @@ def test_restart_and_replay_do_not_double_count(spark, sf01, con):
         "due_date", "base_key", "total", "on_time")
     rf._merge_updates(table_path, ["due_date", "base_key"], "due_date")(last.cache(), 3)
     assert_same(rf.daily_sla_table(spark, table_path), con, rf.INCREMENTAL_DELIVERY_REFRESH_SQL)
+
+
+def test_merge_keeps_untouched_keys_and_newest_values(spark, tmp_path):
+    from waybill.streaming.refresh import _merge_updates, read_current
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "d string, base_key string, total long, on_time long").select(
+            F.col("d").cast("date").alias("due_date"), "base_key", "total", "on_time")
+
+    table_path = str(tmp_path / "current")
+    merge = _merge_updates(table_path, ["due_date", "base_key"], "due_date")
+    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    # Partition values read back as text must still merge.
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        merge(batch([("2024-05-01", "A", 3, 2), ("2024-05-02", "A", 4, 4),
+                     ("2024-06-02", "B", 1, 1)]), 0)
+        merge(batch([("2024-05-01", "A", 5, 3), ("2024-07-09", None, 2, 0)]), 1)
+        merge(batch([("2024-05-01", "A", 5, 3), ("2024-07-09", None, 2, 0)]), 1)
+        got = sorted(tuple(r) for r in read_current(
+            spark, table_path, ["due_date", "base_key"], ["total", "on_time"])
+            .select(F.col("due_date").cast("string"), "base_key", "total", "on_time").collect(),
+            key=str)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    assert got == sorted([("2024-05-01", "A", 5, 3), ("2024-05-02", "A", 4, 4),
+                          ("2024-06-02", "B", 1, 1), ("2024-07-09", None, 2, 0)], key=str)

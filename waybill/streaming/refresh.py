@@ -71,6 +71,8 @@ def _merge_updates(table_path: str, keys: list[str], day_col: str):
         try:
             # Distinct months of one batch: bounded by the calendar, not the data.
             months = updates.select("month").distinct()
+            # The partition value's type comes from discovery; fix it to a date.
+            existing = existing.withColumn("month", F.col("month").cast("date"))
             touched = existing.join(F.broadcast(months), "month", "left_semi")
             values = [c for c in updates.columns if c not in keys and c != "month"]
             newest = F.max_by(F.struct(*values), "batch_id")
