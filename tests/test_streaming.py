@@ -88,10 +88,9 @@ def test_merge_keeps_untouched_keys_and_newest_values(spark, tmp_path):
                      ("2024-06-02", "B", 1, 1)]), 0)
         merge(batch([("2024-05-01", "A", 5, 3), ("2024-07-09", None, 2, 0)]), 1)
         merge(batch([("2024-05-01", "A", 5, 3), ("2024-07-09", None, 2, 0)]), 1)
-        got = sorted(tuple(r) for r in read_current(
-            spark, table_path, ["due_date", "base_key"], ["total", "on_time"])
-            .select(F.col("due_date").cast("string"), "base_key", "total", "on_time").collect(),
-            key=str)
+        current = read_current(spark, table_path, ["due_date", "base_key"], ["total", "on_time"])
+        got = sorted((tuple(r) for r in current.select(
+            F.col("due_date").cast("string"), "base_key", "total", "on_time").collect()), key=str)
     finally:
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
     assert got == sorted([("2024-05-01", "A", 5, 3), ("2024-05-02", "A", 4, 4),
