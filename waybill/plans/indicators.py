@@ -199,6 +199,9 @@ def streaks(days: DataFrame, key: str = "base_key", day: str = "day") -> DataFra
 
 
 def collapse_streaks(metrics: DataFrame) -> DataFrame:
+    """Runs of consecutive days on which a base key was flagged as collapsed
+    (start, end, length), cut at month ends; flags are read in any of the
+    exported spellings."""
     return streaks(flagged_days(metrics))
 
 

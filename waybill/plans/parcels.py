@@ -382,6 +382,9 @@ def append_snapshot(snapshot: DataFrame, history_path: str) -> DataFrame:
 
 def run_stalled_snapshot_history(spark: SparkSession, data_dir: str, day: str = "2024-07-01",
                                  history_path: str | None = None) -> DataFrame:
+    """Append the stalled-parcel export as the ``day`` snapshot of a dated
+    history (one row per parcel and day; loading the same day again replaces
+    it) and return that day's rows."""
     from waybill.session import run_dir
     path = history_path or run_dir(spark, "stalled_snapshot_history") + "/history"
     snap = stalled_snapshot(read_table(spark, data_dir, "parcel_status"), day)

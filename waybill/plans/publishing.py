@@ -235,6 +235,9 @@ def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def run_delivery_export_ingest(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
+    """Land all delivery exports as one typed, conformed table with derived
+    keys and flags, exact copies dropped and rejects kept aside (see
+    ``ingest_deliveries``); return the typed rows."""
     from waybill.session import run_dir
     out = out_dir or run_dir(spark, "delivery_export_ingest")
     return ingest_deliveries(read_table(spark, data_dir, "deliveries"), out)

@@ -76,6 +76,8 @@ def funnel_counts(funnel: DataFrame) -> DataFrame:
 
 def run_retained_funnel_counts(spark: SparkSession, data_dir: str,
                                day: str = "2024-06-30") -> DataFrame:
+    """Rows at each stage of the retained-parcel funnel for ``day``: the
+    start, then after the return, problem and custody exemptions."""
     return funnel_counts(retained_funnel(*_load(spark, data_dir), day=day))
 
 
