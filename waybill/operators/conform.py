@@ -50,6 +50,23 @@ def in_range(col: str, first: str, last: str):
     return F.col(col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
 
 
+# Month partition column of a landed delivery table (``yyyy-MM`` text).
+MONTH_PARTITION = "due_month"
+
+
+def prune_months(df: DataFrame, first: str, last: str,
+                 partition_col: str = MONTH_PARTITION) -> DataFrame:
+    """``df`` limited to the months of the inclusive day range [first, last]
+    on its month partition column when it has one, so that Spark skips whole
+    month folders of a landed table instead of opening every file; a table
+    without that column passes through unchanged. Spark does not derive this
+    filter from a range on the day column, so the caller keeps its own day
+    filter as well."""
+    if partition_col not in df.columns:
+        return df
+    return df.where(F.col(partition_col).between(F.lit(first[:7]), F.lit(last[:7])))
+
+
 def sla_columns(total: str = "total", on_time_col: str = "on_time"):
     """``late`` and ``sla`` from total and on-time counts."""
     return [(F.col(total) - F.col(on_time_col)).alias("late"),

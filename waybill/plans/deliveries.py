@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from waybill.functions.dates import file_name_date
 from waybill.functions.keys import base_key, is_child_parcel, safe_name, swap_style_name
-from waybill.operators.conform import DELIVERY_COLUMNS, delivery_facts, month_bounds
+from waybill.operators.conform import DELIVERY_COLUMNS, delivery_facts, month_bounds, prune_months
 from waybill.operators.dims import checked_broadcast, registry_by_key
 from waybill.plans import sqlparts as q
 from waybill.plans.calendar import report_day_candidates
@@ -42,7 +42,8 @@ def slice_filter(d: DataFrame, bases=None, cities=None, products=None) -> DataFr
 def delivery_slice(deliveries: DataFrame, start: str = "2024-03-01", end: str = "2024-04-01",
                    bases=None, cities=None, products=None) -> DataFrame:
     """Deliveries with due_date in [start, end) and optional selections."""
-    d = delivery_facts(deliveries).where(
+    last = (dt.date.fromisoformat(end) - dt.timedelta(days=1)).isoformat()
+    d = delivery_facts(prune_months(deliveries, start, last)).where(
         (F.col("due_date") >= F.lit(start).cast("date")) & (F.col("due_date") < F.lit(end).cast("date")))
     return slice_filter(d, bases, cities, products).select(*deliveries.columns)
 

@@ -20,7 +20,8 @@ from waybill.functions.dates import iso_week_label
 from waybill.functions.flags import late_flag
 from waybill.functions.keys import base_key, driver_key, shipment_key
 from waybill.operators.conform import (delivery_facts, in_range, month_bounds,
-                                       normalized_counts, prior_month, sla_columns)
+                                       normalized_counts, prior_month, prune_months,
+                                       sla_columns)
 from waybill.operators.dims import checked_broadcast, coordinator_by_key
 from waybill.plans import sqlparts as q
 from waybill.session import cut_lineage
@@ -248,14 +249,14 @@ def month_base_sla(deliveries: DataFrame, month: str, with_prior: bool = False,
     """Per base key for month ``M`` (shift exclusion): total, on_time, sla and,
     optionally, ``prior_sla`` of the month before, from one scan."""
     first, last = month_bounds(month)
-    d = delivery_facts(deliveries)
+    p_first, p_last = month_bounds(prior_month(month))
+    d = delivery_facts(prune_months(deliveries, p_first if with_prior else first, last))
     if exclude_shift:
         d = d.where(~F.col("is_excluded"))
     if not with_prior:
         agg = normalized_counts(d.where(in_range("due_date", first, last)), _count_spec())
         return agg.select("base_key", "total", "on_time",
                           (F.col("on_time") / F.col("total")).alias("sla"))
-    p_first, p_last = month_bounds(prior_month(month))
     cur = in_range("due_date", first, last)
     agg = normalized_counts(d.where(in_range("due_date", p_first, last)), {
         "total": cur, "on_time": cur & F.col("is_on_time"),
@@ -285,7 +286,7 @@ def monthly_sla_report(deliveries: DataFrame, registry: DataFrame,
 def removed_shift_rows(deliveries: DataFrame, month: str) -> DataFrame:
     """Rows of month ``M`` dropped from SLA because of the excluded shift."""
     first, last = month_bounds(month)
-    d = delivery_facts(deliveries)
+    d = delivery_facts(prune_months(deliveries, first, last))
     return (d.where(in_range("due_date", first, last) & F.col("is_excluded"))
             .select(*deliveries.columns))
 
@@ -424,7 +425,8 @@ def below_target(deliveries: DataFrame, month: str = "2024-05", target: float =
     """Bases under target in month ``M``, and drivers under target listed once
     under every base they served, with the driver's overall figures."""
     first, last = month_bounds(month)
-    d = delivery_facts(deliveries).where(in_range("due_date", first, last))
+    d = delivery_facts(prune_months(deliveries, first, last)).where(
+        in_range("due_date", first, last))
     sla = F.col("on_time") / F.col("total")
     # One aggregate of the month's rows per (driver key, base key), null
     # drivers included; base figures and drivers' overall figures are sums
@@ -478,7 +480,7 @@ def worst_per_coordinator(deliveries: DataFrame, registry: DataFrame, month: str
                           k_bases: int = 3, k_drivers: int = 3) -> DataFrame:
     """Per coordinator its k worst bases, and in each the k worst drivers."""
     first, last = month_bounds(month)
-    d = (delivery_facts(deliveries)
+    d = (delivery_facts(prune_months(deliveries, first, last))
          .where(in_range("due_date", first, last) & ~F.col("is_excluded")))
     sla = F.col("on_time") / F.col("total")
     # One checkpointed aggregate per (driver key, base key), null drivers
@@ -543,8 +545,8 @@ def sla_grid(deliveries: DataFrame, month: str = "2024-05", last_n: int = 7) ->
     first, last = month_bounds(month)
     p_first, p_last = month_bounds(prior_month(month))
     daily = normalized_counts(
-        delivery_facts(deliveries).where(~F.col("is_excluded")
-                                         & in_range("due_date", p_first, last)),
+        delivery_facts(prune_months(deliveries, p_first, last))
+        .where(~F.col("is_excluded") & in_range("due_date", p_first, last)),
         _count_spec(), keys=["due_date"])
     in_month = in_range("due_date", first, last)
     # The latest dates with data: a dense rank of the month's days over the
