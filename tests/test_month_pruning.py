@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of_spark
 from waybill.operators.conform import prune_months
+from waybill.plans import complaints as cp
 from waybill.plans import deliveries as dl
 from waybill.plans import sla
 from waybill.sources.tables import read_table
@@ -17,7 +18,8 @@ def tables(spark, sf01, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("landed") / "deliveries")
     (raw.withColumn("due_month", F.date_format("due_date", "yyyy-MM"))
      .write.partitionBy("due_month").parquet(path))
-    return raw, spark.read.parquet(path)
+    others = {name: read_table(spark, sf01, name) for name in ("base_registry", "complaints_log")}
+    return raw, spark.read.parquet(path), others
 
 
 def _partition_filters(df):
@@ -29,22 +31,25 @@ def _partition_filters(df):
 # (job, whether its final plan still holds the table scan: a job that
 # checkpoints an aggregate reads the checkpoint there instead)
 JOBS = [
-    (lambda d: sla.month_base_sla(d, "2024-05", with_prior=True), True),
-    (lambda d: sla.month_base_sla(d, "2024-05"), True),
-    (lambda d: sla.sla_grid(d, "2024-05"), True),
-    (lambda d: sla.removed_shift_rows(d, "2024-05").drop("due_month"), True),
-    (lambda d: dl.delivery_slice(d, "2024-03-01", "2024-04-01").drop("due_month"), True),
-    (lambda d: sla.below_target(d, "2024-05"), False),
+    (lambda d, o: sla.month_base_sla(d, "2024-05", with_prior=True), True),
+    (lambda d, o: sla.month_base_sla(d, "2024-05"), True),
+    (lambda d, o: sla.sla_grid(d, "2024-05"), True),
+    (lambda d, o: sla.removed_shift_rows(d, "2024-05").drop("due_month"), True),
+    (lambda d, o: dl.delivery_slice(d, "2024-03-01", "2024-04-01").drop("due_month"), True),
+    (lambda d, o: sla.period_over_period(d, "2024-06-01", "2024-07-01"), True),
+    (lambda d, o: sla.same_day_status(d, o["base_registry"], "2024-06-28"), True),
+    (lambda d, o: cp.complaint_rate(o["complaints_log"], d, "2024-04-01", "2024-07-01"), True),
+    (lambda d, o: sla.below_target(d, "2024-05"), False),
 ]
 
 
 @pytest.mark.parametrize("job,scan_in_plan", JOBS)
 def test_landed_table_is_pruned_and_gives_the_same_rows(tables, job, scan_in_plan):
-    raw, landed = tables
-    out = job(landed)
+    raw, landed, others = tables
+    out = job(landed, others)
     if scan_in_plan:
         assert _partition_filters(out)
-    assert rows_of_spark(out) == rows_of_spark(job(raw))
+    assert rows_of_spark(out) == rows_of_spark(job(raw, others))
 
 
 def test_prune_months_passes_other_tables_through(spark):

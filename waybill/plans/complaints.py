@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.functions.keys import base_key
+from waybill.operators.conform import prune_months
 from waybill.plans import sqlparts as q
 from waybill.sources.tables import read_table
 
@@ -28,8 +29,10 @@ def complaint_rate(complaints: DataFrame, deliveries: DataFrame, start: str = "2
     c = complaints.where(_in("registered_at", start, end))
     per_base = c.groupBy(base_key("base").alias("name")).agg(
         F.count(F.lit(1)).alias("complaints"))
-    dlv = (deliveries.where((F.col("due_date") >= F.lit(start).cast("date"))
-                            & (F.col("due_date") < F.lit(end).cast("date")))
+    last = (dt.date.fromisoformat(end[:10]) - dt.timedelta(days=1)).isoformat()
+    dlv = (prune_months(deliveries, start, last)
+           .where((F.col("due_date") >= F.lit(start).cast("date"))
+                  & (F.col("due_date") < F.lit(end).cast("date")))
            .groupBy(base_key("base").alias("name")).agg(F.count(F.lit(1)).alias("deliveries")))
     rank = F.row_number().over(Window.orderBy(F.col("complaints").desc(),
                                               F.col("name").asc_nulls_last()))

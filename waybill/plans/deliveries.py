@@ -42,7 +42,7 @@ def slice_filter(d: DataFrame, bases=None, cities=None, products=None) -> DataFr
 def delivery_slice(deliveries: DataFrame, start: str = "2024-03-01", end: str = "2024-04-01",
                    bases=None, cities=None, products=None) -> DataFrame:
     """Deliveries with due_date in [start, end) and optional selections."""
-    last = (dt.date.fromisoformat(end) - dt.timedelta(days=1)).isoformat()
+    last = (dt.date.fromisoformat(end[:10]) - dt.timedelta(days=1)).isoformat()
     d = delivery_facts(prune_months(deliveries, start, last)).where(
         (F.col("due_date") >= F.lit(start).cast("date")) & (F.col("due_date") < F.lit(end).cast("date")))
     return slice_filter(d, bases, cities, products).select(*deliveries.columns)

@@ -689,7 +689,7 @@ def period_over_period(deliveries: DataFrame, start: str = "2024-06-01",
     from waybill.plans.deliveries import slice_filter
     f, t = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
     prev_start = (f - (t - f)).isoformat()
-    d = delivery_facts(deliveries)
+    d = delivery_facts(prune_months(deliveries, prev_start, (t - dt.timedelta(days=1)).isoformat()))
     d = d.where((F.col("due_date") >= F.lit(prev_start).cast("date"))
                 & (F.col("due_date") < F.lit(end).cast("date")))
     d = slice_filter(d, bases, cities, products)
@@ -760,7 +760,8 @@ def same_day_status(deliveries: DataFrame, registry: DataFrame,
     """Same-day status per coordinator: each shipment due that day is on the
     floor (no driver on any row), delivered (delivered on or before the day)
     or en route."""
-    d = delivery_facts(deliveries).where(F.col("due_date") == F.lit(day).cast("date"))
+    d = delivery_facts(prune_months(deliveries, day, day)).where(
+        F.col("due_date") == F.lit(day).cast("date"))
     has_driver = F.coalesce(F.trim("driver") != "", F.lit(False))
     delivered = F.coalesce(F.to_date("delivered_at") <= F.lit(day).cast("date"), F.lit(False))
     per_ship = d.groupBy("ship").agg(
