@@ -25,10 +25,16 @@ def complaint_rate(complaints: DataFrame, deliveries: DataFrame, start: str = "2
                    top_drivers: int = 15) -> DataFrame:
     """Complaints per hundred deliveries for the top bases by complaints, and
     the top drivers by complaints. Both sides are reduced per base key before
-    they meet; the ranks run on those small tables."""
+    they meet; the ranks run on those small tables. Complaints are counted
+    per base key and per driver in one grouping-sets aggregate, checkpointed
+    once (one row per base and per driver), so the log is scanned once."""
+    from waybill.session import cut_lineage
     c = complaints.where(_in("registered_at", start, end))
-    per_base = c.groupBy(base_key("base").alias("name")).agg(
-        F.count(F.lit(1)).alias("complaints"))
+    counts = cut_lineage(
+        c.select(base_key("base").alias("bk"), F.upper(F.trim("driver")).alias("drv"))
+        .groupingSets([["bk"], ["drv"]], "bk", "drv")
+        .agg(F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("complaints")))
+    per_base = counts.where(F.col("gid") == 1).select(F.col("bk").alias("name"), "complaints")
     last = (dt.date.fromisoformat(end[:10]) - dt.timedelta(days=1)).isoformat()
     dlv = (prune_months(deliveries, start, last)
            .where((F.col("due_date") >= F.lit(start).cast("date"))
@@ -44,9 +50,8 @@ def complaint_rate(complaints: DataFrame, deliveries: DataFrame, start: str = "2
                             F.col("complaints") * 100 / F.col("deliveries")).alias("rate"),
                      "rank"))
     drank = F.row_number().over(Window.orderBy(F.col("complaints").desc(), F.col("name").asc()))
-    drivers = (c.where(F.col("driver").isNotNull())
-               .groupBy(F.upper(F.trim("driver")).alias("name"))
-               .agg(F.count(F.lit(1)).alias("complaints"))
+    drivers = (counts.where((F.col("gid") == 2) & F.col("drv").isNotNull())
+               .select(F.col("drv").alias("name"), "complaints")
                .withColumn("rank", drank.cast("int")).where(F.col("rank") <= top_drivers)
                .select(F.lit("driver").alias("part"), "name", "complaints",
                        F.lit(None).cast("long").alias("deliveries"),
@@ -119,15 +124,22 @@ FROM (SELECT {q.bk('base')} AS base_key,
 
 def dense_daily_series(complaints: DataFrame) -> DataFrame:
     """Complaints and amounts per day from the first to the last day with a
-    complaint; days without complaints are 0. The calendar comes from the
-    data's span (one row) exploded into days, joined to the daily counts."""
-    daily = complaints.groupBy(F.to_date("registered_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("complaints"), F.sum("amount").alias("amount"))
-    span = daily.agg(F.min("day").alias("s"), F.max("day").alias("e"))
-    days = span.select(F.explode(F.sequence("s", "e")).alias("day"))
-    return days.join(daily, "day", "left").select(
-        "day", F.coalesce("complaints", F.lit(0)).cast("long").alias("complaints"),
-        F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount"))
+    complaint; days without complaints are 0. Each day with complaints also
+    emits the empty days up to the next one (``lead`` over the daily table:
+    one row per day, bounded by the calendar), so the log is scanned once."""
+    daily = (complaints.groupBy(F.to_date("registered_at").alias("day"))
+             .agg(F.count(F.lit(1)).alias("complaints"), F.sum("amount").alias("amount"))
+             .where(F.col("day").isNotNull()))
+    following = F.lead("day").over(Window.orderBy("day"))
+    bounded = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col("day")))
+    filled = bounded.select("day", "complaints", "amount",
+                            F.explode(F.sequence("day", "_until")).alias("d"))
+    same = F.col("d") == F.col("day")
+    return filled.select(
+        F.col("d").alias("day"),
+        F.when(same, F.col("complaints")).otherwise(F.lit(0)).cast("long").alias("complaints"),
+        F.when(same, F.coalesce("amount", F.lit(0))).otherwise(F.lit(0)).cast(MONEY)
+        .alias("amount"))
 
 
 def run_dense_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
