@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from waybill.functions.keys import base_key
-from waybill.plans import claims, deliveries, indicators, kpis, parcels, retained, sla
+from waybill.plans import claims, complaints, deliveries, indicators, kpis, parcels, retained, sla
 from waybill.sources.tables import read_table
 
 
@@ -93,3 +93,11 @@ def test_claim_costs_do_not_depend_on_partitioning(spark, data_dir):
     c = read_table(spark, data_dir, "claim_lines")
     r = read_table(spark, data_dir, "base_registry")
     _same(claims.claim_costs(c, r), claims.claim_costs(_reshuffled(c, 5), r))
+
+
+def test_complaint_jobs_do_not_depend_on_partitioning(spark, data_dir):
+    c = read_table(spark, data_dir, "complaints_log")
+    d = read_table(spark, data_dir, "deliveries")
+    _same(complaints.complaint_rate(c, d),
+          complaints.complaint_rate(_reshuffled(c, 5), _reshuffled(d, 3)))
+    _same(complaints.dense_daily_series(c), complaints.dense_daily_series(_reshuffled(c, 6)))
