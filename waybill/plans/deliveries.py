@@ -353,14 +353,17 @@ FROM deliveries GROUP BY source_file
 
 def latest_export_rows(deliveries: DataFrame) -> DataFrame:
     """All rows of the newest export, chosen by the date in its file name
-    (ties: greatest file name). Files are reduced to one row each, the newest
-    is picked from that small table and semi-joined back."""
+    (ties: greatest file name). Files are reduced to one row each and the
+    newest name is read back as a literal: the row filter then reaches the
+    Parquet scan, whose row-group statistics skip the other exports, where a
+    join back would read every row again."""
     files = deliveries.select("source_file").distinct().withColumn(
         "file_date", file_name_date("source_file"))
-    newest = files.orderBy(F.col("file_date").desc_nulls_last(),
-                           F.col("source_file").desc()).limit(1).select("source_file")
-    return (deliveries.join(F.broadcast(newest), "source_file", "left_semi")
-            .select(*deliveries.columns))
+    newest = (files.orderBy(F.col("file_date").desc_nulls_last(), F.col("source_file").desc())
+              .select("source_file").limit(1).collect())
+    if not newest:  # no export at all: nothing is newest
+        return deliveries.where(F.lit(False))
+    return deliveries.where(F.col("source_file") == F.lit(newest[0]["source_file"]))
 
 
 def run_latest_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
