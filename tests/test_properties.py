@@ -101,3 +101,10 @@ def test_complaint_jobs_do_not_depend_on_partitioning(spark, data_dir):
     _same(complaints.complaint_rate(c, d),
           complaints.complaint_rate(_reshuffled(c, 5), _reshuffled(d, 3)))
     _same(complaints.dense_daily_series(c), complaints.dense_daily_series(_reshuffled(c, 6)))
+
+
+def test_latest_export_rows_of_no_exports_is_empty(spark, data_dir):
+    d = read_table(spark, data_dir, "deliveries")
+    none = spark.createDataFrame([], d.schema)
+    out = deliveries.latest_export_rows(none)
+    assert out.columns == d.columns and out.count() == 0
