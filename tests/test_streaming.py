@@ -95,3 +95,12 @@ def test_merge_keeps_untouched_keys_and_newest_values(spark, tmp_path):
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
     assert got == sorted([("2024-05-01", "A", 5, 3), ("2024-05-02", "A", 4, 4),
                           ("2024-06-02", "B", 1, 1), ("2024-07-09", None, 2, 0)], key=str)
+
+
+def test_single_file_sources_are_told_from_folders(spark, sf001, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "folder"))
+    spark.range(3).write.parquet(str(tmp_path / "table.parquet"))
+    assert not rf._is_single_file(spark, str(tmp_path / "folder"))
+    assert not rf._is_single_file(spark, str(tmp_path / "table.parquet"))
+    assert not rf._is_single_file(spark, str(tmp_path / "*"))
+    assert rf._is_single_file(spark, os.path.join(sf001, "deliveries.parquet"))

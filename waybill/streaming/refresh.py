@@ -28,6 +28,9 @@ def _is_single_file(spark: SparkSession, source: str) -> bool:
     ``binaryFile`` listing of it (contents not read) is that file itself."""
     if any(ch in source for ch in "*?["):
         return False
+    # A last path part without a dot names a folder of exports: no listing.
+    if "." not in source.rstrip("/").rsplit("/", 1)[-1]:
+        return False
     listed = spark.read.format("binaryFile").load(source).select("path").limit(2).collect()
     name = source.rstrip("/").split(":", 1)[-1]
     return len(listed) == 1 and listed[0]["path"].endswith(name)
