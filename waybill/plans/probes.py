@@ -56,7 +56,11 @@ def probe_health(log: DataFrame, contracted_down: float, contracted_up: float,
 
 def recent_alerts(log: DataFrame, contracted_down: float, contracted_up: float, n: int = 5,
                   share: float = LOW_SPEED_SHARE) -> DataFrame:
-    """The latest ``n`` alerting samples per host (ties by port)."""
+    """The latest ``n`` alerting samples per host (ties by port).
+
+    Spark plans ``row_number() <= n`` with a partial group limit before the
+    shuffle (``WindowGroupLimit``), so a host holding most of the samples
+    still sends at most ``n`` rows per map task."""
     a = with_alerts(log, contracted_down, contracted_up, share).where(F.col("alert") != "")
     w = Window.partitionBy("host").orderBy(F.col("at").desc(), F.col("port").asc_nulls_last())
     return (a.withColumn("recent", F.row_number().over(w)).where(F.col("recent") <= n)
