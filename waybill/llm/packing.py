@@ -63,7 +63,7 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
         end = np.array([end_id], encoder.dtype).tobytes()
         projection = np.random.default_rng(7).standard_normal((_HASHED_WIDTH, _DIMENSIONS))
         for batch in batches:
-            packed = [encoder.packed(text) + end for text in batch["text"].to_pylist()]
+            packed = [ids + end for ids in encoder.packed(batch["text"].to_pylist())]
             vectors = np.empty((len(packed), _DIMENSIONS))
             for i, ids in enumerate(packed):
                 present = np.bincount(np.frombuffer(ids, encoder.dtype) % _HASHED_WIDTH,

@@ -49,8 +49,7 @@ def with_running_start(df: DataFrame, order: list[str], length: str, job: str) -
             .withColumn("start", F.col("start") + F.col("shift")).drop("part", "shift"))
 
 
-def documents_with_text(docs: DataFrame, id_column: str = "doc_id",
-                        text_column: str = "text") -> DataFrame:
-    """Just ``doc_id`` and ``text`` (null as empty), whatever other columns there are."""
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+def documents_with_text(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Just ``doc_id``, ``text`` (null as empty) and the columns to ``keep``."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce("text", F.lit("")).alias("text"), *(keep or []))

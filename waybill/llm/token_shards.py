@@ -115,7 +115,7 @@ class WaveletMatrix:
 
 
 def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1,
-                       shard_tokens: int = 1 << 22) -> None:
+                       shard_tokens: int = 1 << 20) -> None:
     """Encode every document and write its ids, in ascending doc_id order, to ``path``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or
@@ -142,9 +142,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
                 ("planes", pa.list_(pa.binary())), ("block_ones", pa.list_(pa.binary()))]))
 
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc, ids in zip(batch["doc_id"].to_pylist(), encoder.packed(batch["text"].to_pylist())):
                 doc_ids.append(doc)
-                packed.append(encoder.packed(text) + end)
+                packed.append(ids + end)
                 held += len(packed[-1])
                 if held >= shard_tokens * encoder.dtype.itemsize:
                     yield closed()

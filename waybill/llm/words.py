@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 # ASCII capitals to small letters; every other byte stays.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+# A word of Latin letters, then ASCII punctuation. Its letters and its punctuation
+# are tokenized apart from each other.
+_PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+# Byte-level vocabularies write a byte that is no printable Latin-1 character
+# as the next free character from 256 on. White space stays here, as separator.
+_UNPRINTABLE = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNPRINTABLE) if b != 32}
+
 
 def words_of(text: str | None) -> list[bytes]:
     """Words of a text with A-Z lower-cased, cut at ASCII white space only."""
@@ -16,35 +27,79 @@ def words_of(text: str | None) -> list[bytes]:
 class WordEncoder:
     """Token ids of whole texts, remembering each word's ids.
 
-    The tokenizer must drop white space and never join across it, so that a
-    text's ids are those of its white-space separated words in turn. Each
-    distinct word is then encoded once per worker. The memory is emptied once it
-    holds about ``max_bytes``.
+    The tokenizer must ignore case and drop white space without ever joining
+    across it, so that a text's ids are those of its words in turn. Each
+    distinct word is then encoded once per worker. The memory is emptied once
+    it holds about ``max_bytes``.
+
+    Plain words, nearly all of them, skip the tokenizer's normaliser and
+    splitter and go to its merge rules directly, many at a time. Whether this
+    gives the same ids is tried out once, on a few words.
     """
 
     def __init__(self, tokenizer_file: str, max_bytes: int = 120_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         size = self._tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2") if size <= 65_536 else np.dtype("<u4")
         self._known: dict[bytes, bytes] = {}
         self._held, self._max_bytes = 0, max_bytes
 
-    def packed(self, text: str | None) -> bytes:
-        """The text's ids as little-endian integers of ``dtype``."""
-        words = (text or "").encode("utf-8", "surrogatepass").split()
-        known = self._known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        new = list({w for w in words if w not in known})
-        if self._held > self._max_bytes:
-            known.clear()
-            self._held, new = 0, list(set(words))
-        encoded = self._tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, result in zip(new, encoded):
-            known[word] = ids = np.array(result.ids, self.dtype).tobytes()
-            self._held += len(word) + len(ids) + 160  # two objects and their slot
-        return b"".join(map(known.__getitem__, words))
+        self._merges = None
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            self._ends_word = np.zeros(size, bool)
+            for token, i in self._tokenizer.get_vocab().items():
+                self._ends_word[i] = token.endswith(suffix)
+            self._merges = Tokenizer.from_file(tokenizer_file)
+            self._merges.normalizer = normalizers.Sequence([])
+            self._merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            trial = ["Plain", "Wörter", "déjà", "ÇA", "x", "unquestionably"]
+            if self._merged(trial) != self._encoded(trial):
+                self._merges = None
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in
+                self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _merged(self, words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        text = " ".join(words).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+        ids = np.array(self._merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        ends = [0, *((np.flatnonzero(self._ends_word[ids]) + 1) * self.dtype.itemsize).tolist()]
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        known, plain, other = self._known, [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            match = self._merges and _PLAIN.fullmatch(text)
+            if match:
+                plain.append((word, *match.groups()))
+            else:
+                other.append((word, text))
+        letters = self._merged([core for _, core, _ in plain])
+        marks = {mark for _, _, mark in plain}
+        mark_ids = dict(zip(marks, self._encoded(list(marks))))
+        for (word, _, mark), ids in zip(plain, letters, strict=True):
+            known[word] = ids + mark_ids[mark]
+        known.update(zip((word for word, _ in other), self._encoded([text for _, text in other])))
+        self._held += sum(map(len, words)) + 180 * len(words)  # two objects and their slot
+
+    def packed(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian integers of ``dtype``."""
+        result = []
+        for first in range(0, len(texts), 256):  # new words are encoded together
+            split = []
+            for text in texts[first:first + 256]:
+                data = (text or "").encode("utf-8", "surrogatepass")
+                # Special tokens are written in angle brackets and keep their case.
+                split.append((data if b"<" in data else data.translate(LOWER_ASCII)).split())
+            if self._held > self._max_bytes:
+                self._known.clear()
+                self._held = 0
+            self._learn([w for w in set().union(*split) if w not in self._known])
+            result += [b"".join(map(self._known.__getitem__, words)) for words in split]
+        return result
