@@ -36,7 +36,7 @@ _SUBTREE = 3  # contexts that agree in this many last bytes are weighted togethe
 _END = b"\n"  # no word holds a line feed
 _CHUNK_BYTES = 12_000_000
 _REQUESTS_PER_BUCKET = 400_000
-_ANSWER = {"bytes": "<f4", "words": "<f8"}  # log probabilities; counts
+_ANSWER = {"bytes": "<f4", "words": "<u4"}  # log probabilities; counts
 _LOG2 = math.log(2)
 
 

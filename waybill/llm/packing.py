@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import documents_with_text, materialise, with_running_start
-from waybill.llm.words import WordEncoder
+from waybill.llm.words import word_encoder
 from waybill.sources.tables import read_table
 
 _DIMENSIONS = 3
@@ -59,7 +59,7 @@ def encoded_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
     """Ids of every document with its end id, and its projected hashed vector."""
     def encode(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], encoder.dtype).tobytes()
         projection = np.random.default_rng(7).standard_normal((_HASHED_WIDTH, _DIMENSIONS))
         for batch in batches:

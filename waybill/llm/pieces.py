@@ -12,6 +12,7 @@ remembered; the best cuts of a text combine those of its words.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 import os
@@ -31,6 +32,12 @@ _SPACE = "▁"  # stands for a space within pieces
 _WORDS = re.compile(f"\n|{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+")
 
 
+@functools.cache
+def piece_lattice(model_file: str, best: int) -> PieceLattice:
+    """The worker's lattice, so that tasks find the words that earlier ones cut."""
+    return PieceLattice(model_file, best)
+
+
 class PieceLattice:
     """N-best segmentation with the pieces and scores of a vocabulary file."""
 
@@ -130,7 +137,7 @@ def segment_texts(docs: DataFrame, model_file: str, best: int = 4) -> DataFrame:
     return as often; an empty table gives no rows.
     """
     def segment(batches: Iterator) -> Iterator:
-        lattice = PieceLattice(model_file, best)
+        lattice = piece_lattice(model_file, best)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 rows = []

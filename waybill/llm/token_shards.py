@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import documents_with_text
-from waybill.llm.words import WordEncoder
+from waybill.llm.words import word_encoder
 from waybill.session import run_dir
 from waybill.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     def build(batches: Iterator) -> Iterator:
         import pyarrow as pa
         from pyspark import TaskContext
-        encoder, part = WordEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
         bits = 8 * encoder.dtype.itemsize
         end = np.array([end_id], encoder.dtype).tobytes()
         doc_ids, packed, held, shard = [], [], 0, 0

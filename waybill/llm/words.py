@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 
 import numpy as np
@@ -24,6 +25,12 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER_ASCII).split()
 
 
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The worker's encoder, so that tasks find the words that earlier ones learned."""
+    return WordEncoder(tokenizer_file)
+
+
 class WordEncoder:
     """Token ids of whole texts, remembering each word's ids.
 
