@@ -5,7 +5,8 @@ places every shingle in one of ``BINS`` bins and the smallest hash of a bin is
 its sketch; an empty bin borrows from a filled one that its own probing order
 names (optimal densification). Bins are joined into bands, and documents that
 agree in a whole band share a bucket. A bucket proposes a star: each member
-against the bucket's centre. Proposals are confirmed on the full shingle sets.
+against the bucket's centre. Two bits of every bin tell most unlike pairs apart
+at once; the rest are confirmed on the full shingle sets.
 
 Stars alone can miss a link between two members that are both unlike their
 centre. Further rounds therefore look only at buckets that still span several
@@ -16,10 +17,11 @@ so pairs never grow with the square of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import documents_with_text, materialise
@@ -30,6 +32,7 @@ BINS = 512
 BAND_ROWS = 8
 _STAR_ROUNDS = 3
 
+_NONE = np.zeros(0, np.int64)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _ODD = np.random.default_rng(11).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 _PROBES = np.stack([np.random.default_rng((5, b)).permutation(BINS) for b in range(BINS)])
@@ -73,8 +76,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key per band of the densified one-permutation sketch."""
+def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per band of the densified one-permutation sketch, and two bits of every bin."""
     bins = (shingles >> np.uint64(55)).astype(np.int64)  # the sorted set is also sorted by bin
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     sketch, filled = np.zeros(BINS, np.uint64), np.zeros(BINS, bool)
@@ -88,7 +91,27 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
             empty = empty[~found]
     bands = sketch.reshape(-1, BAND_ROWS)
     salted = np.arange(len(bands), dtype=np.uint64) + (bands * _ODD[20:20 + BAND_ROWS]).sum(1, dtype=np.uint64)
-    return _mixed(salted)
+    bits = np.stack([sketch >> np.uint64(7), sketch >> np.uint64(23)]).astype(np.uint8) & 1
+    return _mixed(salted), np.packbits(bits).view(np.int64)
+
+
+def unlike_bins(x: Column, y: Column) -> Column:
+    """In how many bins two documents differ in either bit."""
+    half = BINS // 64
+    return sum(F.bit_count(x[i].bitwiseXOR(y[i]).bitwiseOR(x[half + i].bitwiseXOR(y[half + i])))
+               for i in range(half))
+
+
+def may_be_alike(x: Column, y: Column, fewer: Column, percent: int) -> Column:
+    """False only for pairs whose bits are too unlike for ``percent`` similarity.
+
+    At that similarity three quarters of the differing bins show it; the limit
+    lies 4.5 standard deviations above. Sketches of small sets vary more and
+    always pass.
+    """
+    share = .75 * (1 - percent / 100)
+    most = math.ceil(BINS * share + 4.5 * math.sqrt(BINS * share * (1 - share)))
+    return (fewer < 64) | (unlike_bins(x, y) <= most)
 
 
 def sketches(docs: DataFrame, words: int) -> DataFrame:
@@ -99,16 +122,17 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             rows = []
             for text in batch["text"].to_pylist():
                 s = shingle_set(text, words)
+                keys, bits = band_keys(s) if len(s) else (_NONE, _NONE)
                 rows.append((len(s), int(s.sum(dtype=np.uint64).view(np.int64)),
                              int(_mixed(s ^ _ODD[40]).sum(dtype=np.uint64).view(np.int64)),
-                             band_keys(s).view(np.int64) if len(s) else []))
+                             keys.view(np.int64), bits))
+            types = [pa.int64()] * 3 + [pa.list_(pa.int64())] * 2
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(
-                    list(zip(*rows)) or [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                [batch["doc_id"], *(pa.array(c, t) for c, t in zip(list(zip(*rows)) or [()] * 5, types))],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
+        sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -178,7 +202,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     same_set = ["n_shingles", "set_a", "set_b"]
     sketched = materialise(sketches(docs, words), "near-dedup-sketches")
     classes = materialise(sketched.where("n_shingles > 0").groupBy(same_set).agg(
-        F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("class_id")), "near-dedup-classes")
+        F.min(F.struct("doc_id", "bands", "bits")).alias("first")).select(
+            *same_set, F.col("first.doc_id").alias("class_id"), "first.bands", "first.bits"), "near-dedup-classes")
+    bits = classes.select("class_id", "bits")
 
     keys = classes.select("class_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -195,15 +221,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .agg(F.min(F.struct(order.alias("o"), "class_id", "n_shingles", "component")).alias("c"),
                         F.min("component").alias("low"), F.max("component").alias("high"))
                    .where("low < high").select("bucket", "c"))
-        if turn == _STAR_ROUNDS:  # what is left: all pairs across components
-            centres = placed.join(centres.select("bucket"), "bucket").select("bucket", F.struct(
-                F.lit(0).alias("o"), "class_id", "n_shingles", "component").alias("c"))
-        pairs = (placed.join(centres, "bucket")
-                 .where("component != c.component and class_id != c.class_id")
-                 .where(100 * F.least("n_shingles", "c.n_shingles")
-                        >= percent * F.greatest("n_shingles", "c.n_shingles"))
-                 .select(F.least("class_id", "c.class_id").alias("a"),
-                         F.greatest("class_id", "c.class_id").alias("b")).distinct())
+        apart = F.expr("component != c.component and class_id != c.class_id") & (
+            100 * F.least("n_shingles", "c.n_shingles") >= percent * F.greatest("n_shingles", "c.n_shingles"))
+        fewer = F.least("n_shingles", "c.n_shingles")
+        pair = [F.least("class_id", "c.class_id").alias("a"), F.greatest("class_id", "c.class_id").alias("b")]
+        if turn < _STAR_ROUNDS:
+            pairs = placed.join(centres, "bucket").where(apart).select(*pair, fewer.alias("fewer")).distinct()
+            pairs = (pairs.join(bits.select(F.col("class_id").alias("a"), F.col("bits").alias("x")), "a")
+                     .join(bits.select(F.col("class_id").alias("b"), F.col("bits").alias("y")), "b")
+                     .where(may_be_alike(F.col("x"), F.col("y"), F.col("fewer"), percent)).select("a", "b"))
+        else:  # what is left: pairs across components, compared by their bits within the join
+            rest = placed.join(centres.select("bucket"), "bucket").join(
+                classes.select("class_id", "bits", "bands"), "class_id")
+            other = rest.select(F.col("bucket").alias("shared"), F.struct("class_id", "n_shingles", "component", "bits", "bands").alias("c"))
+            pairs = (rest.join(other, (F.col("bucket") == F.col("shared")) & (F.col("class_id") < F.col("c.class_id"))
+                               & apart & may_be_alike(F.col("bits"), F.col("c.bits"), fewer, percent)
+                               # in the lowest of the buckets they share, so each pair comes once
+                               & (F.array_min(F.array_intersect("bands", "c.bands")) == F.col("bucket")))
+                     .select(*pair))
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialise(pairs, "near-dedup-pairs")
@@ -221,7 +256,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         found = found.join(labels.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
     component = F.coalesce("component", "class_id") if labels is not None else F.col("class_id")
     found = found.select(*same_set, component.alias("component_id"))
-    return (sketched.drop("bands").join(found, same_set, "left")
+    return (sketched.drop("bands", "bits").join(found, same_set, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 

@@ -63,7 +63,8 @@ def measures(text: str | None) -> list[float]:
     counts, n = Counter(words), len(words)
     lone = sum(c for w, c in counts.items() if len(w) <= 3 and not w.isalnum() and w[0] < 128
                and not any(b > 127 or chr(b).isalnum() for b in w))
-    return result + [max(counts.values()) / n, sum(map(eq, words, islice(words, 1, None))) / n, 1 - len(counts) / n if n < 400 else np.nan, lone / n,
+    return result + [max(counts.values()) / n, sum(map(eq, words, islice(words, 1, None))) / n,
+                     1 - len(counts) / n if n < 400 else np.nan, lone / n,
                      sum(c for w, c in counts.items() if b"!!" in w) / n,
                      sum(c for w, c in counts.items() if len(w) > 20) / n]
 
