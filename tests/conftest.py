@@ -1,17 +1,13 @@
-"""Shared fixtures: a local Spark session, the test tables, and a comparison
-of a Spark job against its reference SQL run on DuckDB."""
+"""Shared fixtures: a local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from waybill.sources.tables import TABLES
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -47,45 +43,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_sql(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same(df, con, sql, columns=None):
-    """The Spark result equals the SQL result as a multiset of rows."""
-    if columns:
-        assert df.columns == columns, (df.columns, columns)
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

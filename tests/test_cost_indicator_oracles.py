@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.plans import claims as cl
 from waybill.plans import complaints as cp
 from waybill.plans import indicators as ind

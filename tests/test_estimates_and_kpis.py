@@ -11,7 +11,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import duck
+from table_compare import duck
 from waybill.plans import kpis, sla
 from waybill.plans.sqlparts import bk
 from waybill.sources.tables import read_table

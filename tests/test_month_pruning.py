@@ -4,7 +4,7 @@ pruning and give the same results as on the raw export table."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of_spark
+from table_compare import rows_of_spark
 from waybill.operators.conform import prune_months
 from waybill.plans import complaints as cp
 from waybill.plans import deliveries as dl

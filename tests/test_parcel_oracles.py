@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.plans import parcels as pc
 from waybill.plans import retained as rt
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.plans import publishing as pb
 from waybill.plans.sla import sla_summary
 from waybill.sources.tables import read_table

@@ -3,7 +3,7 @@ hand-built inputs for header resolution, drift and reconciliation."""
 
 import pytest
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.plans import quality as qa
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.plans import calendar as business_calendar
 from waybill.plans import deliveries as dl
 from waybill.plans import sla

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_compare import assert_same, duck
 from waybill.sources.tables import read_table
 from waybill.streaming import refresh as rf
 
