@@ -192,10 +192,10 @@ def test_languages_on_held_out_texts(spark):
 
 def test_junk_scores_below_prose(spark):
     made = np.random.default_rng(3)
-    words = ["".join(made.choice(["ka", "lo", "mi", "ter", "un", "so"], made.integers(1, 4))) for _ in range(400)]
-    prose = [" ".join(made.choice(words, 80)) + "." for _ in range(300)]
-    junk = [" ".join(w + "$$$" for w in made.choice(words, 80)) for _ in range(20)]
-    junk += [(" ".join(made.choice(words, 80)) + "!!").upper().replace(" ", "!! ") for _ in range(20)]
+    words = ["".join(w) for w in itertools.product(["ka", "lo", "mi", "ter", "un", "so"], repeat=3)]
+    prose = [" ".join(made.permutation(words)[:80]) + "." for _ in range(300)]
+    junk = [" ".join(w + "$$$" for w in made.permutation(words)[:80]) for _ in range(20)]
+    junk += [(" ".join(made.permutation(words)[:80]) + "!!").upper().replace(" ", "!! ") for _ in range(20)]
     rows = [(i, t) for i, t in enumerate(prose + junk + [None])]
     found = {r.doc_id: r.clean for r in quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all(found[i] for i in range(300)) and not any(found[i] for i in range(300, 341))
