@@ -22,8 +22,8 @@ def delivery_daily(deliveries: DataFrame, cutoff_hour: int = 15) -> DataFrame:
     """Daily parcel counts per (day, base_key, product, shift).
 
     Per parcel: attempts are its distinct export files; a first-attempt
-    delivery is delivered in a single export file; on time when any row's flag is
-    ``Y``; late when delivered and not on time; signed by the cut-off when
+    delivery is delivered in a single export file; on time when delivered and any
+    row's flag is ``Y``; late when delivered and not on time; signed by the cut-off when
     its earliest delivery is on the due date before ``cutoff_hour``.
     Undelivered parcels are split by cause: no driver on any row, a failed
     attempt (more than one export file), or still open.
@@ -49,7 +49,7 @@ def delivery_daily(deliveries: DataFrame, cutoff_hour: int = 15) -> DataFrame:
               & (F.hour("first_delivery") < cutoff_hour))
     p = parcel.select(F.col("due_date").alias("day"), "p.base", "p.product", "p.shift",
                       delivered.alias("delivered"), single_file.alias("single_file"),
-                      many_files.alias("many_files"), (F.col("ot") == 1).alias("on_time"),
+                      many_files.alias("many_files"), (delivered & (F.col("ot") == 1)).alias("on_time"),
                       (F.col("drv") == 1).alias("driver"), signed.alias("signed"))
     dlv, drv = F.col("delivered"), F.col("driver")
     # The base key is normalised per (day, spelling, product, shift), not per row.

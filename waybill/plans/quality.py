@@ -140,7 +140,7 @@ def normalize_header(name: str) -> str:
 
 # Export headers of the delivery report, Portuguese and English spellings.
 DELIVERY_HEADER_ALIASES = {
-    "shipment_id": ["Remessa", "Número de pedido JMS", "Waybill"],
+    "shipment_id": ["Remessa", "Waybill"],
     "base": ["Base de entrega", "Base de Entrega 派件网点"],
     "regional": ["Regional de entrega", "Regional"],
     "driver": ["Entregador", "Motorista de entrega", "Responsável pela entrega"],
