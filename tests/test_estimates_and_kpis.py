@@ -108,7 +108,7 @@ def _brute_force_kpis():
         # The parcel belongs to its first delivered row, else its first row.
         rep = min(rows, key=lambda r: (r[4] is None, r[4] or "", r[8], r[9]))
         files = {r[8] for r in rows}
-        on_time = any((r[5] or "").upper() == "Y" for r in rows)
+        on_time = bool(delivered) and any((r[5] or "").upper() == "Y" for r in rows)
         has_driver = any(r[2] is not None and r[2].strip() != "" for r in rows)
         first = min((r[4] for r in delivered), default=None)
         c = per_base[_base_key(rep[1])]
