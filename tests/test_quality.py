@@ -92,7 +92,7 @@ def test_reconcile_loads_lists_every_issue_kind(spark, tmp_path):
     (root / "Entregas Realizadas").mkdir(parents=True)
     (root / "Entregas Realizadas" / "a.csv").write_text("Remessa;Base;Observação\n1;X;ok\n",
                                                          encoding="utf-8")
-    (root / "Entregas Realizadas" / "b.csv").write_text("Remessa;Base\n2;Y\n", encoding="utf-8")
+    (root / "Entregas Realizadas" / "b.csv").write_text("Remessa;Base;Turno\n2;Y;1\n", encoding="utf-8")
     (root / "Devolução").mkdir()
     (root / "Devolução" / "d.csv").write_text("Remessa,Estado\n3,ok\n", encoding="latin-1")
     (root / "Custos").mkdir()
@@ -109,8 +109,10 @@ def test_reconcile_loads_lists_every_issue_kind(spark, tmp_path):
     assert issues == [
         ("column_mismatch", "Entregas Realizadas", "col_entregas_realizadas",
          "missing=observacao;extra="),
+        ("column_mismatch", "Entregas Realizadas", "col_entregas_realizadas",
+         "missing=turno;extra="),
         ("empty_table", "Custos", "col_custos", None),
         ("missing_table", "Devolução", "col_devolucao", None),
         ("table_without_folder", None, "col_antigo", None),
     ]
-    assert {r.issues for r in out} == {4}
+    assert {r.issues for r in out} == {5}

@@ -36,6 +36,20 @@ def test_csv_exports_with_drifting_headers(spark, tmp_path):
                       "resumo.csv": (";", "missing_column")}
 
 
+def test_accented_letters_read_right_wherever_they_stand(spark, tmp_path):
+    # Made-up exports: a UTF-8 letter across byte 65,536, and a Latin-1 file
+    # whose only accented letter comes after 100,000 plain rows.
+    d = tmp_path / "exports"
+    d.mkdir()
+    start = "Remessa;Cidade\n1;"
+    write(d / "a.csv", start + "x" * (65535 - len(start)) + "ã\n2;São Paulo\n")
+    write(d / "b.csv", "Remessa;Cidade\n" + "3;Jau\n" * 100_000 + "4;Goiânia\n", encoding="latin-1")
+    rows, _ = scan_csv_exports(spark, str(d), DELIVERY_HEADER_ALIASES, ["shipment_id"])
+    city = {r["shipment_id"]: r["city"] for r in rows.select("shipment_id", "city").distinct().collect()}
+    assert city["1"].endswith("xã") and "".join(city["1"][:-1]).strip("x") == ""
+    assert (city["2"], city["3"], city["4"]) == ("São Paulo", "Jau", "Goiânia")
+
+
 def test_workbooks_inventory_and_rows(spark, tmp_path):
     d = tmp_path / "books"
     d.mkdir()

@@ -220,7 +220,8 @@ def load_reconciliation(folders: DataFrame, tables: DataFrame,
     ``folders``: ``folder`` and its expected ``table_name`` (``col_`` + slug).
     ``tables``: ``table_name``, ``rows`` and ``columns`` (array). Issues:
     folder without table, table without folder, empty table, and column
-    mismatch against ``expected_columns`` (``table_name``, ``columns``)."""
+    mismatch against ``expected_columns`` (``table_name``, ``columns``; a
+    table may have several, one for each header in its folder)."""
     f = folders.select("folder", "table_name")
     t = tables.select("table_name", "rows", "columns")
     missing = f.join(t, "table_name", "left_anti").select(
@@ -237,7 +238,7 @@ def load_reconciliation(folders: DataFrame, tables: DataFrame,
         e = expected_columns.select("table_name", F.col("columns").alias("expected"))
         m = t.join(e, "table_name").select(
             "table_name", F.array_except("expected", "columns").alias("lacks"),
-            F.array_except("columns", "expected").alias("adds"))
+            F.array_except("columns", "expected").alias("adds")).distinct()
         mism = m.where((F.size("lacks") > 0) | (F.size("adds") > 0)).join(
             f, "table_name", "left").select(
             F.lit("column_mismatch").alias("issue"), "folder", "table_name",
@@ -259,21 +260,19 @@ def export_folders(spark: SparkSession, root: str, table_prefix: str = "col_",
                    glob: str = "*.csv") -> DataFrame:
     """One row per sub-folder of an export root: folder name, file count,
     the expected ``table_name`` (``table_prefix`` + slug of the folder) and
-    the slugged header of its first file.
+    the distinct slugged ``headers`` of its files.
 
-    Only the listing and the first file of each folder are touched: the
-    header is sniffed on the executors from the first bytes of that file."""
+    Every file's first line is read, on the executors; nothing else is."""
     from waybill.sources.exports import list_exports, sniff_dialects
     inner = re.escape(root.rstrip("/").split(":", 1)[-1]) + "/([^/]+)/"
     files = list_exports(spark, root, glob).withColumn(
         "folder", F.regexp_extract("path", inner, 1)).where(F.col("folder") != "")
-    per_folder = files.groupBy("folder").agg(F.count(F.lit(1)).alias("files"),
-                                             F.min("path").alias("path"))
-    headers = sniff_dialects(per_folder.select("path")).select(
+    headers = sniff_dialects(files).select(
         "path", F.transform("header", slug_column).alias("columns"))
-    return per_folder.join(headers, "path").select(
-        "folder", F.concat(F.lit(table_prefix), slug_column("folder")).alias("table_name"),
-        "files", "columns")
+    return (files.join(headers, "path").groupBy("folder")
+            .agg(F.count(F.lit(1)).alias("files"), F.collect_set("columns").alias("headers"))
+            .select("folder", F.concat(F.lit(table_prefix), slug_column("folder"))
+                    .alias("table_name"), "files", "headers"))
 
 
 def loaded_tables(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
@@ -292,8 +291,8 @@ def reconcile_loads(spark: SparkSession, export_root: str, tables: dict[str, str
                     table_prefix: str = "col_") -> DataFrame:
     """Audit an export root against loaded tables: folders without a table,
     tables without a folder, empty tables, and tables whose columns differ
-    from the header of their folder's exports, with the issue count."""
+    from the header of any export in their folder, with the issue count."""
     folders = export_folders(spark, export_root, table_prefix)
     issues = load_reconciliation(folders, loaded_tables(spark, tables),
-                                 folders.select("table_name", "columns"))
+                                 folders.select("table_name", F.explode("headers").alias("columns")))
     return issues.withColumn("issues", F.count(F.lit(1)).over(Window.partitionBy()))

@@ -25,6 +25,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` that ``written`` was saved to, with its columns
+    and types. A partitioned write of no rows leaves no file to read a schema
+    from, and partition values are text in folder names; naming the schema
+    settles both."""
+    stored = written.sparkSession.read.schema(written.schema).parquet(path)
+    return stored.select(*[f"`{c}`" for c in written.columns])
+
+
 def write_by_key(df: DataFrame, key_col: str, path: str,
                  max_records_per_file: int = 1_000_000) -> DataFrame:
     """One folder per value of ``key_col`` (``key=<value>``).
@@ -44,7 +53,7 @@ def write_by_key(df: DataFrame, key_col: str, path: str,
         clustered = df.repartition(key_col, spread)
     (clustered.write.mode("overwrite").partitionBy(key_col)
      .option("maxRecordsPerFile", max_records_per_file).parquet(path))
-    return spark.read.parquet(path)
+    return read_back(df, path)
 
 
 def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000,
@@ -63,7 +72,6 @@ def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000,
     for file scans, filters and hash shuffles); checkpoint an input that ends
     in a range or round-robin repartition first.
     """
-    spark = df.sparkSession
     tagged = df.select("*", F.spark_partition_id().alias("_pid"),
                        F.monotonically_increasing_id().alias("_mid"))
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
@@ -75,10 +83,9 @@ def write_chunked(df: DataFrame, path: str, max_rows: int = 1_000_000,
     chunk = (F.floor((F.col("_off") + local) / max_rows) + 1).cast("int")
     out = positioned.select(*df.columns, chunk.alias("chunk"))
     out.repartition("chunk").write.mode("overwrite").partitionBy("chunk").parquet(path)
-    written = spark.read.parquet(path)
-    manifest = (written.groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
+    manifest = (read_back(out, path).groupBy("chunk").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.col("chunk").cast("int").alias("chunk"), "rows"))
     if manifest_path is None:
         return manifest
     write_table(manifest.coalesce(1), manifest_path)
-    return spark.read.parquet(manifest_path)
+    return read_back(manifest, manifest_path)

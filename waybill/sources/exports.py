@@ -1,21 +1,24 @@
 """Folders of CSV exports whose dialect and headers drift between files.
 
 A single multi-file CSV read binds columns by position and silently swaps
-reordered ones. Instead, the first bytes of every file are read on the
-executors to find its encoding, delimiter and header; files are grouped by
-that dialect, each group is read by one ``spark.read.csv`` (PERMISSIVE, all
+reordered ones. Instead, the header line of every file is read on the
+executors to find its delimiter and columns; files are grouped by that
+dialect, each group is read by one ``spark.read.csv`` (PERMISSIVE, all
 strings), its headers are resolved to the contract, and the groups are
 unioned by name. Every row keeps its file name.
+
+Exports come in UTF-8 and Latin-1, and the first accented letter may stand
+anywhere in a file. Bytes are therefore read unchanged, and each value is
+taken as UTF-8 where it is valid UTF-8, else as Latin-1.
 """
 
 from __future__ import annotations
 
 import csv
-import io
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Functions of this module run on the executors (inside Arrow-batched
@@ -23,9 +26,8 @@ from pyspark.sql import functions as F
 # the package being importable there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ENCODINGS = ("utf-8-sig", "latin-1")
 SEPARATORS = ";,\t|"
-HEAD_BYTES = 65536
+BLOCK_BYTES = 65536
 
 
 def list_exports(spark: SparkSession, path: str, glob: str = "*", recursive: bool = True) -> DataFrame:
@@ -38,21 +40,32 @@ def list_exports(spark: SparkSession, path: str, glob: str = "*", recursive: boo
     return files.withColumn("name", name).where(~F.col("name").startswith("~$"))
 
 
-def _sniff(head: bytes) -> tuple[str, str, str]:
-    """Encoding, delimiter and header line of the start of a file."""
-    for enc in ENCODINGS:
-        try:
-            text = head.decode(enc)
-            break
-        except UnicodeDecodeError:
-            continue
-    line = text.splitlines()[0] if text else ""
+def _first_line(stream) -> bytes:
+    """The first line of an open file, however long."""
+    head = b""
+    while not head.count(b"\n") and (block := stream.read(BLOCK_BYTES)):
+        head += block
+    return (head.splitlines() or [b""])[0]
+
+
+def _sniff(line: bytes) -> tuple[str, list[str]]:
+    """Delimiter and column names of a header line."""
     try:
-        sep = csv.Sniffer().sniff(line, delimiters=SEPARATORS).delimiter
+        text = line.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        text = line.decode("latin-1")
+    try:
+        sep = csv.Sniffer().sniff(text, delimiters=SEPARATORS).delimiter
     except csv.Error:
-        sep = max(SEPARATORS, key=line.count)
-    encoding = "UTF-8" if enc == "utf-8-sig" else "ISO-8859-1"
-    return encoding, sep, line
+        sep = max(SEPARATORS, key=text.count)
+    return sep, [h.strip() for h in next(csv.reader([text], delimiter=sep), [])]
+
+
+def decoded(value) -> Column:
+    """Text whose bytes were read as Latin-1: as UTF-8 where they are valid
+    UTF-8, else as it is."""
+    as_utf8 = F.encode(value, "ISO-8859-1").cast("string")
+    return F.coalesce(F.try_validate_utf8(as_utf8), value)
 
 
 def arrow_uri(path: str) -> str:
@@ -69,8 +82,8 @@ def arrow_uri(path: str) -> str:
 
 
 def sniff_dialects(files: DataFrame) -> DataFrame:
-    """Per file: encoding, delimiter and header columns, read on the
-    executors (only the first bytes of each file are opened)."""
+    """Per file: delimiter and header columns, read on the executors (only
+    the first line of each file is read)."""
 
     def sniff(batches):
         import pandas as pd
@@ -80,14 +93,11 @@ def sniff_dialects(files: DataFrame) -> DataFrame:
             for p in pdf["path"]:
                 fs, inner = pafs.FileSystem.from_uri(arrow_uri(p))
                 with fs.open_input_stream(inner) as stream:
-                    head = stream.read(HEAD_BYTES)
-                enc, sep, line = _sniff(head)
-                header = next(csv.reader(io.StringIO(line), delimiter=sep), [])
-                out.append((p, enc, sep, [h.strip() for h in header]))
-            yield pd.DataFrame(out, columns=["path", "encoding", "sep", "header"])
+                    out.append((p, *_sniff(_first_line(stream))))
+            yield pd.DataFrame(out, columns=["path", "sep", "header"])
 
     return files.select("path").mapInPandas(
-        sniff, "path string, encoding string, sep string, header array<string>")
+        sniff, "path string, sep string, header array<string>")
 
 
 def scan_csv_exports(spark: SparkSession, path: str, aliases: dict[str, list[str]],
@@ -95,7 +105,7 @@ def scan_csv_exports(spark: SparkSession, path: str, aliases: dict[str, list[str
     """Read a folder of CSV exports into one all-string table with the
     contract columns plus ``source_file``; returns (rows, per-file report).
 
-    The report has one row per file: encoding, delimiter, header, and status
+    The report has one row per file: delimiter, header, and status
     (``ok`` or ``missing_column``). Files missing a required column are left
     out of the rows and reported.
     """
@@ -104,24 +114,27 @@ def scan_csv_exports(spark: SparkSession, path: str, aliases: dict[str, list[str
     files = list_exports(spark, path, glob)
     dialects = sniff_dialects(files)
     # One row per distinct dialect and header: bounded by the export layouts.
-    groups = (dialects.groupBy("encoding", "sep", "header")
+    groups = (dialects.groupBy("sep", "header")
               .agg(F.collect_list("path").alias("paths")).collect())
     parts, report = [], []
     for g in groups:
+        # Named by position: headers may repeat.
+        columns = ", ".join(f"_{i} string" for i in range(len(g["header"])))
         raw = (spark.read.option("header", True).option("sep", g["sep"])
-               .option("encoding", g["encoding"]).option("mode", "PERMISSIVE")
-               .option("enforceSchema", False).csv(list(g["paths"])))
-        raw = raw.withColumn("_file", F.col("_metadata.file_name"))
+               .option("encoding", "ISO-8859-1").option("mode", "PERMISSIVE")
+               .schema(columns).csv(list(g["paths"])))
+        raw = raw.select("*", F.col("_metadata.file_name")).toDF(*g["header"], "_file")
         try:
             conformed, _ = resolve_headers(raw, aliases, required, passthrough=("_file",))
         except ValueError:
             status = "missing_column"
         else:
             status = "ok"
-            parts.append(conformed.withColumnRenamed("_file", "source_file"))
-        report += [(p, g["encoding"], g["sep"], list(g["header"]), status) for p in g["paths"]]
+            parts.append(conformed.select(*[decoded(F.col(c)).alias(c) for c in aliases],
+                                          F.col("_file").alias("source_file")))
+        report += [(p, g["sep"], list(g["header"]), status) for p in g["paths"]]
     report_df = spark.createDataFrame(
-        report, "path string, encoding string, sep string, header array<string>, status string")
+        report, "path string, sep string, header array<string>, status string")
     if not parts:
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in aliases)), report_df
     rows = parts[0]

@@ -107,7 +107,7 @@ def workbook_inventory(files: DataFrame, expected_first_sheet: str | None = None
                         names = [n for n, _ in sheet_names(z)]
                     err = None
                 except Exception as exc:  # a corrupt or foreign file is reported, not fatal
-                    names, err = [], f"{type(exc).__name__}: {exc}"[:200]
+                    names, err = [], f"{type(exc).__name__}: {exc}"
                 rows["path"].append(p)
                 rows["sheets"].append(names)
                 rows["sheet_count"].append(len(names))
