@@ -83,6 +83,51 @@ def test_ingest_quarantines_rows_and_files(spark):
     assert ledger["a.csv"]["rows_read"] == 3 and ledger["a.csv"]["copies_dropped"] == 1
 
 
+def test_later_loads_add_and_repeated_loads_change_nothing(spark, sf001):
+    d = read_table(spark, sf001, "deliveries").where(F.month("due_date") == 5)
+    names = sorted(r[0] for r in d.select("source_file").distinct().collect())
+    first, second = d.where(F.col("source_file") == names[0]), d.where(F.col("source_file") == names[1])
+    out = tempfile.mkdtemp(prefix="waybill-ingest-")
+    n1 = pb.ingest_deliveries(first, out).count()
+    both = pb.ingest_deliveries(second, out).count()
+    assert n1 > 0 and both == n1 + second.where("shipment_id is not null").distinct().count()
+    assert pb.ingest_deliveries(first, out).count() == both
+    ledger = spark.read.parquet(f"{out}/ledger")
+    assert sorted(r["source_file"] for r in ledger.collect()) == names[:2]
+    assert ledger.agg(F.sum("rows_loaded")).first()[0] == both
+
+
+def test_closed_month_survives_other_months_files(spark, sf001, tmp_path):
+    d = read_table(spark, sf001, "deliveries")
+    folder, root = str(tmp_path / "deliveries"), str(tmp_path / "cache")
+    may, june = (d.where(F.month("due_date") == m).coalesce(1) for m in (5, 6))
+
+    def reused():
+        return pb.cached_month_sla(spark.read.parquet(folder), "2024-05", root)[1]
+
+    may.write.parquet(folder)
+    assert (reused(), reused()) == (False, True)
+    june.write.mode("append").parquet(folder)
+    assert reused()
+    may.limit(3).write.mode("append").parquet(folder)
+    assert (reused(), reused()) == (False, True)
+
+
+def test_days_months_and_tables_without_rows_give_empty_results(spark, sf001, tmp_path):
+    from waybill.plans import claims, deliveries, parcels, retained, sla
+    assert retained.run_retained_parcel_report(spark, sf001, day="1999-01-01").count() == 0
+    assert sla.run_monthly_sla_report(spark, sf001, month="1999-01").count() == 0
+    for name in ("deliveries", "claim_lines", "base_registry", "parcel_status", "problem_scans",
+                 "return_requests"):
+        read_table(spark, sf001, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    for run in (deliveries.run_child_parcel_split, deliveries.run_shift_exclusion_split,
+                deliveries.run_chunked_export, deliveries.run_per_base_extracts,
+                pb.run_delivery_export_ingest, pb.run_closed_month_sla_cache,
+                pb.run_versioned_report_publish, claims.run_claim_cost_report,
+                parcels.run_stalled_parcel_report, parcels.run_stalled_snapshot_history):
+        assert run(spark, str(tmp_path)).count() == 0, run.__name__
+
+
 def test_chunked_export_caps_every_chunk_and_writes_its_manifest(spark, sf01, tmp_path):
     import glob
 

@@ -75,12 +75,10 @@ def _split_and_write(df: DataFrame, flag: str, out_dir: str, kept_name: str,
                      removed_name: str) -> DataFrame:
     """Write the rows with ``flag`` false and true to two outputs, and return
     both read back with the flag (kept + removed = input)."""
-    spark = df.sparkSession
-    from waybill.sinks.writers import write_table
+    from waybill.sinks.writers import read_back, write_table
     # One pass writes both outputs: the flag becomes the partition folder.
     write_table(df, f"{out_dir}/split", partition_by=[flag])
-    back = spark.read.parquet(f"{out_dir}/split")
-    return back.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns])
+    return read_back(df, f"{out_dir}/split")
 
 
 def child_parcel_split(deliveries: DataFrame) -> DataFrame:
@@ -225,16 +223,19 @@ GROUP BY 1
 def driver_watchlist_matches(deliveries: DataFrame, watchlist=("ENT000001", "ENT001", "ent0050"),
                              mode: str = "contains") -> DataFrame:
     """Deliveries whose driver key equals or contains a watched name (case
-    ignored), one row per (row, entry). The watchlist is a parameter list, so
-    it is joined as a broadcast literal table; ``contains`` is a broadcast
-    nested-loop join against that bounded list."""
-    spark = deliveries.sparkSession
-    entries = spark.createDataFrame([(e,) for e in watchlist], "entry string").select(
-        "entry", F.upper(F.trim("entry")).alias("needle"))
+    ignored), one row per (row, entry). The watchlist is a parameter list: each
+    row tests its key against the literals and unfolds the entries that match,
+    so nothing is joined or shuffled."""
     from waybill.functions.keys import driver_key
-    d = deliveries.withColumn("_dk", driver_key("driver"))
-    cond = (d["_dk"] == entries["needle"]) if mode == "equals" else d["_dk"].contains(entries["needle"])
-    return d.join(F.broadcast(entries), cond, "inner").select(*deliveries.columns, "entry")
+    key = F.col("_driver_key")
+
+    def matched(entry: str) -> F.Column:
+        name = F.upper(F.trim(F.lit(entry)))
+        return F.when(key == name if mode == "equals" else key.contains(name), F.lit(entry))
+
+    found = F.array_compact(F.array(*map(matched, watchlist)).cast("array<string>"))
+    return (deliveries.withColumn("_driver_key", driver_key("driver"))
+            .select(*deliveries.columns, F.explode(found).alias("entry")))
 
 
 def run_driver_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,11 +306,15 @@ SELECT {q.dk('driver')} AS driver_key, count(DISTINCT driver) AS spellings, coun
 def export_file_dates(deliveries: DataFrame) -> DataFrame:
     """Per export file: the date in its name, rows, due-date range, and rows
     due before the file date."""
-    fd = file_name_date("source_file")
-    return deliveries.groupBy("source_file").agg(
-        F.first(fd).alias("file_date"), F.count(F.lit(1)).alias("rows"),
+    # Counted by file and due date first, so names are parsed for the few
+    # groups and not for every row.
+    by_day = (deliveries.groupBy("source_file", "due_date").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("file_date", file_name_date("source_file")))
+    late = F.when(F.col("due_date") < F.col("file_date"), F.col("n")).otherwise(0)
+    return by_day.groupBy("source_file").agg(
+        F.first("file_date").alias("file_date"), F.sum("n").alias("rows"),
         F.min("due_date").alias("min_due"), F.max("due_date").alias("max_due"),
-        F.count_if(F.col("due_date") < fd).alias("late_rows"))
+        F.sum(late).alias("late_rows"))
 
 
 def run_export_file_dates(spark: SparkSession, data_dir: str) -> DataFrame:

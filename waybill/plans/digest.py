@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waybill.functions.dates import parse_date_text
 from waybill.functions.formats import format_brl, format_int, format_pct
 from waybill.functions.keys import base_key
 from waybill.functions.money import parse_amount
@@ -63,12 +64,15 @@ def recipient_digest(per_base: DataFrame, page_size: int = 28) -> DataFrame:
 def run_recipient_digest(spark: SparkSession, data_dir: str, month: str = "2024-05",
                          page_size: int = 28) -> DataFrame:
     """Digest of the month's base SLA per coordinator, with each base's
-    claim cost of the month (claims registered in files of that month)."""
+    claim cost of the month. A claim belongs to the month it was registered
+    in; where that date cannot be read, to the month in its file's name."""
     deliveries = read_table(spark, data_dir, "deliveries")
     registry = read_table(spark, data_dir, "base_registry")
     claims = read_table(spark, data_dir, "claim_lines")
-    mm, yyyy = month.split("-")[1], month.split("-")[0]
-    cost = (claims.where(F.col("source_file").contains(f"_{mm}_{yyyy}"))
+    in_name = F.regexp_replace(F.regexp_substr("source_file", F.lit("[0-9]{2}_[0-9]{4}")),
+                               "([0-9]+)_([0-9]+)", "$2-$1")
+    registered = F.date_format(parse_date_text("registered_text"), "yyyy-MM")
+    cost = (claims.where(F.coalesce(registered, in_name) == month)
             .groupBy(base_key("base").alias("base_key"))
             .agg(F.sum(F.coalesce(parse_amount("amount_text"), F.lit(0).cast("decimal(18,2)")))
                  .cast("decimal(18,2)").alias("amount")))

@@ -1,7 +1,7 @@
 """Stage lead times: mean time per delivery stage and their total, and two
 periods side by side.
 
-Input rows are parcels with one numeric column per stage (hours or days).
+Input rows are parcels with one numeric column per stage, all in the same unit.
 One job counts missing stage values as zero, the other ignores them; both
 are available through ``null_as_zero``.
 """

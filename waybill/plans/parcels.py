@@ -351,15 +351,14 @@ def run_stalled_parcel_report(spark: SparkSession, data_dir: str,
     """Build the report and write it split by age bucket (0-4 days, 5+ days,
     incomplete goods), one folder per split."""
     from waybill.session import run_dir
-    from waybill.sinks.writers import write_table
+    from waybill.sinks.writers import read_back, write_table
     out = out_dir or run_dir(spark, "stalled_parcel_report")
     report = stalled_report(read_table(spark, data_dir, "parcel_status"),
                             read_table(spark, data_dir, "problem_scans"),
                             read_table(spark, data_dir, "return_requests"),
                             read_table(spark, data_dir, "base_registry"))
     write_table(report, f"{out}/report", partition_by=["split"])
-    back = spark.read.parquet(f"{out}/report")
-    return back.select(*report.columns)
+    return read_back(report, f"{out}/report")
 
 
 # ---------------------------------------------------------------- history
@@ -375,9 +374,9 @@ def stalled_snapshot(parcels: DataFrame, day: str = "2024-07-01") -> DataFrame:
 def append_snapshot(snapshot: DataFrame, history_path: str) -> DataFrame:
     """Write the snapshot's day partition into the history; writing the same
     day again replaces that partition only (dynamic partition overwrite)."""
-    from waybill.sinks.writers import write_table
+    from waybill.sinks.writers import read_back, write_table
     write_table(snapshot, history_path, partition_by=["snapshot_day"])
-    return snapshot.sparkSession.read.parquet(history_path)
+    return read_back(snapshot, history_path)
 
 
 def run_stalled_snapshot_history(spark: SparkSession, data_dir: str, day: str = "2024-07-01",

@@ -6,10 +6,11 @@
   store's manifest and hidden from readers; the store never deletes folders
   itself (physical clean-up is left to the storage lifecycle policy).
 * ``cached_month_sla`` stores a closed month's per-base SLA once and reuses
-  it while the cache entry is complete and was built from the same input
-  files; ``force`` builds a new entry.
+  it while the cache entry is complete and the files that hold the month's
+  rows are unchanged; ``force`` builds a new entry.
 * ``ingest_deliveries`` lands the exports as one typed table with keys and
   flags, quarantines rejected rows with a reason and drops exact copies.
+  Later loads add to the table; an export landed again replaces itself.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from waybill.functions.flags import excluded_shift, on_time
 from waybill.functions.keys import base_key, driver_key, is_child_parcel
 from waybill.plans import sqlparts as q
+from waybill.operators.conform import in_range, month_bounds, prune_months
 from waybill.plans.sla import month_base_sla, monthly_sla_report, sla_summary
-from waybill.sinks.writers import write_table
+from waybill.sinks.writers import read_back, write_table
 from waybill.sources.tables import read_table
 
 
@@ -35,24 +37,24 @@ def publish_report(tables: dict[str, DataFrame], store: str, run_date: str,
                    keep_days: int = 7) -> DataFrame:
     """Publish ``tables`` under ``run_date`` and return the live manifest
     (table_name, run_date, rows) of runs inside the retention window."""
-    spark = next(iter(tables.values())).sparkSession
     r = F.lit(run_date).cast("date")
+    published = {}
     for name, df in tables.items():
-        write_table(df.withColumn("run_date", r), f"{store}/{name}", partition_by=["run_date"])
+        dated = df.withColumn("run_date", r)
+        write_table(dated, f"{store}/{name}", partition_by=["run_date"])
+        published[name] = read_back(dated, f"{store}/{name}")
     oldest = (dt.date.fromisoformat(run_date) - dt.timedelta(days=keep_days)).isoformat()
     counts = []
     for name in tables:
-        published = spark.read.parquet(f"{store}/{name}")
-        counts.append(published.where(F.col("run_date") >= F.lit(oldest).cast("date"))
+        counts.append(published[name].where(F.col("run_date") >= F.lit(oldest).cast("date"))
                       .groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(name).alias("table_name"), "run_date", "rows"))
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
-    manifest = manifest.coalesce(1)
-    write_table(manifest.withColumn("published_for", r), f"{store}/_manifest",
-                partition_by=["published_for"])
-    return (spark.read.parquet(f"{store}/_manifest")
+    manifest = manifest.coalesce(1).withColumn("published_for", r)
+    write_table(manifest, f"{store}/_manifest", partition_by=["published_for"])
+    return (read_back(manifest, f"{store}/_manifest")
             .where(F.col("published_for") == r).select("table_name", "run_date", "rows"))
 
 
@@ -89,16 +91,16 @@ SELECT 'sla_all', DATE '2024-07-01', count(*) FROM (SELECT DISTINCT {q.bk('base'
 
 # ---------------------------------------------------------------- month cache
 
-def input_fingerprint(df: DataFrame) -> str:
-    """One hash over the input files of ``df``: path, size and change time
-    of each, from a ``binaryFile`` listing (file contents are not read).
+def input_fingerprint(rows: DataFrame) -> str:
+    """One hash over the files that hold ``rows``: path, size and change time
+    of each. ``rows`` is a table read from files, filtered or not.
 
-    Each file's descriptor is hashed twice (two seeds) and the hashes are
-    combined by XOR with the file count, an order-free aggregate that Spark
-    combines partially, so no task holds the list of files."""
-    spark = df.sparkSession
-    files = (spark.read.format("binaryFile").load(sorted(df.inputFiles()))
-             .select(F.concat_ws("|", "path", "length", "modificationTime").alias("f")))
+    Only the columns of its filter are read. Each file's descriptor is hashed
+    twice (two seeds) and the hashes are combined by XOR with the file count,
+    an order-free aggregate, so neither a task nor the driver holds the list
+    of files."""
+    parts = [f"_metadata.file_{part}" for part in ("path", "size", "modification_time")]
+    files = rows.select(F.concat_ws("|", *parts).alias("f")).distinct()
     combined = files.agg(F.count(F.lit(1)).alias("n"),
                          F.bit_xor(F.xxhash64(F.lit(1), "f")).alias("a"),
                          F.bit_xor(F.xxhash64(F.lit(2), "f")).alias("b"))
@@ -119,7 +121,8 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
                      force: bool = False) -> tuple[DataFrame, bool]:
     """Per-base SLA of a closed month, read from the cache when a complete
-    entry built from the same input files exists; else computed, stored as a
+    entry exists and the files with rows of the month are as they were then
+    (files of other months may come and go); else computed, stored as a
     new entry and read back. Returns (result, reused).
 
     Each build writes its result to a new version folder, then appends one
@@ -128,7 +131,9 @@ def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
     at complete data. An entry whose data cannot be read counts as missing.
     """
     spark = deliveries.sparkSession
-    fingerprint = input_fingerprint(deliveries)
+    first, last = month_bounds(month)
+    fingerprint = input_fingerprint(
+        prune_months(deliveries, first, last).where(in_range("due_date", first, last)))
     entries_path = f"{cache_root}/entries"
     if not force:
         entries = _read_or_none(spark, entries_path)
@@ -142,11 +147,12 @@ def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
                     return cached, True
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = f"{cache_root}/data/month={month}/{version}"
-    write_table(month_base_sla(deliveries, month).coalesce(1), target)
+    result = month_base_sla(deliveries, month).coalesce(1)
+    write_table(result, target)
     entry = spark.createDataFrame([(month, version, fingerprint, target)],
                                   "month string, version string, fingerprint string, path string")
     entry.write.mode("append").parquet(entries_path)
-    return spark.read.parquet(target), False
+    return read_back(result, target), False
 
 
 def run_closed_month_sla_cache(spark: SparkSession, data_dir: str, month: str = "2024-05",
@@ -188,49 +194,57 @@ def conform_deliveries(raw: DataFrame) -> DataFrame:
 
 
 def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Land raw delivery rows (with ``source_file``) as a typed table.
-
-    * Files whose required columns are empty throughout are rejected whole
-      with reason ``missing_column:<name>``; rows lacking a required value
-      are rejected with ``missing_<name>``. Rejects go to ``rejects``.
-    * Exact copies collapse to one row; a per-file ledger counts rows read,
-      copies dropped, rows rejected and rows loaded.
-    * The typed table is written partitioned by due month.
-
-    The deduplicated, tagged rows feed three outputs (rejects, the typed
-    table, the ledger), so they are checkpointed once in the shared folder:
-    the fact-sized aggregate runs once instead of once per output.
+    """Land raw delivery rows (with ``source_file``) in a typed table and
+    return the table, earlier loads included.
+
+    * Rows without a required value go to ``rejects``, with the reason
+      ``missing_<name>``, or ``missing_column:<name>`` where the whole file
+      lacks it.
+    * Exact copies collapse to one row. ``ledger`` counts per file the rows
+      read, copies dropped, rows rejected and rows loaded.
+    * Every output is partitioned by export (the table by due month first). A
+      later load therefore adds its files, and loading a file again replaces
+      its rows month by month. A corrected file that no longer has any row of
+      a month, or any reject, leaves the old ones; the ledger's counts tell.
+
+    The accepted rows are shuffled to drop copies and to gather each export's
+    month, and written once. The ledger's other figures come from narrow scans.
     """
-    from waybill.session import cut_lineage
-    spark = raw.sparkSession
-    counted = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_file = raw.groupBy("source_file").agg(*[F.count(c).alias(f"_n_{c}") for c in REQUIRED])
-    missing_col = F.concat_ws(",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED])
-    bad_files = per_file.select("source_file", missing_col.alias("_missing")).where(
-        F.col("_missing") != "")
-    # A plain join: the per-file table is measured at run time by adaptive
-    # execution and broadcast when small; an up-front size check would scan
-    # the whole export once more.
-    tagged = counted.join(bad_files, "source_file", "left")
-    row_reason = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"missing_{c}"))
-                                    for c in REQUIRED])
-    reason = (F.when(F.col("_missing").isNotNull(), F.concat(F.lit("missing_column:"),
-                                                            F.col("_missing")))
-              .when(row_reason != "", row_reason))
-    tagged = cut_lineage(tagged.withColumn("_reason", reason))
-    rejects = tagged.where(F.col("_reason").isNotNull())
-    write_table(rejects.select(*raw.columns, F.col("_reason").alias("reason"),
-                               F.col("_copies").alias("copies")), f"{out_dir}/rejects")
-    accepted = tagged.where(F.col("_reason").isNull())
-    typed = conform_deliveries(accepted).withColumn("due_month",
-                                                    F.date_format("due_date", "yyyy-MM"))
-    write_table(typed, f"{out_dir}/deliveries", partition_by=["due_month"])
-    ledger = tagged.groupBy("source_file").agg(
-        F.sum("_copies").alias("rows_read"), F.sum(F.col("_copies") - 1).alias("copies_dropped"),
-        F.count_if(F.col("_reason").isNotNull()).alias("rows_rejected"),
-        F.count_if(F.col("_reason").isNull()).alias("rows_loaded"))
-    write_table(ledger.coalesce(1), f"{out_dir}/ledger")
-    return spark.read.parquet(f"{out_dir}/deliveries").select(*INGEST_COLUMNS)
+    export = F.coalesce(F.nullif("source_file", F.lit("")), F.lit("unnamed")).alias("export")
+    missing = [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED]
+    raw_reason = F.concat_ws(",", *missing)
+
+    typed = conform_deliveries(raw.where(raw_reason == "").distinct()).select(
+        "*", F.date_format("due_date", "yyyy-MM").alias("due_month"), export)
+    write_table(typed.hint("rebalance", "due_month", "export"), f"{out_dir}/deliveries",
+                partition_by=["due_month", "export"])
+    table = read_back(typed, f"{out_dir}/deliveries")
+
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), *[F.count(c).alias(f"_n_{c}") for c in REQUIRED])
+    lacking = per_file.select(F.col("source_file").alias("_file"), F.concat_ws(
+        ",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED]).alias("_lacks"))
+    refused = (raw.where(raw_reason != "").groupBy(*raw.columns)
+               .agg(F.count(F.lit(1)).alias("copies")))
+    reason = F.when(F.col("_lacks") != "", F.concat(F.lit("missing_column:"), "_lacks"))
+    rejects = refused.join(lacking, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
+        *raw.columns, F.coalesce(reason, raw_reason).alias("reason"), "copies", export)
+    write_table(rejects, f"{out_dir}/rejects", partition_by=["export"])
+
+    loaded = table.groupBy(F.col("source_file").alias("_loaded_file")).agg(
+        F.count(F.lit(1)).alias("_loaded"))
+    refusals = read_back(rejects, f"{out_dir}/rejects").groupBy(
+        F.col("source_file").alias("_refused_file")).agg(F.count(F.lit(1)).alias("_refused"))
+    ledger = (per_file
+              .join(loaded, F.col("source_file").eqNullSafe(F.col("_loaded_file")), "left")
+              .join(refusals, F.col("source_file").eqNullSafe(F.col("_refused_file")), "left")
+              .withColumn("rows_rejected", F.coalesce("_refused", F.lit(0)))
+              .withColumn("rows_loaded", F.coalesce("_loaded", F.lit(0)))
+              .select("source_file", "rows_read",
+                      (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_loaded"))
+                      .alias("copies_dropped"), "rows_rejected", "rows_loaded", export))
+    write_table(ledger.coalesce(1), f"{out_dir}/ledger", partition_by=["export"])
+    return table.select(*INGEST_COLUMNS)
 
 
 def run_delivery_export_ingest(spark: SparkSession, data_dir: str,

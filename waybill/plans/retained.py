@@ -86,18 +86,19 @@ def run_retained_parcel_report(spark: SparkSession, data_dir: str, day: str = "2
     """Write the removed rows per stage, the stage counts and the dated
     snapshot of what remains; return the remaining rows."""
     from waybill.session import run_dir
-    from waybill.sinks.writers import write_table
+    from waybill.sinks.writers import read_back, write_table
     out = out_dir or run_dir(spark, "retained_parcel_report")
     funnel = retained_funnel(*_load(spark, data_dir), day=day)
-    staged = funnel.withColumn("stage", F.coalesce("removed_by", F.lit("remaining")))
-    write_table(staged.drop("removed_by"), f"{out}/by_stage", partition_by=["stage"])
-    written = spark.read.parquet(f"{out}/by_stage")
+    staged = funnel.withColumn("stage", F.coalesce("removed_by", F.lit("remaining"))).drop(
+        "removed_by")
+    write_table(staged, f"{out}/by_stage", partition_by=["stage"])
+    written = read_back(staged, f"{out}/by_stage")
     write_table(funnel_counts(written.select(
         *RETAINED_COLUMNS, F.when(F.col("stage") != "remaining", F.col("stage"))
         .alias("removed_by"))).coalesce(1), f"{out}/stage_counts")
     remaining = written.where(F.col("stage") == "remaining").select(*RETAINED_COLUMNS)
     write_table(remaining, f"{out}/snapshot", partition_by=["snapshot_day"])
-    return spark.read.parquet(f"{out}/snapshot").select(*RETAINED_COLUMNS)
+    return read_back(remaining, f"{out}/snapshot")
 
 
 _FUNNEL_SQL = """
@@ -254,16 +255,19 @@ def retained_grid(retained: DataFrame, as_of: str = "2024-07-01", n_weeks: int =
     month = y.strftime("%Y-%m")
     first, _ = month_bounds(month)
     p_first, p_last = month_bounds(prior_month(month))
-    daily = (retained.groupBy(base_key("base").alias("base_key"), "snapshot_day")
-             .agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("snapshot_day") <= F.lit(y.isoformat()).cast("date")))
     in_month = F.col("snapshot_day").between(F.lit(first).cast("date"), F.lit(y.isoformat()).cast("date"))
-    # Distinct snapshot days are bounded by the calendar, not by the data size.
-    present_days = sorted(r[0] for r in daily.select("snapshot_day").distinct().collect())
+    # Distinct snapshot days are bounded by the calendar, not by the data size,
+    # and this scan reads no other column.
+    present_days = sorted(r[0] for r in retained.where(F.col("snapshot_day") <= F.lit(y))
+                          .select("snapshot_day").distinct().collect())
     month_days = [d for d in present_days if d >= dt.date.fromisoformat(first)]
     weeks = sorted({f"{d.isocalendar()[0]}-W{d.isocalendar()[1]:02d}" for d in month_days},
                    reverse=True)[:n_weeks]
     days = present_days[::-1][:n_days]
+    oldest = min([dt.date.fromisoformat(p_first), *days])
+    daily = (retained.where(F.col("snapshot_day").between(F.lit(oldest), F.lit(y)))
+             .groupBy(base_key("base").alias("base_key"), "snapshot_day")
+             .agg(F.count(F.lit(1)).alias("n")))
     cells = [("prior_month", F.col("snapshot_day").between(F.lit(p_first).cast("date"),
                                                            F.lit(p_last).cast("date"))),
              ("month", in_month)]

@@ -296,14 +296,14 @@ def run_monthly_sla_report(spark: SparkSession, data_dir: str, month: str = "202
     """Build the report, publish it versioned by run date, and write the
     removed excluded-shift rows as a separate extract."""
     from waybill.session import run_dir
-    from waybill.sinks.writers import write_table
+    from waybill.sinks.writers import read_back, write_table
     out_dir = out_dir or run_dir(spark, "monthly_sla_report")
     deliveries = read_table(spark, data_dir, "deliveries")
     report = monthly_sla_report(deliveries, read_table(spark, data_dir, "base_registry"), month)
-    write_table(report.withColumn("run_date", F.lit(run_date).cast("date")),
-                f"{out_dir}/report", partition_by=["run_date"])
+    report = report.withColumn("run_date", F.lit(run_date).cast("date"))
+    write_table(report, f"{out_dir}/report", partition_by=["run_date"])
     write_table(removed_shift_rows(deliveries, month), f"{out_dir}/removed_shift")
-    return (spark.read.parquet(f"{out_dir}/report")
+    return (read_back(report, f"{out_dir}/report")
             .where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date"))
 
 

@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Sketches and collected sets per raw spelling have thousands of small
+    # groups a task; the default of 128 would sort the rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streaming state (running totals per day and base) grows with the days
     # covered; RocksDB keeps it off the executor heap, and changelog
     # checkpointing uploads only the changes of each micro-batch.
