@@ -52,7 +52,7 @@ class WaveletMatrix:
                                      dtype=np.int64) if len(plane) else np.zeros(0, np.int64)
             planes.append(plane.tobytes())
             blocks.append(np.concatenate([[0], np.cumsum(counts)]).astype("<u4").tobytes())
-            x = np.concatenate([x[~ones], x[ones]])
+            x = np.concatenate([x.compress(~ones), x.compress(ones)])
         return cls(len(ids), planes, blocks)
 
     def ids(self) -> np.ndarray:
@@ -61,8 +61,8 @@ class WaveletMatrix:
         for level in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self._bytes[level], count=self.length).view(bool)
             above, zeros = np.empty_like(values), self._zeros[level]
-            above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | values.dtype.type(1 << (len(self.planes) - 1 - level))
+            above[np.flatnonzero(~ones)] = values[:zeros]
+            above[np.flatnonzero(ones)] = values[zeros:] | values.dtype.type(1 << (len(self.planes) - 1 - level))
             values = above
         return values
 
