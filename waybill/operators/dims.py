@@ -55,9 +55,3 @@ def registry_by_key(registry: DataFrame) -> DataFrame:
             .groupBy("base_key").agg(F.min("r").alias("r")))
     return best.select("base_key", "r.base_code", "r.coordinator", "r.state", "r.base_name",
                        "r.branch", "r.is_franchise", "r.regional")
-
-
-def with_coordinator(df: DataFrame, registry: DataFrame, key_col: str = "base_key") -> DataFrame:
-    """Left-join the coordinator of each base key onto ``df`` (row count kept)."""
-    dim = coordinator_by_key(registry).withColumnRenamed("base_key", key_col)
-    return df.join(checked_broadcast(dim), on=key_col, how="left")

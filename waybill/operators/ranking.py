@@ -52,9 +52,3 @@ def spread_row_number(df: DataFrame, keys: list[str], order: list[str], name: st
     joined = positioned.join(starts, cond)
     return joined.select(*df.columns,
                          (F.col("_pos") - F.col("_start") + 1).cast("int").alias(name))
-
-
-def top_n_per_group(df: DataFrame, keys: list[str], order, n: int, name: str = "rank") -> DataFrame:
-    """The first ``n`` rows per group of an already-aggregated (small) table."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w).cast("int")).where(F.col(name) <= n)

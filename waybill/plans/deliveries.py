@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.functions.dates import file_name_date
@@ -71,8 +71,7 @@ def run_franchise_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 FRANCHISE_DELIVERIES_SQL = f"SELECT {COLS} FROM deliveries WHERE starts_with({q.bk('base')}, 'F ')"
 
 
-def _split_and_write(df: DataFrame, flag: str, out_dir: str, kept_name: str,
-                     removed_name: str) -> DataFrame:
+def _split_and_write(df: DataFrame, flag: str, out_dir: str) -> DataFrame:
     """Write the rows with ``flag`` false and true to two outputs, and return
     both read back with the flag (kept + removed = input)."""
     from waybill.sinks.writers import read_back, write_table
@@ -92,7 +91,7 @@ def run_child_parcel_split(spark: SparkSession, data_dir: str,
     (``is_child=true``) as separate outputs; return all rows flagged."""
     out = _out(spark, "child_parcel_split", out_dir)
     flagged = child_parcel_split(read_table(spark, data_dir, "deliveries"))
-    return _split_and_write(flagged, "is_child", out, "parents", "children")
+    return _split_and_write(flagged, "is_child", out)
 
 
 CHILD_PARCEL_SPLIT_SQL = f"SELECT {COLS}, {q.is_child()} AS is_child FROM deliveries"
@@ -109,7 +108,7 @@ def run_shift_exclusion_split(spark: SparkSession, data_dir: str,
     """Write kept rows (``removed=false``) and removed rows (``removed=true``)."""
     out = _out(spark, "shift_exclusion_split", out_dir)
     flagged = shift_exclusion_split(read_table(spark, data_dir, "deliveries"))
-    return _split_and_write(flagged, "removed", out, "kept", "removed")
+    return _split_and_write(flagged, "removed", out)
 
 
 SHIFT_EXCLUSION_SPLIT_SQL = f"SELECT {COLS}, NOT {q.kept_shift()} AS removed FROM deliveries"
@@ -539,7 +538,3 @@ FROM n, generate_series(1, CAST(ceil(n / 1000000.0) AS BIGINT)) t(c)
 
 
 # ---------------------------------------------------------------- windows used elsewhere
-
-def rank_rows(df: DataFrame, order_cols, name: str = "rank") -> DataFrame:
-    """1..n rank over a small (already aggregated) table."""
-    return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))

@@ -533,11 +533,6 @@ WORST_PER_COORDINATOR_SQL = worst_per_coordinator_sql()
 
 # ---------------------------------------------------------------- grids
 
-def _month_periods(day_col: str, first: str, last: str):
-    """Period labels of a day inside [first, last]: 'month' and its ISO week."""
-    inside = in_range(day_col, first, last)
-    return inside, iso_week_label(day_col)
-
 
 def sla_grid(deliveries: DataFrame, month: str = "2024-05", last_n: int = 7) -> DataFrame:
     """Long-form grid per base: prior month, month, each ISO week of the month
