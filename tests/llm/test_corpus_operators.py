@@ -173,6 +173,16 @@ def test_best_cuts_equal_all_cuts():
     assert [s for s, _ in lattice.segmentations(text)] == pytest.approx(scores)
 
 
+def test_forward_pass_knows_the_second_best_cut():
+    lattice = pieces.PieceLattice(PIECES, best=2)
+    for word in ["▁unquestionably,", "▁größer", "▁x", "▁日本😀", "▁▁▁", "\n", "▁zzqj$$$--77"]:
+        cuts = lattice.cuts(word)
+        ids, score, gap = lattice.best_cut(word)
+        assert score == pytest.approx(cuts[0][0])
+        assert gap == pytest.approx(cuts[0][0] - cuts[1][0] if len(cuts) > 1 else float("inf"))
+        assert gap < 1e-9 or ids == np.array(cuts[0][1], "<u4").tobytes()
+
+
 def test_pieces_spell_the_text(docs):
     rows = pieces.segment_texts(docs, PIECES, best=2).collect()
     assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and all(r.round_trip for r in rows)

@@ -6,8 +6,9 @@ scores are exact estimates of what is still to come, so an A-star search finds
 the best cuts in order and does no work beyond them. Characters without a piece
 fall back to byte pieces, so every text can be rebuilt.
 
-No piece spans the end of a word, so words are searched one by one and
-remembered; the best cuts of a text combine those of its words.
+No piece spans the end of a word, so words are cut one by one and remembered.
+The best cuts of a text combine those of its words: most words keep their best
+cut, and only those whose second cut costs least are searched for more.
 """
 
 from __future__ import annotations
@@ -55,6 +56,12 @@ class PieceLattice:
         self._pieces = {model.id_to_piece(i): (scores[i], i) for i in usable}
         self._byte_score = min(scores.values()) - 1
         self._longest = max(map(len, self._pieces))
+        # Scores by text. Mere beginnings of pieces are there too, as impossible, so
+        # that a search can stop at the first text that no piece begins with.
+        self._scores = {piece[:n]: -math.inf for piece in self._pieces for n in range(2, len(piece))}
+        for first in {piece[0] for piece in self._pieces}:
+            self._scores[first] = self._byte_score * len(self._spelled(first))
+        self._scores |= {piece: score for piece, (score, _) in self._pieces.items()}
         if any(re.search(f"[^{_SPACE}]{_SPACE}|.\n|\n.", p) for p in self._pieces):
             raise ValueError("this vocabulary has pieces that span words")
         self._text = [b""] * len(pieces)
@@ -64,6 +71,10 @@ class PieceLattice:
             self._text[i] = bytes([byte])
         self.best, self._known, self._held, self._max_bytes = best, {}, 0, max_bytes
 
+    @staticmethod
+    def _spelled(letter: str) -> bytes:
+        return letter.replace(_SPACE, " ").encode("utf-8", "replace")
+
     def cuts(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of one word with their scores, best first."""
         size, pieces = len(word), self._pieces
@@ -74,7 +85,7 @@ class PieceLattice:
                 if piece:
                     arcs[end].append((start, piece[0], (piece[1],)))
             if word[end - 1] not in pieces:
-                raw = word[end - 1].replace(_SPACE, " ").encode("utf-8", "replace")
+                raw = self._spelled(word[end - 1])
                 arcs[end].append((end - 1, self._byte_score * len(raw), tuple(self._bytes[b] for b in raw)))
             reach[end] = max(reach[start] + score for start, score, _ in arcs[end])
         found, order = [], 0
@@ -93,6 +104,37 @@ class PieceLattice:
                 heapq.heappush(agenda, (-(reach[start] + score + behind), order, start, score + behind, (ids, path)))
         return found
 
+    def best_cut(self, word: str) -> tuple[bytes, float, float]:
+        """Ids and score of a word's best segmentation, and how far the second is behind.
+
+        The forward pass is enough for this. The second best leaves the best path
+        by one arc and goes on the best way from there, so it is as far behind as
+        the closest runner-up at any place of the path.
+        """
+        size, scores = len(word), self._scores
+        reach, came, behind = [0.] + [-math.inf] * size, [0] * (size + 1), [math.inf] * (size + 1)
+        for start, letter in enumerate(word):
+            if letter not in scores:
+                scores[letter] = self._byte_score * len(self._spelled(letter))
+            here = reach[start]
+            for end in range(start + 1, size + 1):
+                score = scores.get(word[start:end])
+                if score is None:
+                    break
+                total, best = here + score, reach[end]
+                if total > best:
+                    reach[end], came[end], behind[end] = total, start, total - best
+                elif best - total < behind[end]:
+                    behind[end] = best - total
+        ids, place, gap = [], size, math.inf
+        while place:
+            start = came[place]
+            gap = min(gap, behind[place])
+            piece = self._pieces.get(word[start:place])
+            ids[:0] = (piece[1],) if piece else map(self._bytes.__getitem__, self._spelled(word[start]))
+            place = start
+        return np.array(ids, "<u4").tobytes(), reach[size], gap
+
     def segmentations(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a text: score and piece ids, best first."""
         if not text:
@@ -102,19 +144,16 @@ class PieceLattice:
         if self._held > self._max_bytes:
             known.clear()
             self._held = 0
-        for word in set(words):
-            if word not in known:
-                cuts = self.cuts(word)
-                known[word] = (np.array(cuts[0][1], "<u4").tobytes(), cuts[0][0],
-                               cuts[0][0] - cuts[1][0] if len(cuts) > 1 else math.inf)
-                self._held += 300 + 2 * len(word)
-        chosen = list(map(known.__getitem__, words))
-        top = math.fsum(score for _, score, _ in chosen)
+        for word in set(words).difference(known):
+            known[word] = self.best_cut(word)
+            self._held += 300 + 2 * len(word)
+        packed, scores, gaps = map(list, zip(*map(known.__getitem__, words)))
+        top = math.fsum(scores)
         # Any of the n best changes only words whose second cut is among the n - 1 least costly.
-        open_words = heapq.nsmallest(self.best - 1, range(len(words)), key=[gap for _, _, gap in chosen].__getitem__)
-        options = [[(chosen[i][1] - score, i, ids) for score, ids in self.cuts(words[i])] for i in open_words]
+        open_words = heapq.nsmallest(self.best - 1, range(len(words)), key=gaps.__getitem__)
+        options = [[(scores[i] - score, i, ids) for score, ids in self.cuts(words[i])] for i in open_words]
         ways = heapq.nsmallest(self.best, ((sum(c for c, _, _ in way), n, way) for n, way in enumerate(product(*options))))
-        result, packed = [], [ids for ids, _, _ in chosen]
+        result = []
         for cost, _, way in ways:
             for _, i, ids in way:
                 packed[i] = np.array(ids, "<u4").tobytes()
