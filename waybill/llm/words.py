@@ -15,9 +15,9 @@ LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 # Byte-level vocabularies write a byte that is no printable Latin-1 character
-# as the next free character from 256 on. White space stays here, as separator.
+# as the next free character from 256 on. Small Latin letters have three such bytes.
 _UNPRINTABLE = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(_UNPRINTABLE) if b != 32}
+_BYTE_LETTERS = [(chr(b), chr(256 + _UNPRINTABLE.index(b))) for b in (0x9F, 0xA0, 0xAD)]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -61,7 +61,7 @@ class WordEncoder:
             self._merges = Tokenizer.from_file(tokenizer_file)
             self._merges.normalizer = normalizers.Sequence([])
             self._merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-            trial = ["Plain", "Wörter", "déjà", "ÇA", "x", "unquestionably"]
+            trial = ["Plain", "Wörter", "déjà", "ÇA", "x", "unquestionably", "straße", "así", "voilà"]
             if self._merged(trial) != self._encoded(trial):
                 self._merges = None
 
@@ -72,28 +72,36 @@ class WordEncoder:
     def _merged(self, words: list[str]) -> list[bytes]:
         if not words:
             return []
-        text = " ".join(words).lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+        text = " ".join(words).lower().encode().decode("latin-1")
+        for byte, letter in _BYTE_LETTERS:
+            text = text.replace(byte, letter)
         ids = np.array(self._merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
         ends = [0, *((np.flatnonzero(self._ends_word[ids]) + 1) * self.dtype.itemsize).tolist()]
         packed = ids.tobytes()
         return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
-    def _learn(self, words: list[bytes]) -> None:
-        known, plain, other = self._known, [], []
+    def _learn(self, words: set[bytes]) -> None:
+        known, plain, marked, other = self._known, {}, [], []
         for word in words:
             text = word.decode("utf-8", "replace")
             match = self._merges and _PLAIN.fullmatch(text)
-            if match:
-                plain.append((word, *match.groups()))
-            else:
+            if not match:
                 other.append((word, text))
-        letters = self._merged([core for _, core, _ in plain])
-        marks = {mark for _, _, mark in plain}
+                continue
+            letters, mark = match.groups()
+            core = word[:len(word) - len(mark)]
+            if mark:
+                marked.append((word, core, mark))
+            if core not in known:
+                plain[core] = letters
+        known.update(zip(plain, self._merged(list(plain.values())), strict=True))
+        marks = {mark for _, _, mark in marked}
         mark_ids = dict(zip(marks, self._encoded(list(marks))))
-        for (word, _, mark), ids in zip(plain, letters, strict=True):
-            known[word] = ids + mark_ids[mark]
+        for word, core, mark in marked:
+            known[word] = known[core] + mark_ids[mark]
         known.update(zip((word for word, _ in other), self._encoded([text for _, text in other])))
-        self._held += sum(map(len, words)) + 180 * len(words)  # two objects and their slot
+        new = words.union(plain)
+        self._held += sum(map(len, new)) + 180 * len(new)  # two objects and their slot
 
     def packed(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian integers of ``dtype``."""
@@ -107,6 +115,6 @@ class WordEncoder:
             if self._held > self._max_bytes:
                 self._known.clear()
                 self._held = 0
-            self._learn([w for w in set().union(*split) if w not in self._known])
+            self._learn(set().union(*split).difference(self._known))
             result += [b"".join(map(self._known.__getitem__, words)) for words in split]
         return result
