@@ -30,6 +30,7 @@ from waybill.llm.tables import documents_with_text
 from waybill.sources.tables import read_table
 
 _SPACE = "▁"  # stands for a space within pieces
+_PAD = b"\xff"
 _WORDS = re.compile(f"\n|{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+")
 
 
@@ -56,25 +57,40 @@ class PieceLattice:
         self._pieces = {model.id_to_piece(i): (scores[i], i) for i in usable}
         self._byte_score = min(scores.values()) - 1
         self._longest = max(map(len, self._pieces))
-        # Scores by text. Mere beginnings of pieces are there too, as impossible, so
-        # that a search can stop at the first text that no piece begins with.
-        self._scores = {piece[:n]: -math.inf for piece in self._pieces for n in range(2, len(piece))}
-        for first in {piece[0] for piece in self._pieces}:
-            self._scores[first] = self._byte_score * len(self._spelled(first))
-        self._scores |= {piece: score for piece, (score, _) in self._pieces.items()}
+        # The pieces letter by letter: each node has its next letters and, where a piece ends, its score.
+        self._root: dict = {}
+        for piece, (score, _) in self._pieces.items():
+            following = self._root
+            for letter in piece[:-1]:
+                following = following.setdefault(letter, [{}, None])[0]
+            following.setdefault(piece[-1], [{}, None])[1] = score
+        self._packed = {piece: np.array([i], "<u4").tobytes() for piece, (_, i) in self._pieces.items()}
+        for letter in self._root:
+            self._fall_back(letter)
         if any(re.search(f"[^{_SPACE}]{_SPACE}|.\n|\n.", p) for p in self._pieces):
             raise ValueError("this vocabulary has pieces that span words")
-        self._text = [b""] * len(pieces)
+        texts = [b""] * len(pieces)
         for piece, (_, i) in self._pieces.items():
-            self._text[i] = piece.replace(_SPACE, " ").encode()
+            texts[i] = piece.replace(_SPACE, " ").encode()
         for byte, i in self._bytes.items():
-            self._text[i] = bytes([byte])
+            texts[i] = bytes([byte])
+        # Padded to one width with a byte that no UTF-8 text has.
+        width = max(map(len, texts))
+        self._text = np.array([t.ljust(width, _PAD) for t in texts], f"S{width}")
         self.best, self._known, self._held, self._max_bytes = best, {}, 0, max_bytes
 
     @staticmethod
     def _spelled(letter: str) -> bytes:
         return letter.replace(_SPACE, " ").encode("utf-8", "replace")
 
+    def _fall_back(self, letter: str) -> None:
+        """Spell a letter in byte pieces where it is no piece itself."""
+        node = self._root.setdefault(letter, [{}, None])
+        if node[1] is None:
+            raw = self._spelled(letter)
+            node[1] = self._byte_score * len(raw)
+            self._packed[letter] = np.array([self._bytes[b] for b in raw], "<u4").tobytes()
+
     def cuts(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
         """The best segmentations of one word with their scores, best first."""
         size, pieces = len(word), self._pieces
@@ -111,29 +127,33 @@ class PieceLattice:
         by one arc and goes on the best way from there, so it is as far behind as
         the closest runner-up at any place of the path.
         """
-        size, scores = len(word), self._scores
+        size, root = len(word), self._root
         reach, came, behind = [0.] + [-math.inf] * size, [0] * (size + 1), [math.inf] * (size + 1)
-        for start, letter in enumerate(word):
-            if letter not in scores:
-                scores[letter] = self._byte_score * len(self._spelled(letter))
-            here = reach[start]
-            for end in range(start + 1, size + 1):
-                score = scores.get(word[start:end])
-                if score is None:
+        for start in range(size):
+            if word[start] not in root:
+                self._fall_back(word[start])
+            here, following, end = reach[start], root, start
+            for letter in word[start:]:
+                node = following.get(letter)
+                if node is None:
                     break
-                total, best = here + score, reach[end]
-                if total > best:
-                    reach[end], came[end], behind[end] = total, start, total - best
-                elif best - total < behind[end]:
-                    behind[end] = best - total
+                end += 1
+                following, score = node
+                if score is not None:
+                    total, best = here + score, reach[end]
+                    if total > best:
+                        reach[end], came[end], behind[end] = total, start, total - best
+                    elif best - total < behind[end]:
+                        behind[end] = best - total
         ids, place, gap = [], size, math.inf
         while place:
             start = came[place]
-            gap = min(gap, behind[place])
-            piece = self._pieces.get(word[start:place])
-            ids[:0] = (piece[1],) if piece else map(self._bytes.__getitem__, self._spelled(word[start]))
+            if behind[place] < gap:
+                gap = behind[place]
+            ids.append(self._packed[word[start:place]])
             place = start
-        return np.array(ids, "<u4").tobytes(), reach[size], gap
+        ids.reverse()
+        return b"".join(ids), reach[size], gap
 
     def segmentations(self, text: str | None) -> list[tuple[float, np.ndarray]]:
         """The best segmentations of a text: score and piece ids, best first."""
@@ -162,7 +182,7 @@ class PieceLattice:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that these pieces spell."""
-        return b"".join(map(self._text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        return self._text[ids].tobytes().translate(None, _PAD).decode("utf-8", "replace")[1:]
 
 
 def segment_texts(docs: DataFrame, model_file: str, best: int = 4) -> DataFrame:
