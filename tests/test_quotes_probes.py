@@ -80,7 +80,7 @@ SAMPLES = [
     ("gw-2", T0, True, 22, False, 100.0, 50.0),
     ("gw-2", T0 + dt.timedelta(hours=1), None, 22, False, 81.0, 41.0),
 ]
-LOG_SCHEMA = ("host string, at timestamp_ntz, ping boolean, port int, open boolean, "
+LOG_SCHEMA = ("host string, sampled_at timestamp_ntz, ping boolean, port int, open boolean, "
               "down_mbps double, up_mbps double")
 
 
@@ -118,12 +118,12 @@ def test_probe_health_matches_brute_force(spark):
 
 
 def test_recent_alerts_and_port_timeline(spark):
-    log = spark.createDataFrame(SAMPLES, LOG_SCHEMA)
-    recent = [(r.host, r.recent, r.alert) for r in
-              probes.recent_alerts(log, 100.0, 50.0, n=2).orderBy("host", "recent").collect()]
+    log = probes.with_alerts(spark.createDataFrame(SAMPLES, LOG_SCHEMA), 100.0, 50.0)
+    recent = [(r.host, r.rank, r.alert) for r in
+              probes.recent_alerts(log, n=2).orderBy("host", "rank").collect()]
     assert recent == [("gw-1", 1, "low upload (39.90 Mbps);"),
                       ("gw-1", 2, "low download (79.90 Mbps); port 3389 open;"),
                       ("gw-2", 1, "ping failed;")]
-    timeline = {(r.at.hour, r.port): (r.samples, r.open_share)
+    timeline = {(r.hour.hour, r.port): (r.samples, r.open_samples, r.open_share)
                 for r in probes.port_timeline(log).collect()}
-    assert timeline == {(8, 22): (4, 0.0), (8, 3389): (1, 1.0), (9, 22): (1, 0.0)}
+    assert timeline == {(8, 22): (3, 0, 0.0), (8, 3389): (1, 1, 1.0), (9, 22): (1, 0, 0.0)}

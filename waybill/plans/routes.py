@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from waybill.functions.keys import base_key
 from waybill.operators.ranking import spread_row_number
 from waybill.plans import sqlparts as q
+from waybill.session import run_dir
+from waybill.sinks.writers import read_back, write_table
 from waybill.sources.tables import read_table
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -123,15 +125,61 @@ SELECT trim(route_status) AS route_status, coalesce(trim(stop_status), 'Pendente
 """
 
 
-def replace_route_stops(stops: DataFrame, changes: DataFrame) -> DataFrame:
-    """Batch merge of edited routes. ``changes`` holds, per edited route,
-    ``action`` ('replace' or 'delete') and, for replacements, the route's new
-    stops (same columns as ``stops``). Every stop of an edited route is
-    removed (anti-join on route_id), then the replacement stops are added."""
-    edited = changes.select("route_id").distinct()
-    untouched = stops.join(edited, "route_id", "left_anti")
-    added = changes.where(F.col("action") == "replace").select(*stops.columns)
-    return untouched.unionByName(added)
+_SENT = ("order_ref", "customer", "address", "city", "stop_status")
+
+
+def route_edit_status(edits: DataFrame) -> DataFrame:
+    """One row per edit (route and sending time): its ``stops`` with an address,
+    whether it ``deletes`` the route, and whether it is ``rejected`` because it
+    would replace the route by nothing."""
+    counted = edits.distinct().groupBy("route_id", "sent_at").agg(
+        F.max(F.col("action") == "delete").alias("deletes"),
+        F.count_if(F.trim("address") != "").alias("stops"))
+    return counted.withColumn("rejected", ~F.col("deletes") & (F.col("stops") == 0))
+
+
+def replace_route_stops(stops: DataFrame, edits: DataFrame) -> DataFrame:
+    """All stops after a batch of route edits.
+
+    Per route the newest edit that is not rejected counts: it deletes the route,
+    or its stops take the place of all stored ones, numbered anew in the order
+    sent. Other routes stay as stored; applying the batch again changes nothing."""
+    newest = (route_edit_status(edits).where("not rejected").groupBy("route_id")
+              .agg(F.max(F.struct("sent_at", "deletes")).alias("edit"))
+              .select("route_id", "edit.sent_at", "edit.deletes"))
+    sent = (edits.distinct().where(F.trim("address") != "")
+            .join(newest.where("not deletes"), ["route_id", "sent_at"], "left_semi")
+            .select("route_id", F.col("seq").alias("sent_seq"), *[F.trim(c).alias(c) for c in _SENT])
+            .withColumn("stop_status", F.coalesce(F.nullif("stop_status", F.lit("")), F.lit("Pendente"))))
+    order = ("sent_seq", "order_ref", "address")
+    sent = sent.select("*", *[F.col(c).isNull().alias(f"no_{c}") for c in order])  # nulls last
+    numbered = spread_row_number(sent, ["route_id"], [x for c in order for x in (f"no_{c}", c)], "seq")
+    kept = stops.join(newest, "route_id", "left_anti")
+    return kept.select("route_id", "seq", *_SENT).unionByName(numbered.select("route_id", "seq", *_SENT))
+
+
+def run_replace_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stops as they are after the batch of edits, and return them."""
+    merged = replace_route_stops(read_table(spark, data_dir, "route_stops"),
+                                 read_table(spark, data_dir, "route_edits"))
+    return read_back(merged, write_table(merged, run_dir(spark, "route-stops")))
+
+
+#: What :func:`run_replace_route_stops` returns, as SQL.
+REPLACE_ROUTE_STOPS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM route_edits),
+s AS (SELECT route_id, sent_at, bool_or(action = 'delete') AS deletes,
+             count(*) FILTER (WHERE trim(address) <> '') AS n FROM e GROUP BY 1, 2),
+newest AS (SELECT * FROM s WHERE deletes OR n > 0
+           QUALIFY row_number() OVER (PARTITION BY route_id ORDER BY sent_at DESC) = 1)
+SELECT route_id, seq, order_ref, customer, address, city, stop_status
+FROM route_stops WHERE route_id NOT IN (SELECT route_id FROM newest)
+UNION ALL
+SELECT route_id, CAST(row_number() OVER (PARTITION BY route_id ORDER BY seq NULLS LAST, trim(order_ref) NULLS LAST,
+                                         trim(address) NULLS LAST) AS INTEGER),
+       trim(order_ref), trim(customer), trim(address), trim(city), coalesce(nullif(trim(stop_status), ''), 'Pendente')
+FROM e JOIN newest USING (route_id, sent_at) WHERE NOT deletes AND trim(address) <> ''
+"""
 
 
 # ---------------------------------------------------------------- drop-off points
