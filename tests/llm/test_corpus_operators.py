@@ -211,6 +211,16 @@ def test_junk_scores_below_prose(spark):
     assert all(found[i] for i in range(300)) and not any(found[i] for i in range(300, 341))
 
 
+def test_repetition_is_seen_at_every_length():
+    sentence = "The small boat left the harbour before anyone there was awake. "  # made up, like the words below
+    passage = " ".join(f"word{i}" for i in range(600)) + " "
+    repeated = [sentence * (n // 11) for n in (300, 500, 20_000)] + [passage * 10]
+    varied = " ".join(f"word{i * i % 9973}" for i in range(4000))
+    vote = list(quality.LABELLERS).index("repeat_share")
+    found = [quality.votes(quality.measures(t))[vote] for t in [*repeated, varied]]
+    assert found == [quality.POOR] * 4 + [quality.CLEAN]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for result in (exact_dedup.exact_duplicates(none), near_dedup.near_duplicates(none), quality.score_quality(none),

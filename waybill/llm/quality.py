@@ -35,12 +35,13 @@ LABELLERS = {
     "capital_share": (.25, .50),    # of the letters
     "top_word_share": (.15, .30),   # of the words
     "stutter_share": (.02, .08),    # words equal to the one before
-    "repeat_share": (.70, .85),     # words said before
+    "repeat_share": (.70, .85),     # words or whole passages said before
     "lone_mark_share": (.05, .20),  # words without letter or digit
     "shout_share": (.05, .20),      # words with two or more exclamation marks
     "long_word_share": (.15, .40),  # words of over 20 bytes
 }
 _FEW_WORDS = 20  # shares of words say little below this
+_WINDOW = 400  # in longer stretches, plain prose too says most words again
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*+/<=>@[\\]^_`{|}~"))
 _CLASS = np.zeros(256, np.int64)  # byte classes whose triples are the scorer's features
@@ -49,6 +50,25 @@ for _i, _group in enumerate((b" \t", b"\n\r", b"0123456789", bytes(range(65, 91)
     _CLASS[list(_group)] = _i
 
 
+def repeat_share(words: list[bytes]) -> float:
+    """Share of the words said before, comparable between texts of any length.
+
+    A long text is read in even windows, whose mean share shows sentences and
+    lines said over and over. What comes back only after a window's length shows
+    in the share of its passages said before anywhere in the text. The larger
+    of the two counts.
+    """
+    n = len(words)
+    if n < _WINDOW:
+        return 1 - len(set(words)) / n
+    cuts = np.linspace(0, n, n // _WINDOW + 2).astype(int).tolist()
+    near = 1 - sum(len(set(words[a:b])) for a, b in zip(cuts, cuts[1:])) / n
+    keys = np.fromiter(map(hash, words), np.int64, n)
+    for step in (1, 2, 4):  # a key comes to stand for eight words, which prose hardly ever says twice
+        keys = (keys[:-step] * 0x9E3779B97F4A7C1 ^ keys[:-step] >> 29) + keys[step:]
+    return max(near, 1 - len(np.unique(keys)) / len(keys))
+
+
 def measures(text: str | None) -> list[float]:
     """The measures of :data:`LABELLERS`; NaN where a text is too short to tell."""
     raw = (text or "").encode("utf-8", "surrogatepass")
@@ -64,7 +84,7 @@ def measures(text: str | None) -> list[float]:
     lone = sum(c for w, c in counts.items() if len(w) <= 3 and not w.isalnum() and w[0] < 128
                and not any(b > 127 or chr(b).isalnum() for b in w))
     return result + [max(counts.values()) / n, sum(map(eq, words, islice(words, 1, None))) / n,
-                     1 - len(counts) / n if n < 400 else np.nan, lone / n,
+                     repeat_share(words), lone / n,
                      sum(c for w, c in counts.items() if b"!!" in w) / n,
                      sum(c for w, c in counts.items() if len(w) > 20) / n]
 
