@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -159,6 +160,28 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                      "a/own.txt": ("CC-BY-4.0", "a/own.txt"), None: (None, None)}
 
 
+def test_licence_texts_headers_and_tags_are_recognised(spark):
+    texts = Path(licenses.__file__).with_name("licence_texts")
+    owner = "Copyright (c) 2021 Ada Example and others"  # made up
+    files = {f"{f.stem}/LICENSE": (f.stem, f"{owner}\n\n{f.read_text('utf-8')}") for f in texts.glob("*.txt")}
+    apache = next(t for t in licenses.NOTICES["Apache-2.0"] if "Unless required" in t)
+    mit = (texts / "MIT.txt").read_text("utf-8")
+    files |= {
+        "src/apache.py": ("Apache-2.0", f"# {owner}\n#\n" + "".join(
+            f"# {line.strip()}\n" for line in apache.split("\n")) + "\nimport os\n"),
+        "src/mit.c": ("MIT", "/*\n" + "".join(f" * {line}\n" for line in mit.split("\n")[2:]) + " */\n\nint main() {}\n"),
+        "src/tag.rs": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0\nfn main() {}\n"),
+        "src/later.c": ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0-or-later */\n"),
+        "src/name.txt": ("MPL-2.0", "Mozilla Public License Version 2.0\nmore text"),
+        "src/wrapped.txt": ("MIT", "A small tool.\nReleased under the\nMIT License.\nIt sorts lines."),
+        "src/other.c": (None, "// SPDX-License-Identifier: Zlib\n"),
+        "src/prose.txt": (None, "She lost her driving license and asked for permission to walk."),
+    }
+    rows = [(path, text) for path, (_, text) in files.items()]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.licence for r in found} == {path: licence for path, (licence, _) in files.items()}
+
+
 def test_best_cuts_equal_all_cuts():
     lattice = pieces.PieceLattice(PIECES, best=5)
 
