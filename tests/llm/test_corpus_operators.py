@@ -252,3 +252,11 @@ def test_empty_tables(spark):
                    licenses.scan_licenses(spark.createDataFrame([], "path string, text string")),
                    neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True))):
         assert result.count() == 0
+
+
+def test_all_documents_get_the_operators_own_number_of_cuts(spark, tmp_path):
+    docs = spark.createDataFrame([(1, LOREM), (2, "")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = pieces.run_segment_texts(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r["rank"]) for r in found) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+    assert all(r.round_trip for r in found)

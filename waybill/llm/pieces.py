@@ -210,8 +210,8 @@ def segment_texts(docs: DataFrame, model_file: str, best: int = 4) -> DataFrame:
 
 
 def run_segment_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two best segmentations of all documents, with a checksum of their ids."""
+    """The best segmentations of all documents, with a checksum of their ids."""
     found = segment_texts(read_table(spark, data_dir, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), best=2)
+                          os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
                         F.crc32("ids").alias("ids_crc32"), "round_trip")
