@@ -4,9 +4,9 @@ and headers, and .xlsx workbooks, including broken ones."""
 import os
 
 from waybill.plans.quality import DELIVERY_HEADER_ALIASES
-from waybill.sinks.workbooks import workbook_bytes
 from waybill.sources.exports import scan_csv_exports
 from waybill.sources.workbooks import read_workbook_files, scan_workbooks, workbook_inventory
+from workbook_files import workbook_bytes
 
 
 def write(path, text, encoding="utf-8"):

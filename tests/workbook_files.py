@@ -1,22 +1,9 @@
-"""A minimal ``.xlsx`` writer (inline-string cells), for extracts that
-users open in spreadsheet tools. Workbooks are built per group on the
-executors (for example one per coordinator) by the caller's grouped map."""
-
-from __future__ import annotations
+"""Minimal ``.xlsx`` files (inline-string cells) for the tests of the workbook reader."""
 
 import io
-import sys
 import zipfile
 from xml.sax.saxutils import escape
 
-from pyspark import cloudpickle
-
-
-# Functions of this module run on the executors (inside Arrow-batched
-# map functions); pickling them by value lets the workers run them without
-# the package being importable there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _col(i: int) -> str:
     s = ""
