@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import documents_with_text
+from waybill.llm.words import in_blocks
 from waybill.sources.tables import read_table
 
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -196,17 +197,6 @@ class BytePairEncoder:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
-def _in_blocks(texts: list[str], max_chars: int = 4_000_000) -> Iterator[slice]:
-    """Slices of a batch of texts, each of about ``max_chars`` or a single text."""
-    first, held = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and held + len(text) > max_chars:
-            yield slice(first, i)
-            first, held = i, 0
-        held += len(text)
-    yield slice(first, len(texts))
-
-
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Per row its ``doc_id`` and ``ids``, the whole text's token ids.
 
@@ -220,7 +210,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = byte_pair_encoder(tokenizer_file)
         for batch in batches:
             docs, texts = batch["doc_id"], batch["text"].to_pylist()
-            for own in _in_blocks(texts):
+            for own in in_blocks(texts):
                 packed = encoder.packed(texts[own])
                 ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                 ids = pa.array(np.frombuffer(b"".join(packed), np.int32))

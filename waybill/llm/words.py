@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -25,6 +26,17 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").translate(LOWER_ASCII).split()
 
 
+def in_blocks(texts: list, max_length: int = 4_000_000) -> Iterator[slice]:
+    """Slices of a batch of texts, each of about ``max_length`` or a single longer text."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and held + len(text) > max_length:
+            yield slice(first, i)
+            first, held = i, 0
+        held += len(text)
+    yield slice(first, len(texts))
+
+
 @functools.cache
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The worker's encoder, so that tasks find the words that earlier ones learned."""
