@@ -51,7 +51,10 @@ def _hashed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _pair_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One number for each pair: exact for listed numbers, else hashed."""
-    return np.where((left | right) >= 0, left << 31 | right, _hashed(left, right))
+    keys = left << 31 | right
+    other = np.flatnonzero((left | right) < 0)
+    keys[other] = _hashed(left[other], right[other])
+    return keys
 
 
 def next_numbers(numbers: np.ndarray, keys: np.ndarray, ids: np.ndarray, complete: bool) -> np.ndarray:
@@ -126,7 +129,7 @@ def _count_words(docs: DataFrame, min_count: int) -> DataFrame:
             for own in in_blocks(texts):
                 for lang, text in zip(langs[own], texts[own]):
                     counts.setdefault(lang, Counter()).update(marked_words(text))
-                if sum(map(len, counts.values())) > 1_000_000:
+                if sum(map(len, counts.values())) > 250_000:
                     yield from flushed()
         yield from flushed()
 
@@ -175,7 +178,7 @@ def _number_texts(docs: DataFrame, words: DataFrame, complete: bool) -> DataFram
         known: dict[str, Numbers] = {}
         for batch in batches:
             langs, texts = batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()
-            for own in in_blocks(texts, 8_000_000):
+            for own in in_blocks(texts):
                 runs = []
                 for lang, text in zip(langs[own], texts[own]):
                     if lang not in known:
