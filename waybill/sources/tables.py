@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "deliveries", "base_registry", "base_day_metrics", "parcel_status", "problem_scans",
     "return_requests", "custody_log", "retained_parcels", "claim_lines", "complaints_log",
-    "drop_points", "route_stops", "route_edits", "parcel_tracking", "probe_log",
+    "drop_points", "route_stops", "route_edits", "parcel_tracking", "probe_log", "export_lines",
 )
 
 
