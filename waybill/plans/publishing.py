@@ -27,7 +27,9 @@ from waybill.functions.keys import base_key, driver_key, is_child_parcel
 from waybill.plans import sqlparts as q
 from waybill.operators.conform import in_range, month_bounds, prune_months
 from waybill.plans.sla import month_base_sla, monthly_sla_report, sla_summary
-from waybill.sinks.writers import read_back, write_table
+from waybill.session import cut_lineage
+from waybill.sinks.export_store import loaded_versions, store_exports, stored_rows
+from waybill.sinks.writers import read_back, read_if_present, write_table
 from waybill.sources.tables import read_table
 
 
@@ -108,16 +110,6 @@ def input_fingerprint(rows: DataFrame) -> str:
                            .alias("h")).first()["h"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None when it does not exist (yet)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
-        raise
-
-
 def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
                      force: bool = False) -> tuple[DataFrame, bool]:
     """Per-base SLA of a closed month, read from the cache when a complete
@@ -136,13 +128,13 @@ def cached_month_sla(deliveries: DataFrame, month: str, cache_root: str,
         prune_months(deliveries, first, last).where(in_range("due_date", first, last)))
     entries_path = f"{cache_root}/entries"
     if not force:
-        entries = _read_or_none(spark, entries_path)
+        entries = read_if_present(spark, entries_path)
         if entries is not None:
             hits = (entries.where((F.col("month") == month)
                                   & (F.col("fingerprint") == fingerprint))
                     .orderBy(F.col("version").desc()).limit(1).collect())
             for hit in hits:
-                cached = _read_or_none(spark, hit["path"])
+                cached = read_if_present(spark, hit["path"])
                 if cached is not None:
                     return cached, True
     version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -193,7 +185,7 @@ def conform_deliveries(raw: DataFrame) -> DataFrame:
         is_child_parcel("shipment_id").alias("is_child"), "source_file", "file_row")
 
 
-def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
+def ingest_deliveries(raw: DataFrame, out_dir: str, version: int | None = None) -> DataFrame:
     """Land raw delivery rows (with ``source_file``) in a typed table and
     return the table, earlier loads included.
 
@@ -202,49 +194,57 @@ def ingest_deliveries(raw: DataFrame, out_dir: str) -> DataFrame:
       lacks it.
     * Exact copies collapse to one row. ``ledger`` counts per file the rows
       read, copies dropped, rows rejected and rows loaded.
-    * Every output is partitioned by export (the table by due month first). A
-      later load therefore adds its files, and loading a file again replaces
-      its rows month by month. A corrected file that no longer has any row of
-      a month, or any reject, leaves the old ones; the ledger's counts tell.
+    * A later load adds its files. A file that arrives again replaces its earlier
+      rows in every month, and its rejects, if its ``version`` is higher; by default
+      that is the time of the load. Rejects stay on record under their version;
+      the ledger has each file's last load.
 
-    The accepted rows are shuffled to drop copies and to gather each export's
-    month, and written once. The ledger's other figures come from narrow scans.
+    The accepted rows are shuffled to drop copies and to gather each month, and
+    written once. Of what is stored, only this load's own rows are read again.
     """
-    export = F.coalesce(F.nullif("source_file", F.lit("")), F.lit("unnamed")).alias("export")
+    spark = raw.sparkSession
+    number = F.lit(int(time.time() * 1000) if version is None else version).cast("long").alias("version")
     missing = [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED]
     raw_reason = F.concat_ws(",", *missing)
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), *[F.count(c).alias(f"_n_{c}") for c in REQUIRED]).select("*", number)
+    per_file = cut_lineage(per_file)  # one row per export
 
-    typed = conform_deliveries(raw.where(raw_reason == "").distinct()).select(
-        "*", F.date_format("due_date", "yyyy-MM").alias("due_month"), export)
-    write_table(typed.hint("rebalance", "due_month", "export"), f"{out_dir}/deliveries",
-                partition_by=["due_month", "export"])
-    table = read_back(typed, f"{out_dir}/deliveries")
+    typed = conform_deliveries(raw.where(raw_reason == "").distinct()).select("*", number)
+    store_exports(typed, f"{out_dir}/deliveries", versions=per_file)
 
-    per_file = raw.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_read"), *[F.count(c).alias(f"_n_{c}") for c in REQUIRED])
     lacking = per_file.select(F.col("source_file").alias("_file"), F.concat_ws(
         ",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED]).alias("_lacks"))
     refused = (raw.where(raw_reason != "").groupBy(*raw.columns)
                .agg(F.count(F.lit(1)).alias("copies")))
     reason = F.when(F.col("_lacks") != "", F.concat(F.lit("missing_column:"), "_lacks"))
     rejects = refused.join(lacking, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
-        *raw.columns, F.coalesce(reason, raw_reason).alias("reason"), "copies", export)
-    write_table(rejects, f"{out_dir}/rejects", partition_by=["export"])
-
-    loaded = table.groupBy(F.col("source_file").alias("_loaded_file")).agg(
-        F.count(F.lit(1)).alias("_loaded"))
-    refusals = read_back(rejects, f"{out_dir}/rejects").groupBy(
-        F.col("source_file").alias("_refused_file")).agg(F.count(F.lit(1)).alias("_refused"))
-    ledger = (per_file
-              .join(loaded, F.col("source_file").eqNullSafe(F.col("_loaded_file")), "left")
-              .join(refusals, F.col("source_file").eqNullSafe(F.col("_refused_file")), "left")
-              .withColumn("rows_rejected", F.coalesce("_refused", F.lit(0)))
-              .withColumn("rows_loaded", F.coalesce("_loaded", F.lit(0)))
-              .select("source_file", "rows_read",
+        *raw.columns, F.coalesce(reason, raw_reason).alias("reason"), "copies", number)
+    write_table(rejects, f"{out_dir}/rejects", partition_by=["version"])
+
+    loaded = loaded_versions(spark, f"{out_dir}/deliveries").groupBy("source_file", "version").agg(
+        F.sum("rows").alias("_n"))
+    refusals = read_back(rejects, f"{out_dir}/rejects").groupBy("source_file", "version").agg(
+        F.count(F.lit(1)).alias("_n"))
+
+    def rows_of(counts: DataFrame, name: str) -> DataFrame:
+        return counts.select(F.col("source_file").alias(f"_{name}_file"), F.col("version").alias(f"_{name}_version"),
+                             F.col("_n").alias(name))
+
+    def same(name: str) -> F.Column:
+        return (F.col("source_file").eqNullSafe(F.col(f"_{name}_file"))
+                & (F.col("version") == F.col(f"_{name}_version")))
+
+    ledger = (per_file.join(rows_of(loaded, "loaded"), same("loaded"), "left")
+              .join(rows_of(refusals, "refused"), same("refused"), "left")
+              .withColumn("rows_rejected", F.coalesce("refused", F.lit(0)))
+              .withColumn("rows_loaded", F.coalesce("loaded", F.lit(0)))
+              .select("source_file", "version", "rows_read",
                       (F.col("rows_read") - F.col("rows_rejected") - F.col("rows_loaded"))
-                      .alias("copies_dropped"), "rows_rejected", "rows_loaded", export))
+                      .alias("copies_dropped"), "rows_rejected", "rows_loaded",
+                      F.coalesce(F.nullif("source_file", F.lit("")), F.lit("unnamed")).alias("export")))
     write_table(ledger.coalesce(1), f"{out_dir}/ledger", partition_by=["export"])
-    return table.select(*INGEST_COLUMNS)
+    return stored_rows(typed, f"{out_dir}/deliveries").select(*INGEST_COLUMNS)
 
 
 def run_delivery_export_ingest(spark: SparkSession, data_dir: str,

@@ -8,7 +8,7 @@ the partitions present in the data being written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,16 @@ def read_back(written: DataFrame, path: str) -> DataFrame:
     return stored.select(*[f"`{c}`" for c in written.columns])
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when it does not exist (yet)."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return None
+        raise
+
+
 def write_by_key(df: DataFrame, key_col: str, path: str,
                  max_records_per_file: int = 1_000_000) -> DataFrame:
     """One folder per value of ``key_col`` (``key=<value>``).
