@@ -51,10 +51,13 @@ def member_summary(extract: DataFrame) -> DataFrame:
 
 
 def run_member_base_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the members' deliveries and return the summary per member."""
-    extract = member_deliveries(read_table(spark, data_dir, "deliveries"),
-                                read_table(spark, data_dir, "base_registry"))
-    return member_summary(read_back(extract, write_table(extract, run_dir(spark, "member-deliveries"))))
+    """Write the members' deliveries, and the exports that hold none; return the
+    summary per member."""
+    deliveries, out = read_table(spark, data_dir, "deliveries"), run_dir(spark, "member-deliveries")
+    extract = member_deliveries(deliveries, read_table(spark, data_dir, "base_registry"))
+    written = read_back(extract, write_table(extract, f"{out}/deliveries"))
+    write_table(exports_without_members(deliveries, written), f"{out}/exports_without_members")
+    return member_summary(written)
 
 
 def _member_base_extract_sql() -> str:

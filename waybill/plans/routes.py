@@ -159,10 +159,12 @@ def replace_route_stops(stops: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def run_replace_route_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stops as they are after the batch of edits, and return them."""
-    merged = replace_route_stops(read_table(spark, data_dir, "route_stops"),
-                                 read_table(spark, data_dir, "route_edits"))
-    return read_back(merged, write_table(merged, run_dir(spark, "route-stops")))
+    """Write the stops as they are after the batch of edits, and the edits that were
+    rejected; return the stops."""
+    edits, out = read_table(spark, data_dir, "route_edits"), run_dir(spark, "route-stops")
+    write_table(route_edit_status(edits).where("rejected").drop("rejected"), f"{out}/rejected_edits")
+    merged = replace_route_stops(read_table(spark, data_dir, "route_stops"), edits)
+    return read_back(merged, write_table(merged, f"{out}/stops"))
 
 
 #: What :func:`run_replace_route_stops` returns, as SQL.

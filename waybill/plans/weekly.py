@@ -19,13 +19,13 @@ from waybill.sources.tables import read_table
 
 def week_to_date_report(deliveries: DataFrame, registry: DataFrame, as_of: dt.date) -> DataFrame:
     """Per part (``mon_sat`` or ``sunday``) and base key: coordinator, rows,
-    on-time and late rows, and on-time rate. No report is due on weekends, so it
+    on-time and late rows, and on-time rate. Holidays from Monday to Friday are left out. No report is due on weekends, so it
     is empty then. Rows are counted per raw spelling before keys are normalised."""
     yesterday = as_of - dt.timedelta(days=1)
     monday = yesterday - dt.timedelta(days=yesterday.weekday())
     due = F.col("due_date")
     days = due.between(F.lit(monday), F.lit(yesterday)) & F.lit(as_of.weekday() < 5)
-    counts = (deliveries.where(days & (is_sunday(due) | ~is_holiday(due, "statutory")))
+    counts = (deliveries.where(days & ~(is_holiday(due, "statutory") & (F.weekday(due) < 5)))
               .groupBy(F.when(is_sunday(due), "sunday").otherwise("mon_sat").alias("part"), "base")
               .agg(F.count(F.lit(1)).alias("total"), F.count_if(on_time("on_time_flag")).alias("on_time"))
               .groupBy("part", base_key("base").alias("base_key"))
@@ -40,10 +40,14 @@ def bases_without_coordinator(report: DataFrame) -> DataFrame:
 
 
 def run_week_to_date_report(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 4, 1)) -> DataFrame:
-    """Write the two parts to folders of their own and return both."""
+    """Write the two parts to folders of their own, and the bases that nobody
+    coordinates beside them; return both parts."""
     report = week_to_date_report(read_table(spark, data_dir, "deliveries"),
                                  read_table(spark, data_dir, "base_registry"), as_of)
-    return read_back(report, write_table(report, run_dir(spark, "week-to-date"), partition_by=["part"]))
+    out = run_dir(spark, "week-to-date")
+    written = read_back(report, write_table(report, f"{out}/report", partition_by=["part"]))
+    write_table(bases_without_coordinator(written), f"{out}/bases_without_coordinator")
+    return written
 
 
 def _week_to_date_report_sql() -> str:
