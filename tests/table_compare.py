@@ -5,16 +5,14 @@ from __future__ import annotations
 import math
 import os
 
-from waybill.sources.tables import TABLES
-
 
 def duck(data_dir: str):
     import duckdb
     con = duckdb.connect()
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(data_dir)):
+        name, extension = os.path.splitext(file)
+        if extension == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, file)}')")
     return con
 
 

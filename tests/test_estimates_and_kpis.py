@@ -72,10 +72,23 @@ ROWS = [
     ("107", None, "D4", "2024-03-05", "2024-03-05 08:00", "Y", "1Rit", None, "f2", 4),
     ("108", "CC-RJ", "D5", "2024-03-06", None, "N", "1Rit", "std", "f3", 2),
     ("108", "CC-RJ", "D5", "2024-03-06", "2024-03-06 11:00", "N", "1Rit", "std", "f5", 1),
+    ("110-002", "CC-RJ", "D5", "2024-03-06", None, "N", "1Rit", "std", "f3", 4),
     ("109", "CC-RJ", "D5", "2024-03-06", "2024-03-07 10:00", "Y", "1Rit", "std", "f3", 3),
 ]
 
 
+# Made-up tracking: a repeated row, a child parcel's parent, one cause nobody knows,
+# and a parcel that was delivered after all.
+TRACKING = [("103", "2024-03-04", "Pacote problemático"), ("103", "2024-03-04", "Pacote problemático"),
+            ("104", "2024-03-05", " insucesso - cliente"), ("105", "2024-03-05", "Extraviado"),
+            ("110", "2024-03-06", "Insucesso - cliente"), ("108", "2024-03-06", "Sem registro"), ("104", "2024-03-09", None)]
+
+
+def _tracking(spark):
+    return spark.createDataFrame([(s, dt.date.fromisoformat(d), c) for s, d, c in TRACKING],
+                                 "shipment_id string, due_date date, undelivered_cause string")
+
+
 def _deliveries(spark):
     def ts(v):
         return dt.datetime.fromisoformat(v) if v else None
@@ -109,22 +122,23 @@ def _brute_force_kpis():
         rep = min(rows, key=lambda r: (r[4] is None, r[4] or "", r[8], r[9]))
         files = {r[8] for r in rows}
         on_time = bool(delivered) and any((r[5] or "").upper() == "Y" for r in rows)
-        has_driver = any(r[2] is not None and r[2].strip() != "" for r in rows)
+        causes = {c.strip().lower() for s, d, c in TRACKING if c and (s, d) == (rows[0][0].strip().split("-")[0], due)}
+        customer, problem = "insucesso - cliente" in causes, "pacote problemático" in causes
         first = min((r[4] for r in delivered), default=None)
         c = per_base[_base_key(rep[1])]
         c["due"] += 1
         c["first_attempt"] += bool(delivered) and len(files) == 1
         c["on_time"] += on_time
         c["late"] += bool(delivered) and not on_time
-        c["undelivered_no_driver"] += not delivered and not has_driver
-        c["undelivered_failed_attempt"] += not delivered and has_driver and len(files) > 1
-        c["undelivered_open"] += not delivered and has_driver and len(files) <= 1
+        c["undelivered_customer"] += not delivered and customer
+        c["undelivered_problem"] += not delivered and problem
+        c["undelivered_unrecorded"] += not delivered and not customer and not problem
         c["signed_by_15h"] += bool(first) and first[:10] == due and int(first[11:13]) < 15
     return per_base
 
 
 def test_delivery_kpis_match_brute_force(spark):
-    got = {r.base_key: r for r in kpis.delivery_kpis(kpis.delivery_daily(_deliveries(spark)))
+    got = {r.base_key: r for r in kpis.delivery_kpis(kpis.delivery_daily(_deliveries(spark), _tracking(spark)))
            .collect()}
     want = _brute_force_kpis()
     assert set(got) == set(want)
@@ -133,8 +147,7 @@ def test_delivery_kpis_match_brute_force(spark):
         for name in kpis.COUNTS:
             assert getattr(row, name) == counts[name], (key, name)
         assert row.on_time_rate == pytest.approx(counts["on_time"] / counts["due"])
-        undelivered = (counts["undelivered_no_driver"] + counts["undelivered_failed_attempt"]
-                       + counts["undelivered_open"])
+        undelivered = sum(n for name, n in counts.items() if name.startswith("undelivered"))
         assert row.undelivered_rate == pytest.approx(undelivered / counts["due"])
 
 

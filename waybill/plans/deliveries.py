@@ -136,18 +136,13 @@ def earliest_delivery_per_shipment(deliveries: DataFrame) -> DataFrame:
     delivered row beating undelivered ones; ties by source file, file row.
     An aggregate of an ordered struct, so a repeated shipment is reduced on
     the map side instead of sorted in one window partition."""
-    other = [c for c in deliveries.columns if c not in ("shipment_id", "due_date")]
-    # Remaining ties: a fixed order of the other columns, nulls last.
-    rest = [x for c in other for x in (F.col(c).isNull().alias("n_" + c),
-                                       F.col(c).alias("c_" + c))]
-    order = F.struct(F.col("delivered_at").isNull().alias("undelivered"),
-                     F.col("delivered_at").alias("at"), F.col("source_file").alias("sf"),
-                     F.col("file_row").alias("fr"), *rest)
-    best = (deliveries.select(F.trim("shipment_id").alias("shipment_id"), "due_date",
-                              order.alias("o"))
-            .groupBy("shipment_id", "due_date").agg(F.min("o").alias("o")))
-    return best.select(*[F.col(c) if c in ("shipment_id", "due_date") else F.col("o.c_" + c).alias(c)
-                         for c in deliveries.columns])
+    keys, leading = ["shipment_id", "due_date"], ["delivered_at", "source_file", "file_row"]
+    # Remaining ties: a fixed order of the other columns, nulls last. Each column is carried once.
+    rest = [x for c in deliveries.columns if c not in (*keys, *leading) for x in (F.col(c).isNull().alias("n_" + c), c)]
+    order = F.struct(F.col("delivered_at").isNull().alias("undelivered"), *leading, *rest)
+    best = (deliveries.select(F.trim("shipment_id").alias("shipment_id"), "due_date", order.alias("o"))
+            .groupBy(*keys).agg(F.min("o").alias("o")))
+    return best.select(*[c if c in keys else f"o.{c}" for c in deliveries.columns])
 
 
 def run_earliest_delivery_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -803,11 +803,20 @@ SAME_DAY_STATUS_SQL = same_day_status_sql()
 
 def sunday_deliveries(deliveries: DataFrame) -> DataFrame:
     """Parcels delivered on a Sunday per base key: distinct shipments, drivers
-    and Sunday dates."""
-    d = delivery_facts(deliveries).where(F.dayofweek(F.to_date("delivered_at")) == 1)
-    return d.groupBy("base_key").agg(
-        F.count_distinct("ship").alias("orders"), F.count_distinct("driver_key").alias("drivers"),
-        F.count_distinct(F.to_date("delivered_at")).alias("days"))
+    and Sunday dates.
+
+    Rows are first reduced to one per parcel with its few drivers and days, then to
+    one per such combination, so only the parcels are shuffled, each once."""
+    day = F.to_date("delivered_at")
+    d = delivery_facts(deliveries).where(F.dayofweek(day) == 1)
+    parcels = d.groupBy("base_key", "ship").agg(
+        F.array_sort(F.collect_set("driver_key")).alias("drivers"), F.array_sort(F.collect_set(day)).alias("days"))
+    alike = parcels.groupBy("base_key", "drivers", "days").agg(F.count("ship").alias("n"))
+
+    def distinct(c: str):
+        return F.size(F.array_distinct(F.flatten(F.collect_set(c)))).cast("long").alias(c)
+
+    return alike.groupBy("base_key").agg(F.sum("n").alias("orders"), distinct("drivers"), distinct("days"))
 
 
 def run_sunday_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
