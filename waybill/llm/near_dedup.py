@@ -10,9 +10,11 @@ at once; the rest are confirmed on the full shingle sets.
 
 Stars alone can miss a link between two members that are both unlike their
 centre. Further rounds therefore look only at buckets that still span several
-components, first with other centres, and at last at every remaining pair
-across components. Groups of alike texts are one component long before that,
-so pairs never grow with the square of a group.
+components, first with other centres. At last the documents in such buckets are
+joined on their rarest shingles: two sets that are alike enough always share one
+of them, while a passage that many documents quote pairs none of them. Groups of
+alike texts are one component long before that, so pairs never grow with the
+square of a group.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from waybill.sources.tables import read_table
 BINS = 512
 BAND_ROWS = 8
 _STAR_ROUNDS = 3
+_SLOT_BITS = 20  # shingles are counted in this many slots (as a power of two) to tell rare ones
 
 _NONE = np.zeros(0, np.int64)
 _SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -135,8 +138,8 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
         sketch, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach ``percent`` Jaccard similarity."""
+def shingle_sets(docs: DataFrame, chosen: DataFrame, words: int) -> DataFrame:
+    """The full shingle sets (packed 64-bit hashes) of the documents whose ``doc_id`` is ``chosen``."""
     def full_sets(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
@@ -144,6 +147,47 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
                 [shingle_set(t, words).tobytes() for t in batch["text"].to_pylist()], pa.binary())],
                 ["doc_id", "shingles"])
 
+    return materialise(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+                       .mapInArrow(full_sets, "doc_id long, shingles binary"), "near-dedup-sets")
+
+
+def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """So many of each set's rarest shingles that two sets of ``percent`` similarity share one.
+
+    Returns ``doc_id``, ``shingle`` and its ``place`` in the set's order, from 0. Rare
+    means few in the shingle's slot; any order that all sets keep would do, so slots
+    may well hold several shingles. Their counts are a table of fixed size."""
+    def count(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        slots = np.zeros(1 << _SLOT_BITS, np.int64)
+        for batch in batches:
+            for packed in batch["shingles"]:
+                np.add.at(slots, np.frombuffer(packed.as_buffer(), np.uint64) >> np.uint64(64 - _SLOT_BITS), 1)
+        used = np.flatnonzero(slots)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(slots[used])], ["slot", "n"])
+
+    counted = (sets.select("shingles").mapInArrow(count, "slot long, n long").groupBy("slot")
+               .agg(F.sum("n").alias("n")).toArrow())
+    frequency = np.zeros(1 << _SLOT_BITS, np.int64)
+    frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+        for batch in batches:
+            for doc, packed in zip(batch["doc_id"].to_pylist(), batch["shingles"]):
+                own = np.frombuffer(packed.as_buffer(), np.uint64)
+                size = len(own) - -(-percent * len(own) // 100) + 1
+                order = np.argsort(shared.value[own >> np.uint64(64 - _SLOT_BITS)], kind="stable")[:size]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(order), doc)), pa.array(own[order].view(np.int64)),
+                     pa.array(np.arange(len(order)))], ["doc_id", "shingle", "place"])
+
+    return sets.mapInArrow(rarest, "doc_id long, shingle long, place long")
+
+
+def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach ``percent`` Jaccard similarity."""
     def compare(batches: Iterator) -> Iterator:
         import pyarrow as pa
         for batch in batches:
@@ -156,9 +200,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
                 alike.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialise(docs.join(involved, "doc_id", "left_semi").select("doc_id", "text")
-                       .mapInArrow(full_sets, "doc_id long, shingles binary"), "near-dedup-sets")
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long"))
@@ -230,15 +272,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             pairs = (pairs.join(bits.select(F.col("class_id").alias("a"), F.col("bits").alias("x")), "a")
                      .join(bits.select(F.col("class_id").alias("b"), F.col("bits").alias("y")), "b")
                      .where(may_be_alike(F.col("x"), F.col("y"), F.col("fewer"), percent)).select("a", "b"))
-        else:  # what is left: pairs across components, compared by their bits within the join
-            rest = placed.join(centres.select("bucket"), "bucket").join(
-                classes.select("class_id", "bits", "bands"), "class_id")
-            other = rest.select(F.col("bucket").alias("shared"), F.struct("class_id", "n_shingles", "component", "bits", "bands").alias("c"))
-            pairs = (rest.join(other, (F.col("bucket") == F.col("shared")) & (F.col("class_id") < F.col("c.class_id"))
-                               & apart & may_be_alike(F.col("bits"), F.col("c.bits"), fewer, percent)
-                               # in the lowest of the buckets they share, so each pair comes once
-                               & (F.array_min(F.array_intersect("bands", "c.bands")) == F.col("bucket")))
-                     .select(*pair))
+        else:  # what is left: pairs across components that share one of their rarest shingles
+            rest = (placed.join(centres.select("bucket"), "bucket")
+                    .select(F.col("class_id").alias("doc_id"), "n_shingles", "component").distinct())
+            rare = rarest_shingles(shingle_sets(docs, rest, words), percent).join(rest, "doc_id").select(
+                "shingle", F.col("doc_id").alias("class_id"), "n_shingles", "component", "place")
+            other = rare.select(F.col("shingle").alias("shared"), F.struct("class_id", "n_shingles", "component", "place").alias("c"))
+            # Behind the shared shingle there must be enough left of both sets.
+            left = F.least(F.col("n_shingles") - F.col("place"), F.col("c.n_shingles") - F.col("c.place"))
+            enough = (100 + percent) * left >= percent * (F.col("n_shingles") + F.col("c.n_shingles"))
+            pairs = rare.join(other, (F.col("shingle") == F.col("shared")) & (F.col("class_id") < F.col("c.class_id"))
+                              & apart & enough).select(*pair).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialise(pairs, "near-dedup-pairs")
