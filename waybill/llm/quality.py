@@ -40,8 +40,8 @@ LABELLERS = {
     "shout_share": (.05, .20),      # words with two or more exclamation marks
     "long_word_share": (.15, .40),  # words of over 20 bytes
 }
-_FEW_WORDS = 20  # shares of words say little below this
-_WINDOW = 400  # in longer stretches, plain prose too says most words again
+_DOUBT = 20  # a share of so many words or letters is only half believed
+_MEMORY = 250  # words further back don't count as said before: over longer stretches prose repeats most words
 
 _SYMBOLS = np.isin(np.arange(256), list(b"#$%&*+/<=>@[\\]^_`{|}~"))
 _CLASS = np.zeros(256, np.int64)  # byte classes whose triples are the scorer's features
@@ -53,44 +53,43 @@ for _i, _group in enumerate((b" \t", b"\n\r", b"0123456789", bytes(range(65, 91)
 def repeat_share(words: list[bytes]) -> float:
     """Share of the words said before, comparable between texts of any length.
 
-    A long text is read in even windows, whose mean share shows sentences and
-    lines said over and over. What comes back only after a window's length shows
-    in the share of its passages said before anywhere in the text. The larger
-    of the two counts.
+    A word counts if it was said within the last ``_MEMORY`` words. What comes back
+    only later shows in the share of passages of eight words said before anywhere
+    in the text. The larger of the two counts.
     """
-    n = len(words)
-    if n < _WINDOW:
-        return 1 - len(set(words)) / n
-    cuts = np.linspace(0, n, n // _WINDOW + 2).astype(int).tolist()
-    near = 1 - sum(len(set(words[a:b])) for a, b in zip(cuts, cuts[1:])) / n
-    keys = np.fromiter(map(hash, words), np.int64, n)
+    keys = np.fromiter(map(hash, words), np.int64, len(words))
+    order = np.argsort(keys, kind="stable")  # places of one word follow each other
+    again = (np.diff(order) <= _MEMORY) & (np.diff(keys[order]) == 0)
+    near = again.sum() / max(len(words), 1)
     for step in (1, 2, 4):  # a key comes to stand for eight words, which prose hardly ever says twice
         keys = (keys[:-step] * 0x9E3779B97F4A7C1 ^ keys[:-step] >> 29) + keys[step:]
-    return max(near, 1 - len(np.unique(keys)) / len(keys))
+    return max(near, 1 - len(np.unique(keys)) / len(keys)) if len(keys) else near
 
 
 def measures(text: str | None) -> list[float]:
-    """The measures of :data:`LABELLERS`; NaN where a text is too short to tell."""
+    """The measures of :data:`LABELLERS`.
+
+    A share of few words or letters proves little: it is drawn towards the middle
+    between the two votes, where a labeller has no opinion, as if ``_DOUBT`` more had
+    been seen there. Votes thus come gradually as a text grows.
+    """
     raw = (text or "").encode("utf-8", "surrogatepass")
     data, words = np.frombuffer(raw, np.uint8), raw.split()
     sizes = np.bincount(data, minlength=256)
-    capitals, small = sizes[65:91].sum(), sizes[97:123].sum()
+    capitals, letters = sizes[65:91].sum(), sizes[65:91].sum() + sizes[97:123].sum()
     solid = len(data) - sizes[[9, 10, 11, 12, 13, 32]].sum()
-    result = [sizes[_SYMBOLS].sum() / solid if solid else np.nan,
-              capitals / (capitals + small) if capitals + small >= _FEW_WORDS else np.nan]
-    if len(words) < _FEW_WORDS:
-        return result + [np.nan] * 6
     counts, n = Counter(words), len(words)
     lone = sum(c for w, c in counts.items() if len(w) <= 3 and not w.isalnum() and w[0] < 128
                and not any(b > 127 or chr(b).isalnum() for b in w))
-    return result + [max(counts.values()) / n, sum(map(eq, words, islice(words, 1, None))) / n,
-                     repeat_share(words), lone / n,
-                     sum(c for w, c in counts.items() if b"!!" in w) / n,
-                     sum(c for w, c in counts.items() if len(w) > 20) / n]
+    found = [(sizes[_SYMBOLS].sum(), solid), (capitals, letters), (max(counts.values(), default=0), n),
+             (sum(map(eq, words, islice(words, 1, None))), n), (repeat_share(words) * n, n), (lone, n),
+             (sum(c for w, c in counts.items() if b"!!" in w), n), (sum(c for w, c in counts.items() if len(w) > 20), n)]
+    return [float(part + _DOUBT * (clean + poor) / 2) / (whole + _DOUBT)
+            for (part, whole), (clean, poor) in zip(found, LABELLERS.values())]
 
 
 def votes(values: list[float]) -> str:
-    return "".join(NO_VOTE if not (v <= clean or v >= poor) else CLEAN if v <= clean else POOR
+    return "".join(CLEAN if v <= clean else POOR if v >= poor else NO_VOTE
                    for v, (clean, poor) in zip(values, LABELLERS.values()))
 
 
@@ -129,7 +128,7 @@ def scorer_features(text: str | None, values: list[float]) -> np.ndarray:
     hashed /= max(float(np.sqrt((hashed**2).sum())), 1.)
     steps = np.zeros((len(LABELLERS), _STEPS + 1), np.float32)
     for i, (v, (clean, poor)) in enumerate(zip(values, LABELLERS.values())):
-        steps[i, 0 if np.isnan(v) else 1 + min(_STEPS - 1, int(v / (clean + poor) * _STEPS))] = 1
+        steps[i, min(_STEPS, int(v / (clean + poor) * _STEPS))] = 1
     return np.concatenate([hashed, steps.ravel(), np.ones(1, np.float32)])
 
 
