@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from waybill.llm.tables import materialise
 
+UNKNOWN = "unknown"
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the
 GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option)
 any later version.
@@ -165,7 +167,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     ``similarity`` of the notice, and ``found_in``: the file itself or the
     directory it inherits from. If a file has several notices, the one that
     shares most with its template wins, so a full text goes before a name in it;
-    ties go to the later identifier. Null or empty texts have no notice of their own,
+    ties go to the later identifier. A licence file with a text that fits no template
+    is ``unknown``, and so is what inherits from it. Null or empty texts have no notice of their own,
     a file with a null path returns with nothing found, and repeated rows return
     as often. An empty table gives an empty result.
     """
@@ -178,6 +181,13 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
                       .agg(F.max(F.struct(F.round(F.col("similarity") * F.col("extent"), 6).alias("common"),
                                           "licence", "similarity")).alias("own")), "licence-files")
 
+    # A licence file that no template fits still decides: what lies below is not under
+    # the licence from further up.
+    unread = (files.where(F.col("path").isNotNull() & name.rlike(_LICENCE_FILE) & F.col("text").rlike(r"\S"))
+              .select("path").distinct().join(own, "path", "left_anti"))
+    own = own.unionByName(unread.select("path", F.struct(
+        F.lit(0.).alias("common"), F.lit(UNKNOWN).alias("licence"), F.lit(0.).alias("similarity")).alias("own")))
+
     folder = F.regexp_replace("path", "/?[^/]*$", "")
     holders = (own.where(name.rlike(_LICENCE_FILE))
                .groupBy(folder.alias("above")).agg(F.max("own").alias("inherited")))
