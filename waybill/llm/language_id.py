@@ -10,7 +10,6 @@ fitted on a bounded sample of ``per_language`` texts of each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,6 @@ from waybill.sources.tables import read_table
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ODD = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 
 
@@ -140,7 +138,7 @@ def identify_languages(docs: DataFrame, train: Column, per_language: int = 1000)
         for batch in batches:
             found = []
             for text in batch["text"]:
-                if not _LETTER.search(text):
+                if not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.))
                     continue
                 f, c = ngram_counts(text)
