@@ -153,11 +153,14 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/c/y.txt", None),
         ("a/b/COPYING", "hello\nLicensed under the Apache License, Version 2.0."), ("z.txt", ""),
-        ("a/own.txt", "Licensed under CC BY 4.0.\nmore"), (None, "text")], "path string, text string")
+        ("a/own.txt", "Licensed under CC BY 4.0.\nmore"), (None, "text"), ("a/vendor/LICENSE", "All rights reserved by its maker."),
+        ("a/vendor/lib/a.c", "code"), ("a/blank/LICENSE", " \n")], "path string, text string")
     found = {r.path: (r.licence, r.found_in) for r in licenses.scan_licenses(files).collect()}
     assert found == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/x.txt": ("MIT", "a"), "a/b/c/y.txt": ("Apache-2.0", "a/b"),
                      "a/b/COPYING": ("Apache-2.0", "a/b/COPYING"), "z.txt": (None, None),
-                     "a/own.txt": ("CC-BY-4.0", "a/own.txt"), None: (None, None)}
+                     "a/own.txt": ("CC-BY-4.0", "a/own.txt"), None: (None, None),
+                     "a/vendor/LICENSE": ("unknown", "a/vendor/LICENSE"), "a/vendor/lib/a.c": ("unknown", "a/vendor"),
+                     "a/blank/LICENSE": ("MIT", "a")}
 
 
 def test_licence_texts_headers_and_tags_are_recognised(spark):
@@ -244,6 +247,29 @@ def test_repetition_is_seen_at_every_length():
     assert found == [quality.POOR] * 4 + [quality.CLEAN]
 
 
+def test_votes_do_not_jump_with_length():
+    draw = np.random.default_rng(4)
+    few = [f"w{i}" for i in draw.integers(0, 55, 402)]
+    for text, lengths in (["click!!!"] * 30, (19, 20)), (few, range(396, 403)):
+        assert len({quality.votes(quality.measures(" ".join(text[:n]))) for n in lengths}) == 1
+    shares = np.array([quality.measures("click!!! " * n) for n in range(60)])
+    assert np.abs(np.diff(shares, axis=0)).max() < .05
+
+
+def test_language_needs_a_letter(spark):
+    texts = ["½ ² ①", "12_3", "", None, "the", "и"]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(10 + i, LOREM) for i in range(5)]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, F.col("doc_id") >= 10).collect()}
+    assert [found[i] for i in range(6)] == [language_id.UNKNOWN] * 4 + ["en"] * 2
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 70_000, 2**32 + 5])
+def test_word_counts_of_any_size_travel_whole(largest):
+    counts = np.array([3, largest, 0, 1], float)
+    assert language_model._counts_of(language_model._pack_counts(counts), 4).tolist() == counts.tolist()
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     for result in (exact_dedup.exact_duplicates(none), near_dedup.near_duplicates(none), quality.score_quality(none),

@@ -36,7 +36,6 @@ _SUBTREE = 3  # contexts that agree in this many last bytes are weighted togethe
 _END = b"\n"  # no word holds a line feed
 _CHUNK_BYTES = 12_000_000
 _REQUESTS_PER_BUCKET = 400_000
-_ANSWER = {"bytes": "<f4", "words": "<u4"}  # log probabilities; counts
 _LOG2 = math.log(2)
 
 
@@ -184,10 +183,10 @@ def _chunk_requests(docs: DataFrame, buckets: int) -> DataFrame:
         def request(chunk, kind, keys, counts):
             bucket = _bucket_of(keys, kind, buckets)
             order = np.lexsort((keys, bucket))
-            keys, counts, bucket = keys[order], counts[order].astype("<u4"), bucket[order]
+            keys, counts, bucket = keys[order], counts[order], bucket[order]
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
             return [(part, chunk, kind, int(bucket[a]), _pack_keys(keys[a:b]),
-                     counts[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+                     _pack_counts(counts[a:b])) for a, b in zip(cuts, cuts[1:])]
 
         def rows(chunk, held):
             texts = zlib.compress(b"\n".join(b" ".join(words) for _, _, words in held), 1)
@@ -232,6 +231,15 @@ def _chunk_requests(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInArrow(build, _CHUNK_SCHEMA)
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts as unsigned integers, just wide enough for the largest."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def _counts_of(packed: bytes, keys: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{len(packed) // keys}")
+
+
 def _pack_keys(keys: np.ndarray) -> bytes:
     """Sorted keys as differences, byte plane by byte plane, so that they compress well."""
     return zlib.compress(np.diff(keys, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
@@ -243,8 +251,8 @@ def _keys_of(packed: bytes) -> np.ndarray:
 
 
 def _bucket_counts(requests: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return _summed([_keys_of(k) for k in requests["keys"]],
-                   [np.frombuffer(p, "<u4").astype(np.float64) for p in requests["payload"]])
+    keys = [_keys_of(k) for k in requests["keys"]]
+    return _summed(keys, [_counts_of(p, len(k)).astype(np.float64) for k, p in zip(keys, requests["payload"])])
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -295,11 +303,11 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
 
     def answer(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         keys, values = _bucket_counts(group)
+        pack = _pack_counts
         if key[0] == "bytes":
-            values = log_chances(keys, {**subtree(keys, values), **tree_top.value})
-        values = values.astype(_ANSWER[key[0]])
-        return group.assign(payload=[values[np.searchsorted(keys, _keys_of(k))].tobytes()
-                                     for k in group["keys"]])
+            values = log_chances(keys, {**subtree(keys, values), **tree_top.value}).astype("<f4")
+            pack = np.ndarray.tobytes
+        return group.assign(payload=[pack(values[np.searchsorted(keys, _keys_of(k))]) for k in group["keys"]])
 
     smoothing = math.log10(train_tokens + .5 * (known_words + 1))
 
@@ -309,8 +317,10 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         for kind in ("bytes", "words"):
             own = group[group["kind"] == kind]
             if len(own):
-                lookups[kind] = _Lookup(np.concatenate([_keys_of(k) for k in own["keys"]]),
-                                        np.concatenate([np.frombuffer(p, _ANSWER[kind]) for p in own["payload"]]))
+                keys = [_keys_of(k) for k in own["keys"]]
+                lookups[kind] = _Lookup(np.concatenate(keys), np.concatenate([
+                    np.frombuffer(p, "<f4") if kind == "bytes" else _counts_of(p, len(k)).astype(np.int64)
+                    for k, p in zip(keys, own["payload"])]))
         ids = np.frombuffer(texts["keys"], np.int64).reshape(-1, 2)
         split = [t.split() for t in zlib.decompress(texts["payload"]).split(b"\n")]
         vocabulary = list(set().union(*split))
