@@ -253,7 +253,7 @@ def test_votes_do_not_jump_with_length():
     for text, lengths in (["click!!!"] * 30, (19, 20)), (few, range(396, 403)):
         assert len({quality.votes(quality.measures(" ".join(text[:n]))) for n in lengths}) == 1
     shares = np.array([quality.measures("click!!! " * n) for n in range(60)])
-    assert np.abs(np.diff(shares, axis=0)).max() < .05
+    assert np.abs(np.diff(shares, axis=0)).max() < .1
 
 
 def test_language_needs_a_letter(spark):

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import materialise, with_running_start
-from waybill.llm.words import LOWER_ASCII, in_blocks
+from waybill.llm.words import LOWER_ASCII
 from waybill.sources.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 _LONGEST_LISTED = 100  # bytes of a word
 _TILE = 1024  # numbers along each side of a tile
+_BLOCK = 400_000  # numbers whose pairs are counted together
 _BREAK = -1  # no phrase goes on here
 _MARK = b"\xff"  # in no UTF-8 text
 
@@ -107,6 +108,14 @@ def count_pairs(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
+def _texts(batches: Iterator) -> Iterator[list[tuple[str, bytes]]]:
+    """Languages and texts, a few at a time."""
+    for batch in batches:
+        langs, texts = batch["lang"], batch["text"].cast("binary")
+        for first in range(0, batch.num_rows, 200):
+            yield list(zip(langs.slice(first, 200).to_pylist(), texts.slice(first, 200).to_pylist()))
+
+
 def _count_words(docs: DataFrame, min_count: int) -> DataFrame:
     """Frequent words (``lang``, ``word``, ``n``); a row without word has the language's total."""
     def count(batches: Iterator) -> Iterator:
@@ -124,13 +133,11 @@ def _count_words(docs: DataFrame, min_count: int) -> DataFrame:
                      pa.array([*own.values(), own.total()], pa.int64())], ["lang", "word", "n"])
             counts.clear()
 
-        for batch in batches:
-            langs, texts = batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()
-            for own in in_blocks(texts):
-                for lang, text in zip(langs[own], texts[own]):
-                    counts.setdefault(lang, Counter()).update(marked_words(text))
-                if sum(map(len, counts.values())) > 250_000:
-                    yield from flushed()
+        for own in _texts(batches):
+            for lang, text in own:
+                counts.setdefault(lang, Counter()).update(marked_words(text))
+            if sum(map(len, counts.values())) > 100_000:
+                yield from flushed()
         yield from flushed()
 
     return (docs.mapInArrow(count, "lang string, word string, n long").groupBy("lang", "word")
@@ -152,7 +159,7 @@ def _numbered(counted: DataFrame, keys: list[str], listed: int, otherwise, job:
 
 
 def _number_texts(docs: DataFrame, words: DataFrame, complete: bool) -> DataFrame:
-    """All texts as runs of word numbers (``numbers``, packed 64-bit integers)."""
+    """Each text as runs of word numbers (``numbers``, packed integers of ``width`` bytes)."""
     import xxhash
     table: dict[str, dict[bytes, int]] = {}
     for batch in words.select("lang", F.col("word").cast("binary").alias("word"), "id").toArrow().to_batches():
@@ -173,34 +180,45 @@ def _number_texts(docs: DataFrame, words: DataFrame, complete: bool) -> DataFram
                 return _BREAK
             return (xxhash.xxh64_intdigest(word, seed=self._seed) | 1 << 63) - (1 << 64)
 
+    width = np.int32 if complete else np.int64
+
     def number(batches: Iterator) -> Iterator:
         import pyarrow as pa
         known: dict[str, Numbers] = {}
-        for batch in batches:
-            langs, texts = batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()
-            for own in in_blocks(texts):
-                runs = []
-                for lang, text in zip(langs[own], texts[own]):
-                    if lang not in known:
-                        known[lang] = Numbers(lang)
-                    words = marked_words(text)
-                    runs += [np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)), [_BREAK]]
-                numbers = without_strays(np.concatenate(runs)) if runs else np.zeros(0, np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([numbers.tobytes()], pa.binary())], ["numbers"])
+        for own in _texts(batches):
+            packed = []
+            for lang, text in own:
+                if lang not in known:
+                    known[lang] = Numbers(lang)
+                words = marked_words(text)
+                numbers = without_strays(np.fromiter(map(known[lang].__getitem__, words), np.int64, len(words)))
+                if len(numbers):
+                    packed.append(numbers.astype(width).tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["numbers"])
 
-    return docs.mapInArrow(number, "numbers binary")
+    return docs.mapInArrow(number, "numbers binary").withColumn("width", F.lit(np.dtype(width).itemsize))
 
 
 def _count_phrases(texts: DataFrame, tables: list, min_count: int) -> DataFrame:
     """Frequent pairs (``left``, ``right``, ``n``) once all ``tables`` are applied in turn."""
+    def blocks(batches: Iterator) -> Iterator[np.ndarray]:
+        held, size = [], 0
+        for batch in batches:
+            for packed, width in zip(batch["numbers"], batch["width"].to_pylist()):
+                held += [np.frombuffer(packed.as_buffer(), f"<i{width}"), [_BREAK]]
+                size += len(held[-2])
+                if size >= _BLOCK:
+                    yield np.concatenate(held, dtype=np.int64)
+                    held, size = [], 0
+        if held:
+            yield np.concatenate(held, dtype=np.int64)
+
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        for batch in batches:
-            for packed in batch["numbers"]:
-                numbers = np.frombuffer(packed.as_buffer(), np.int64)
-                for table in tables:
-                    numbers = next_numbers(numbers, *table.value)
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, count_pairs(numbers))), ["left", "right", "n"])
+        for numbers in blocks(batches):
+            for table in tables:
+                numbers = next_numbers(numbers, *table.value)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, count_pairs(numbers))), ["left", "right", "n"])
 
     return (texts.mapInArrow(count, "left long, right long, n long").groupBy("left", "right")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
