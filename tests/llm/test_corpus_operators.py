@@ -149,6 +149,16 @@ def test_nearest_neighbours_find_ties_and_skip_odd_vectors(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 0][:3] == [10, 20, 30]
 
 
+def test_nearest_neighbours_count_a_repeated_row_once(spark):
+    made = np.random.default_rng(5).standard_normal((40, 8))
+    rows = [(i, v.tolist()) for i, v in enumerate(made)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    twice = spark.createDataFrame(rows + rows[:20], "vec_id long, embedding array<double>")
+    found = [{tuple(r) for r in neighbours.nearest_neighbours(v, F.col("vec_id") % 10 == 0).collect()}
+             for v in (once, twice)]
+    assert found[0] == found[1] and len(found[0]) == 4 * 5
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/x.txt", "text"), ("a/b/c/y.txt", None),

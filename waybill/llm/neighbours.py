@@ -1,10 +1,10 @@
 """Nearest neighbours by cosine through collision counting.
 
-Vectors are scaled to length one and projected on many random lines. In each
-projection a window around the query is widened step by step over the sorted
-values; a vector that falls into the windows of enough projections is verified
-exactly. Widening stops once a vector as near as the current last neighbour
-would almost surely have been met often enough.
+Vectors are scaled to length one and projected on many random lines. Each
+projection is one sorted array, in which a query opens a window around its own
+value. A vector that falls into the windows of enough projections is verified
+exactly. Windows widen until a vector as near as the last neighbour found would
+almost surely have been met often enough.
 
 Rows and queries are dealt into blocks and every pair of blocks is one task's
 work, so memory is bounded and no vector is left out.
@@ -21,11 +21,21 @@ from pyspark.sql import functions as F
 
 from waybill.sources.tables import read_table
 
-PROJECTIONS = 96
+PROJECTIONS = 96  # at most 255: collisions are counted in one byte
 THRESHOLD = .6  # share of projections in which a vector must collide
+_NEEDED = math.ceil(THRESHOLD * PROJECTIONS)
 _SAFETY = 2.5  # standard deviations of the collision count
 
 
+def _sure_width() -> float:
+    """Half a window's width, per unit of distance, that meets a vector often enough."""
+    for width in np.arange(.5, 6, .01):
+        meets = math.erf(width / math.sqrt(2))
+        if meets * PROJECTIONS - _SAFETY * math.sqrt(PROJECTIONS * meets * (1 - meets)) >= _NEEDED:
+            return float(width)
+    raise ValueError("too few projections for this threshold")
+
+
 def search_block(rows: np.ndarray, row_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
                  k: int) -> list[tuple[int, int, float]]:
     """The ``k`` nearest rows of one block for each query: (query, row, cosine)."""
@@ -34,55 +44,49 @@ def search_block(rows: np.ndarray, row_ids: np.ndarray, queries: np.ndarray, que
     values = (rows / lengths[:, None] @ lines).T
     order = np.argsort(values, axis=1)
     values = np.take_along_axis(values, order, axis=1)
-    places = (queries / query_lengths[:, None]) @ lines
-    needed = math.ceil(THRESHOLD * PROJECTIONS)
-    found = []
-    for q in range(len(queries)):
-        counts, verified = np.zeros(len(rows), np.int64), np.zeros(len(rows), bool)
-        scores = np.full(len(rows), -np.inf)
-        low = high = np.array([np.searchsorted(v, p) for v, p in zip(values, places[q])])
-        wanted = min(k, len(rows) - int((row_ids == query_ids[q]).sum()))
-        width = .25
-        while wanted:
-            wide_low = np.array([np.searchsorted(v, p - width) for v, p in zip(values, places[q])])
-            wide_high = np.array([np.searchsorted(v, p + width, "right") for v, p in zip(values, places[q])])
-            counts += np.bincount(np.concatenate(
-                [x for o, a, b, c, d in zip(order, wide_low, low, high, wide_high) for x in (o[a:b], o[c:d])]),
-                minlength=len(rows))
-            low, high = wide_low, wide_high
-            new = np.flatnonzero((counts >= needed) & ~verified)
-            verified[new] = True
-            scores[new] = (rows[new] * queries[q]).sum(1) / (lengths[new] * query_lengths[q])
-            scores[new[row_ids[new] == query_ids[q]]] = -np.inf
-            if verified.all():
-                break
-            if (scores > -np.inf).sum() >= wanted:
-                last = math.sqrt(max(2 - 2 * np.partition(scores, -wanted)[-wanted], 1e-12))
-                meets = math.erf(width / last / math.sqrt(2))
-                if meets * PROJECTIONS - _SAFETY * math.sqrt(PROJECTIONS * meets * (1 - meets)) >= needed:
-                    break
-            width *= 1.3
-        near = np.flatnonzero(scores > -np.inf)
-        near = near[np.lexsort((row_ids[near], -scores[near]))][:wanted]
-        found += [(int(query_ids[q]), int(row_ids[i]), float(scores[i])) for i in near]
+    places = np.empty(order.shape, np.min_scalar_type(len(rows)))  # of each row in each sorted array
+    np.put_along_axis(places, order, np.arange(len(rows), dtype=places.dtype)[None], axis=1)
+    offsets, collided = np.empty_like(places), np.empty(places.shape, bool)
+    centres = (queries / query_lengths[:, None] @ lines).T
+    sure, widths, unfinished, found = _sure_width(), np.full(len(queries), .25), np.arange(len(queries)), []
+    while len(unfinished):
+        edges = [(np.searchsorted(v, c - widths[unfinished]), np.searchsorted(v, c + widths[unfinished], "right"))
+                 for v, c in zip(values, centres[:, unfinished])]
+        starts, ends = np.array(edges, places.dtype).transpose(1, 2, 0)
+        wider = []
+        for q, start, end in zip(unfinished, starts, ends):
+            # places before a window wrap around to large numbers
+            np.less(np.subtract(places, start[:, None], out=offsets), (end - start)[:, None], out=collided)
+            met = np.flatnonzero(np.add.reduce(collided.view(np.uint8), axis=0, dtype=np.uint8) >= _NEEDED)
+            near = met[row_ids[met] != query_ids[q]]
+            scores = np.einsum("ij,j->i", rows[near], queries[q]) / (lengths[near] * query_lengths[q])
+            if len(met) < len(rows):
+                last = math.sqrt(max(2 - 2 * np.partition(scores, -k)[-k], 1e-12)) if len(near) >= k else math.inf
+                if widths[q] < sure * last:
+                    widths[q] = 2 * widths[q] if last == math.inf else sure * last
+                    wider.append(q)
+                    continue
+            best = np.lexsort((row_ids[near], -scores))[:k]
+            found += [(int(query_ids[q]), int(row_ids[near[i]]), float(scores[i])) for i in best]
+        unfinished = np.array(wider, np.int64)
     return found
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 8192,
-                       block_queries: int = 1024) -> DataFrame:
+                       block_queries: int = 32768) -> DataFrame:
     """The ``k`` rows nearest by cosine to every row that ``is_query`` selects.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored.
     Vectors that are null, empty or zero, hold null or non-finite components, or
-    differ in length from most take no part. A query is never its own
-    neighbour; equal scores go to the smaller ``vec_id``. Returns ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows where
-    there are fewer candidates, none for an empty table.
+    differ in length from most take no part. Of rows that share a ``vec_id`` the
+    one with the greatest vector counts. A query is never its own neighbour;
+    equal scores go to the smaller ``vec_id``. Returns ``query_id``, ``rank``
+    (from 1), ``vec_id`` and ``score``; fewer than ``k`` rows where there are
+    fewer candidates, none for an empty table.
     """
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    valid = (vectors.where(whole & F.exists("embedding", lambda x: x != 0))
-             .select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"),
-                     F.coalesce(is_query, F.lit(False)).alias("is_query")))
+    valid = (vectors.where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0))
+             .select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query")))
     sizes = (valid.groupBy(F.size("embedding").alias("length"))
              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"))
              .orderBy(F.desc("rows"), "length").first())
@@ -91,12 +95,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, block_r
     valid = valid.where(F.size("embedding") == length)
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other))
+        single = df.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        return single.select(
+            "vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other))
 
     def search(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = search_block(np.stack(own["embedding"]), own["vec_id"].to_numpy(), np.stack(asked["embedding"]),
-                             asked["vec_id"].to_numpy(), k) if len(own) and len(asked) else []
+        found = search_block(np.stack(own["embedding"]).astype(float), own["vec_id"].to_numpy(),
+                             np.stack(asked["embedding"]).astype(float), asked["vec_id"].to_numpy(),
+                             k) if len(own) and len(asked) else []
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     blocks = ["row_block", "query_block"]
