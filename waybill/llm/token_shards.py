@@ -26,6 +26,7 @@ from waybill.session import run_dir
 from waybill.sources.tables import read_table
 
 _BLOCK = 512  # bits between stored counts of ones
+_SENT_SHARDS = 250_000  # starts of up to so many shards (a few MB) go to every executor
 
 SHARD_SCHEMA = ("part int, shard int, n_tokens long, doc_ids array<long>, lengths array<long>, "
                 "planes array<binary>, block_ones array<binary>")
@@ -183,11 +184,12 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
                                          for a, b in zip(starts, ends[own])], pa.binary())})
 
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
+    few = shards.count() <= _SENT_SHARDS
     starts = shards.select("part", "shard",  # one row per shard of millions of ids
                            F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("shift"))
     return (shards.mapInArrow(decode, "part int, shard int, doc_id long, first long, n_tokens long, "
                                       "ids binary")
-            .join(starts, ["part", "shard"])
+            .join(F.broadcast(starts) if few else starts, ["part", "shard"])
             .select("doc_id", (F.col("first") + F.col("shift")).alias("start"), "n_tokens", "ids"))
 
 
