@@ -189,3 +189,14 @@ def test_input_fingerprint_follows_file_changes_not_order(spark, tmp_path):
     os.utime(files[0], ns=(stat.st_atime_ns, stat.st_mtime_ns + 5_000_000_000))
     assert pb.input_fingerprint(spark.read.parquet(folder)) != first
     assert pb.input_fingerprint(spark.read.parquet(*files[1:])) != first
+
+
+def test_a_split_always_has_both_outputs_and_every_row(spark, tmp_path):
+    from waybill.sinks.writers import write_split
+    rows = spark.createDataFrame([(1, False), (2, None), (3, True)], "n int, removed boolean")
+    for name, own, kept, removed in (("all", rows, [1, 2], [3]), ("none removed", rows.where("n < 3"), [1, 2], [])):
+        path = str(tmp_path / name)
+        both = write_split(own, "removed", path)
+        assert sorted(tuple(r) for r in both.collect()) == [(n, False) for n in kept] + [(n, True) for n in removed]
+        for folder, expected in (("removed=false", kept), ("removed=true", removed)):
+            assert sorted(r.n for r in spark.read.parquet(f"{path}/{folder}").collect()) == expected

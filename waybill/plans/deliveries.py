@@ -15,6 +15,7 @@ from waybill.operators.dims import checked_broadcast, registry_by_key
 from waybill.plans import sqlparts as q
 from waybill.plans.calendar import report_day_candidates
 from waybill.session import cut_lineage
+from waybill.sinks.writers import write_split
 from waybill.sources.tables import read_table
 
 COLS = ", ".join(DELIVERY_COLUMNS)
@@ -91,7 +92,7 @@ def run_child_parcel_split(spark: SparkSession, data_dir: str,
     (``is_child=true``) as separate outputs; return all rows flagged."""
     out = _out(spark, "child_parcel_split", out_dir)
     flagged = child_parcel_split(read_table(spark, data_dir, "deliveries"))
-    return _split_and_write(flagged, "is_child", out)
+    return write_split(flagged, "is_child", f"{out}/split")
 
 
 CHILD_PARCEL_SPLIT_SQL = f"SELECT {COLS}, {q.is_child()} AS is_child FROM deliveries"
