@@ -72,15 +72,6 @@ def run_franchise_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 FRANCHISE_DELIVERIES_SQL = f"SELECT {COLS} FROM deliveries WHERE starts_with({q.bk('base')}, 'F ')"
 
 
-def _split_and_write(df: DataFrame, flag: str, out_dir: str) -> DataFrame:
-    """Write the rows with ``flag`` false and true to two outputs, and return
-    both read back with the flag (kept + removed = input)."""
-    from waybill.sinks.writers import read_back, write_table
-    # One pass writes both outputs: the flag becomes the partition folder.
-    write_table(df, f"{out_dir}/split", partition_by=[flag])
-    return read_back(df, f"{out_dir}/split")
-
-
 def child_parcel_split(deliveries: DataFrame) -> DataFrame:
     """Every delivery row plus ``is_child`` (waybill ``NNNNNN-NNN``)."""
     return deliveries.withColumn("is_child", is_child_parcel("shipment_id"))
@@ -109,7 +100,7 @@ def run_shift_exclusion_split(spark: SparkSession, data_dir: str,
     """Write kept rows (``removed=false``) and removed rows (``removed=true``)."""
     out = _out(spark, "shift_exclusion_split", out_dir)
     flagged = shift_exclusion_split(read_table(spark, data_dir, "deliveries"))
-    return _split_and_write(flagged, "removed", out)
+    return write_split(flagged, "removed", f"{out}/split")
 
 
 SHIFT_EXCLUSION_SPLIT_SQL = f"SELECT {COLS}, NOT {q.kept_shift()} AS removed FROM deliveries"
