@@ -10,7 +10,7 @@ from table_compare import assert_same, duck, rows_of_spark
 from waybill.plans import late_exports
 from waybill.plans.publishing import ingest_deliveries
 from waybill.session import run_dir
-from waybill.sinks.export_store import store_exports, stored_rows, version_report
+from waybill.sinks.export_store import distinct_by_month, store_exports, stored_rows, version_report
 from waybill.sources.tables import read_table
 
 MAY, JUNE = dt.date(2024, 5, 30), dt.date(2024, 6, 2)
@@ -63,3 +63,15 @@ def test_a_corrected_export_leaves_nothing_behind(spark, sf001):
     assert ingest_deliveries(first.where("file_row >= 3"), root).count() == 6
     ledger = spark.read.parquet(f"{root}/ledger").collect()
     assert [(r.rows_read, r.copies_dropped, r.rows_rejected, r.rows_loaded) for r in ledger] == [(6, 0, 0, 6)]
+
+
+def test_copies_go_and_months_gather_in_one_shuffle(spark, sf001):
+    d = read_table(spark, sf001, "deliveries")
+    once = distinct_by_month(d.unionByName(d))
+    assert rows_of_spark(once) == rows_of_spark(d.distinct())
+    root = run_dir(spark, "test-months")
+    store_exports(once.withColumn("version", F.lit(1).cast("long")), root, by_month=True)
+    assert once.select("*")._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    stored = spark.read.parquet(f"{root}/rows")
+    months, files = stored.select("due_month").distinct().count(), len(stored.inputFiles())
+    assert months <= files < months + int(spark.conf.get("spark.sql.shuffle.partitions"))

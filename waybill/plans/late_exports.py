@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from waybill.functions.dates import file_name_date
 from waybill.functions.flags import on_time
 from waybill.session import run_dir
-from waybill.sinks.export_store import store_exports, stored_rows
+from waybill.sinks.export_store import distinct_by_month, store_exports, stored_rows
 from waybill.sources.tables import read_table
 
 
@@ -22,9 +22,9 @@ def merge_late_exports(deliveries: DataFrame, root: str) -> DataFrame:
     they are. Returns per ``due_month`` the late exports, the rows of both loads and in
     all, and the on-time rate before and after."""
     late = ~F.coalesce(file_name_date("source_file") <= F.last_day("due_date"), F.lit(False))
-    rows = deliveries.where("due_date is not null").distinct().withColumn("version", F.lit(0).cast("long"))
-    store_exports(rows.where(~late), root)
-    store_exports(rows.where(late), root)
+    rows = deliveries.where("due_date is not null").withColumn("version", F.lit(0).cast("long"))
+    store_exports(distinct_by_month(rows.where(~late)), root, by_month=True)
+    store_exports(distinct_by_month(rows.where(late)), root, by_month=True)
 
     # A month's export is late or not as a whole, so months are summed up from exports.
     per_export = stored_rows(rows, root).groupBy(

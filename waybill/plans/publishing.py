@@ -28,7 +28,7 @@ from waybill.plans import sqlparts as q
 from waybill.operators.conform import in_range, month_bounds, prune_months
 from waybill.plans.sla import month_base_sla, monthly_sla_report, sla_summary
 from waybill.session import cut_lineage
-from waybill.sinks.export_store import loaded_versions, store_exports, stored_rows
+from waybill.sinks.export_store import distinct_by_month, loaded_versions, store_exports, stored_rows
 from waybill.sinks.writers import read_back, read_if_present, write_table
 from waybill.sources.tables import read_table
 
@@ -199,7 +199,7 @@ def ingest_deliveries(raw: DataFrame, out_dir: str, version: int | None = None)
       that is the time of the load. Rejects stay on record under their version;
       the ledger has each file's last load.
 
-    The accepted rows are shuffled to drop copies and to gather each month, and
+    The accepted rows are shuffled once, to drop copies and to gather each month, and
     written once. Of what is stored, only this load's own rows are read again.
     """
     spark = raw.sparkSession
@@ -210,8 +210,8 @@ def ingest_deliveries(raw: DataFrame, out_dir: str, version: int | None = None)
         F.count(F.lit(1)).alias("rows_read"), *[F.count(c).alias(f"_n_{c}") for c in REQUIRED]).select("*", number)
     per_file = cut_lineage(per_file)  # one row per export
 
-    typed = conform_deliveries(raw.where(raw_reason == "").distinct()).select("*", number)
-    store_exports(typed, f"{out_dir}/deliveries", versions=per_file)
+    typed = conform_deliveries(distinct_by_month(raw.where(raw_reason == ""))).select("*", number)
+    store_exports(typed, f"{out_dir}/deliveries", versions=per_file, by_month=True)
 
     lacking = per_file.select(F.col("source_file").alias("_file"), F.concat_ws(
         ",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED]).alias("_lacks"))

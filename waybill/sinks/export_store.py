@@ -31,6 +31,16 @@ def _matching(left: DataFrame, right: DataFrame, columns: list[str], how: str) -
     return left.join(checked_broadcast(renamed), same, how)
 
 
+def distinct_by_month(rows: DataFrame) -> DataFrame:
+    """``rows`` (with ``due_date``) without exact copies, those of a month side by side.
+
+    One shuffle does both: rows are dealt out by month and, within it, by a hash of all
+    columns, so copies meet in one task and a large month is spread over many."""
+    placed = rows.select("*", F.date_format("due_date", "yyyy-MM").alias("_month"),
+                         F.xxhash64(*rows.columns).alias("_place"))
+    return placed.repartitionByRange("_month", "_place").distinct().select(*rows.columns)
+
+
 def loaded_versions(spark: SparkSession, root: str) -> DataFrame:
     """Every loaded version: an entry per export, version and due month, with its rows.
     A version without any row has an entry without month."""
@@ -39,12 +49,13 @@ def loaded_versions(spark: SparkSession, root: str) -> DataFrame:
         *_SAME_UNIT, "first.load", "first.rows")
 
 
-def store_exports(rows: DataFrame, root: str, versions: DataFrame | None = None) -> None:
+def store_exports(rows: DataFrame, root: str, versions: DataFrame | None = None, by_month: bool = False) -> None:
     """Add ``rows`` (with ``source_file``, ``version`` and ``due_date``) to the table at ``root``.
 
     Months of a version that are stored already are skipped; other months of it are
     added. ``versions`` (``source_file``, ``version``) names what was loaded even where
-    no row is left."""
+    no row is left. Rows are gathered by month to be written in few files, unless they
+    come so (``by_month``, see :func:`distinct_by_month`)."""
     spark, load = rows.sparkSession, f"load-{uuid.uuid4().hex[:12]}"
     rows = rows.withColumn(MONTH_PARTITION, F.date_format("due_date", "yyyy-MM"))
     if versions is not None:
@@ -54,7 +65,8 @@ def store_exports(rows: DataFrame, root: str, versions: DataFrame | None = None)
         rows = _matching(rows, known, _SAME_UNIT, "left_anti")
         versions = versions and _matching(versions, known, ["source_file", "version"], "left_anti")
     new = rows.withColumn("load", F.lit(load))
-    (new.hint("rebalance", MONTH_PARTITION).write.mode("append").partitionBy(MONTH_PARTITION, "load")
+    gathered = new if by_month else new.hint("rebalance", MONTH_PARTITION)
+    (gathered.write.mode("append").partitionBy(MONTH_PARTITION, "load")
      .parquet(f"{root}/rows"))
     entries = read_back(new, f"{root}/rows").where(F.col("load") == load).groupBy(*_SAME_UNIT, "load").agg(
         F.count(F.lit(1)).alias("rows"))
