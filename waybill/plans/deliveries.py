@@ -126,14 +126,15 @@ EXACT_DUPLICATE_REMOVAL_SQL = f"SELECT {COLS}, count(*) AS copies FROM deliverie
 def earliest_delivery_per_shipment(deliveries: DataFrame) -> DataFrame:
     """One row per (trimmed shipment, due date): the earliest delivery, any
     delivered row beating undelivered ones; ties by source file, file row.
-    An aggregate of an ordered struct, so a repeated shipment is reduced on
-    the map side instead of sorted in one window partition."""
+    An aggregate of an ordered struct. Rows are dealt out by shipment and day
+    first: few share both, and reducing them in the reading tasks would sort each
+    one's whole input split in memory."""
     keys, leading = ["shipment_id", "due_date"], ["delivered_at", "source_file", "file_row"]
     # Remaining ties: a fixed order of the other columns, nulls last. Each column is carried once.
     rest = [x for c in deliveries.columns if c not in (*keys, *leading) for x in (F.col(c).isNull().alias("n_" + c), c)]
     order = F.struct(F.col("delivered_at").isNull().alias("undelivered"), *leading, *rest)
     best = (deliveries.select(F.trim("shipment_id").alias("shipment_id"), "due_date", order.alias("o"))
-            .groupBy(*keys).agg(F.min("o").alias("o")))
+            .repartition(*keys).groupBy(*keys).agg(F.min("o").alias("o")))
     return best.select(*[c if c in keys else f"o.{c}" for c in deliveries.columns])
 
 
