@@ -110,10 +110,13 @@ SHIFT_EXCLUSION_SPLIT_SQL = f"SELECT {COLS}, NOT {q.kept_shift()} AS removed FRO
 
 def exact_duplicate_removal(deliveries: DataFrame) -> DataFrame:
     """One row per distinct row (nulls equal), with how many times it occurred.
-    The aggregate hashes all columns, so copies of one row meet in one task
-    after map-side combining."""
+
+    Rows are dealt out by all their columns before they are counted. Counting
+    in the reading tasks first would keep each one's whole input split in memory
+    and save next to nothing: a row names its file and line, so it only repeats
+    when a file was loaded again."""
     cols = deliveries.columns
-    return deliveries.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    return deliveries.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def run_exact_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
