@@ -296,3 +296,16 @@ def test_all_documents_get_the_operators_own_number_of_cuts(spark, tmp_path):
     found = pieces.run_segment_texts(spark, str(tmp_path)).collect()
     assert sorted((r.doc_id, r["rank"]) for r in found) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
     assert all(r.round_trip for r in found)
+
+
+def test_near_duplicates_let_go_of_words_that_packing_learned():
+    from waybill.llm.near_dedup import sketches
+    from waybill.llm.words import word_encoder
+
+    class Tasks:  # hands back the function that the tasks would run
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert list(sketches(Tasks(), 3)(iter([]))) == []
+    assert word_encoder.cache_info().currsize == 0

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waybill.llm.tables import documents_with_text, materialise
-from waybill.llm.words import LOWER_ASCII
+from waybill.llm.words import LOWER_ASCII, word_encoder
 from waybill.sources.tables import read_table
 
 BINS = 512
@@ -121,6 +121,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """Per document: size and two 64-bit hashes of its shingle set, and its band keys."""
     def sketch(batches: Iterator) -> Iterator:
         import pyarrow as pa
+        word_encoder.cache_clear()  # an earlier job may have left its words in this worker's memory
         for batch in batches:
             rows = []
             for text in batch["text"].to_pylist():
