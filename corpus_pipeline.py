@@ -16,7 +16,7 @@ from waybill.llm.language_id import UNKNOWN, identify_languages
 from waybill.llm.near_dedup import near_duplicates
 from waybill.llm.packing import pack_documents
 from waybill.llm.quality import score_quality
-from waybill.llm.tables import materialise
+from waybill.llm.tables import materialise, short_batches
 from waybill.sources.tables import read_table
 
 
@@ -26,12 +26,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those whose language is a toss-up."""
+    short_batches(spark)
     found = identify_languages(docs, F.lit(True))
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < .5)))
 
 
 def keep_clean_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are more likely junk than prose."""
+    short_batches(spark)
     return _without(docs, score_quality(docs).where("not clean"))
 
 
@@ -42,11 +44,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group."""
+    short_batches(spark)
     return _without(docs, near_duplicates(docs, words=5, percent=80).where("not kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into sequences of 2048 token ids."""
+    short_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

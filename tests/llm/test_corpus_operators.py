@@ -309,3 +309,29 @@ def test_near_duplicates_let_go_of_words_that_packing_learned():
     word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert list(sketches(Tasks(), 3)(iter([]))) == []
     assert word_encoder.cache_info().currsize == 0
+
+
+def test_pipeline_stages_hand_texts_to_python_in_short_batches(spark):
+    import corpus_pipeline
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.createDataFrame([(1, "a few words", "en")], "doc_id long, text string, lang string")
+    try:
+        for name, stage in corpus_pipeline.STAGES:
+            if name == "exact_dedup":  # runs no Python
+                continue
+            spark.conf.set(setting, 10_000)
+            stage(spark, docs, "")
+            found = [r.n for r in spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long").collect()]
+            assert sum(found) == 2500 and max(found) <= 1000, name
+        spark.conf.set(setting, 50)
+        corpus_pipeline.drop_near_copies(spark, docs, "")
+        assert spark.conf.get(setting) == "50"
+    finally:
+        spark.conf.set(setting, before)

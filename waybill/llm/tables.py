@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,18 @@ def materialise(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let this session hand rows to Python at most ``rows`` at a time from now on.
+
+    A worker holds a batch several times over, as Arrow data, as Python objects and
+    as results, and gives little of that memory back to the system. With whole texts
+    as rows, Spark's default of 10,000 is too many. A smaller setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:  # 0 and less mean no limit
+        spark.conf.set(setting, rows)
+
+
 def with_running_start(df: DataFrame, order: list[str], length: str, job: str) -> DataFrame:
     """Add ``start``: the sum of ``length`` over all rows that come earlier.
 
