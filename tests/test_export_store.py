@@ -10,6 +10,7 @@ from table_compare import assert_same, duck, rows_of_spark
 from waybill.plans import late_exports
 from waybill.plans.publishing import ingest_deliveries
 from waybill.session import run_dir
+from waybill.sinks import export_store
 from waybill.sinks.export_store import distinct_by_month, store_exports, stored_rows, version_report
 from waybill.sources.tables import read_table
 
@@ -75,3 +76,17 @@ def test_copies_go_and_months_gather_in_one_shuffle(spark, sf001):
     stored = spark.read.parquet(f"{root}/rows")
     months, files = stored.select("due_month").distinct().count(), len(stored.inputFiles())
     assert months <= files < months + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_versions_are_recorded_without_reading_the_stored_rows_again(spark, monkeypatch):
+    # Made-up exports: "b" and the nameless one have no row left.
+    rows = spark.createDataFrame([("a", 1, MAY), ("a", 1, JUNE), ("a", 1, None)], "source_file string, version long, due_date date")
+    versions = spark.createDataFrame([("a", 1), ("b", 1), (None, 1), ("b", 1)], "source_file string, version long")
+    matched_with = []
+    monkeypatch.setattr(export_store, "checked_broadcast", lambda small: matched_with.append(small.inputFiles()) or small)
+    root = run_dir(spark, "test-record")
+    store_exports(rows, root, versions)
+    assert matched_with == [[]]
+    recorded = export_store.loaded_versions(spark, root).drop("load").collect()
+    assert {tuple(r) for r in recorded} == {
+        ("a", 1, "2024-05", 1), ("a", 1, "2024-06", 1), ("a", 1, None, 1), ("b", 1, None, 0), (None, 1, None, 0)}

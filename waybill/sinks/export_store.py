@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from waybill.operators.conform import MONTH_PARTITION
 from waybill.operators.dims import checked_broadcast
+from waybill.session import cut_lineage
 from waybill.sinks.writers import read_back, read_if_present
 
 _ENTRY = "source_file string, version long, due_month string, load string, rows long"
@@ -71,6 +72,7 @@ def store_exports(rows: DataFrame, root: str, versions: DataFrame | None = None,
     entries = read_back(new, f"{root}/rows").where(F.col("load") == load).groupBy(*_SAME_UNIT, "load").agg(
         F.count(F.lit(1)).alias("rows"))
     if versions is not None:
+        entries = cut_lineage(entries)  # used twice; one row per export and month
         entries = entries.unionByName(_matching(versions, entries, ["source_file", "version"], "left_anti").selectExpr(
             "source_file", "version", "CAST(NULL AS string) AS due_month", f"'{load}' AS load", "0L AS rows"))
     entries.select("source_file", F.col("version").cast("long").alias("version"), MONTH_PARTITION, "load", "rows"
