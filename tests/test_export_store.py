@@ -37,6 +37,28 @@ def test_late_exports_in_any_order_and_repeated(spark, sf001):
     assert all(r == results[0] for r in results)
 
 
+def test_late_exports_take_one_read_of_the_deliveries(spark, sf001):
+    d = read_table(spark, sf001, "deliveries")
+    total, read = d.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    late_exports.merge_late_exports(d.mapInArrow(counted, d.schema), run_dir(spark, "test-late"))
+    assert read.value == 3 * total  # two for the first load, whose bounds between tasks take a read
+
+
+def test_late_exports_with_nulls_and_copies(spark):
+    # Made-up rows: exports with a day, without one and without a name; copies; a row without due date.
+    rows = [("x_2024-05-31.csv", MAY, "Y", 1), ("x_2024-05-31.csv", MAY, "Y", 1), ("x_2024-06-01.csv", MAY, None, 2),
+            ("x.csv", JUNE, "y", 3), ("x.csv", JUNE, "y", 3), (None, JUNE, "N", 4), (None, None, "Y", 5)]
+    d = spark.createDataFrame(rows, "source_file string, due_date date, on_time_flag string, file_row int")
+    months = late_exports.merge_late_exports(d, run_dir(spark, "test-late")).orderBy("due_month").collect()
+    assert [tuple(m)[1:] for m in months] == [(1, 1, 1, 2, 1.0, 0.5), (2, 0, 2, 2, None, 0.5)]
+
+
 def test_only_the_newest_version_counts(spark):
     # Made-up exports: version 2 of "a" loses its May rows, version 2 of "b" all rows.
     rows = [("a", 1, MAY, 1), ("a", 1, MAY, 2), ("a", 1, JUNE, 3), ("b", 1, JUNE, 4), (None, 1, None, 5), ("a", 2, JUNE, 6)]

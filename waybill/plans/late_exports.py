@@ -24,7 +24,9 @@ def merge_late_exports(deliveries: DataFrame, root: str) -> DataFrame:
     late = ~F.coalesce(file_name_date("source_file") <= F.last_day("due_date"), F.lit(False))
     rows = deliveries.where("due_date is not null").withColumn("version", F.lit(0).cast("long"))
     store_exports(distinct_by_month(rows.where(~late)), root, by_month=True)
-    store_exports(distinct_by_month(rows.where(late)), root, by_month=True)
+    # Late rows are usually few. Shuffling them twice, the second time by month, costs less than
+    # the second read of all deliveries that dealing them out by month in one shuffle takes.
+    store_exports(rows.where(late).distinct(), root)
 
     # A month's export is late or not as a whole, so months are summed up from exports.
     per_export = stored_rows(rows, root).groupBy(
