@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from table_compare import assert_same, duck
 from waybill.plans import publishing as pb
 from waybill.plans.sla import sla_summary
+from waybill.sinks import writers
 from waybill.sources.tables import read_table
 
 
@@ -83,6 +84,19 @@ def test_ingest_quarantines_rows_and_files(spark):
     assert ledger["a.csv"]["rows_read"] == 3 and ledger["a.csv"]["copies_dropped"] == 1
 
 
+def test_ingest_looks_for_rejects_only_where_files_hold_nulls(spark, sf001, monkeypatch):
+    written = {}
+
+    def write_table(df, path, **options):
+        written[os.path.basename(path)] = df
+        return writers.write_table(df, path, **options)
+
+    monkeypatch.setattr(pb, "write_table", write_table)
+    pb.ingest_deliveries(read_table(spark, sf001, "deliveries"), tempfile.mkdtemp(prefix="waybill-ingest-"))
+    plan = written["rejects"]._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(shipment_id),IsNull(due_date))]" in plan
+
+
 def test_later_loads_add_and_repeated_loads_change_nothing(spark, sf001):
     d = read_table(spark, sf001, "deliveries").where(F.month("due_date") == 5)
     names = sorted(r[0] for r in d.select("source_file").distinct().collect())

delivery_export_ingest: look for rejects only in file blocks with nulls

Symptom: Landing the exports read every delivery with all its columns once more to find rows without a required value, even where there are none.
Evidence: The rows were picked by their reason text, a test that the file reader cannot apply, so no block of a file could be left out. That was one of four reads of the whole input.
Fix: They are picked by plain null tests on the required columns. File statistics then rule out blocks without nulls; blocks that hold some are read as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 876 -> 800 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.69 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 487 -> 487 MB; at 6 GB of input CPU 4281 -> 3246 s, shuffle 21.55 -> 21.55 GB, spill 0.00 -> 0.00 GB, read 21.02 -> 16.10 GB, longest task 66 -> 16 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 969 -> 951 s, shuffle 3.51 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.69 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -215,7 +215,8 @@ def ingest_deliveries(raw: DataFrame, out_dir: str, version: int | None = None)
 
     lacking = per_file.select(F.col("source_file").alias("_file"), F.concat_ws(
         ",", *[F.when(F.col(f"_n_{c}") == 0, F.lit(c)) for c in REQUIRED]).alias("_lacks"))
-    refused = (raw.where(raw_reason != "").groupBy(*raw.columns)
+    # Plain null tests reach the files, whose statistics rule out blocks without nulls.
+    refused = (raw.where(" OR ".join(f"{c} IS NULL" for c in REQUIRED)).groupBy(*raw.columns)
                .agg(F.count(F.lit(1)).alias("copies")))
     reason = F.when(F.col("_lacks") != "", F.concat(F.lit("missing_column:"), "_lacks"))
     rejects = refused.join(lacking, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
